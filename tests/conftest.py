@@ -43,6 +43,12 @@ def duck(base: str):
 
 
 def _norm(v):
+    try:
+        import pandas as pd
+        if v is pd.NA or v is pd.NaT:
+            return None
+    except Exception:
+        pass
     if isinstance(v, float):
         if math.isnan(v):
             return None

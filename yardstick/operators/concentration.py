@@ -1,0 +1,52 @@
+"""Concentration and inequality of a value across entities, per group."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from yardstick.operators.ranks import weight_below
+
+
+def shares(df: DataFrame, by: list[str], entity: str, value: str) -> DataFrame:
+    """Entity total and its share of the group total."""
+    totals = df.groupBy(*by, entity).agg(F.sum(value).alias("value"))
+    return totals.withColumn("share", F.try_divide(F.col("value"), F.sum("value").over(Window.partitionBy(*by))))
+
+
+def hhi(df: DataFrame, by: list[str], entity: str, value: str) -> DataFrame:
+    """Herfindahl-Hirschman index on a 0-1 scale: Σ share² per group."""
+    per = df.groupBy(*by, entity).agg(F.sum(value).alias("_v"))
+    return per.groupBy(*by).agg((F.sum(F.col("_v") * F.col("_v")) / F.pow(F.sum("_v"), 2)).alias("hhi"))
+
+
+def gini(entity_values: DataFrame, by: list[str], value: str) -> DataFrame:
+    """Gini index Σ(2i − n − 1)·x_i / (n·Σx) over values sorted ascending.
+
+    Ties contribute the same whatever their order, so rows are reduced to
+    one per distinct value (count c, starting position s); that value adds
+    x·c·(2s + c − n).  Positions come from the distributed running count.
+    """
+    per_value = entity_values.groupBy(*by, value).agg(F.count("*").alias("c"))
+    ranked = weight_below(per_value, by, value, ["c"])
+    term = F.col(value) * F.col("c") * (2 * F.col("c_below") + F.col("c") - F.col("c_total"))
+    return ranked.groupBy(*by).agg(
+        (F.sum(term) / (F.first("c_total") * F.sum(F.col(value) * F.col("c")))).alias("gini"))
+
+
+def top_n_share(entity_values: DataFrame, by: list[str], value: str, n: int = 10) -> DataFrame:
+    """Combined share of the n largest values per group (a top-k report)."""
+    rank = Window.partitionBy(*by).orderBy(F.col(value).desc())
+    top = entity_values.withColumn("_rk", F.row_number().over(rank)).where(F.col("_rk") <= n)
+    top_sum = top.groupBy(*by).agg(F.sum(value).alias("_top"))
+    total = entity_values.groupBy(*by).agg(F.sum(value).alias("_all"))
+    return top_sum.join(total, by).select(*by, (F.col("_top") / F.col("_all")).alias(f"top{n}_share"))
+
+
+def concentration_summary(entity_values: DataFrame, by: list[str], value: str, top: int = 10) -> DataFrame:
+    """Entities, total, top-n share, HHI and Gini per group, over entity totals."""
+    base = entity_values.groupBy(*by).agg(
+        F.count("*").alias("items"), F.sum(value).alias("total_revenue"),
+        (F.sum(F.col(value) * F.col(value)) / F.pow(F.sum(value), 2)).alias("hhi"))
+    return (base.join(top_n_share(entity_values, by, value, top), by)
+            .join(gini(entity_values, by, value), by))

@@ -266,10 +266,12 @@ def category_mix(users: DataFrame, events: DataFrame, users_col: str = "device_c
                    .groupBy("device_category").agg(F.count("*").alias("count")))
     tagged = (from_users.withColumn("source", F.lit("users"))
               .unionByName(from_events.withColumn("source", F.lit("events"))))
+    t = tagged.alias("t")
     grid = (tagged.select("device_category").distinct()
-            .withColumn("source", F.explode(F.array(F.lit("users"), F.lit("events")))))
-    full = grid.join(tagged, [grid.device_category.eqNullSafe(tagged.device_category),
-                              grid.source == tagged.source], "left").select(
-        grid.device_category, grid.source, F.coalesce(tagged["count"], F.lit(0)).cast("bigint").alias("count"))
+            .withColumn("source", F.explode(F.array(F.lit("users"), F.lit("events")))).alias("g"))
+    full = grid.join(t, [F.col("g.device_category").eqNullSafe(F.col("t.device_category")),
+                         F.col("g.source") == F.col("t.source")], "left").select(
+        F.col("g.device_category").alias("device_category"), F.col("g.source").alias("source"),
+        F.coalesce(F.col("t.count"), F.lit(0)).cast("bigint").alias("count"))
     totals = Window.partitionBy("source")
     return full.withColumn("share", F.coalesce(safe_div(F.col("count"), F.sum("count").over(totals)), F.lit(0.0)))

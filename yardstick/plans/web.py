@@ -42,3 +42,366 @@ SELECT c.cohort_week, c.weeks_since, s.cohort_size, c.active_users,
        c.active_users / s.cohort_size AS retention
 FROM cells c JOIN sizes s USING (cohort_week)
 """
+
+# Shared SQL fragments for the oracles: the UTC day of a hit and its parameters.
+_DAY = "CAST(make_timestamp(event_timestamp) AS DATE)"
+_MON = "CAST(date_trunc('week', {d}) AS DATE)"
+_SESSION = "list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value"
+_ENGAGE = "list_filter(event_params, lambda p: p.key = 'engagement_time_msec')[1].value.int_value"
+
+
+def active_users(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct active users per day, Monday week and month (repeats irrelevant)."""
+    return P.active_users(_events(spark, base, ["user_pseudo_id", "event_day"], dedupe=False))
+
+
+ACTIVE_USERS_SQL = f"""
+WITH d AS (SELECT DISTINCT user_pseudo_id, {_DAY} AS day FROM web_events WHERE user_pseudo_id IS NOT NULL)
+SELECT 'day' AS grain, day AS period_start, COUNT(DISTINCT user_pseudo_id) AS active_users FROM d GROUP BY 1, 2
+UNION ALL
+SELECT 'week', {_MON.format(d='day')}, COUNT(DISTINCT user_pseudo_id) FROM d GROUP BY 1, 2
+UNION ALL
+SELECT 'month', CAST(date_trunc('month', day) AS DATE), COUNT(DISTINCT user_pseudo_id) FROM d GROUP BY 1, 2
+"""
+
+
+def stickiness(spark: SparkSession, base: str) -> DataFrame:
+    """DAU over trailing-30-day distinct users on a dense calendar."""
+    return P.stickiness(_events(spark, base, ["user_pseudo_id", "event_day"], dedupe=False))
+
+
+STICKINESS_SQL = f"""
+WITH d AS (SELECT DISTINCT user_pseudo_id, {_DAY} AS day FROM web_events WHERE user_pseudo_id IS NOT NULL),
+cal AS (SELECT CAST(unnest(generate_series(min(day), max(day) + 29, INTERVAL 1 DAY)) AS DATE) AS day FROM d),
+m AS (SELECT cal.day,
+             (SELECT COUNT(*) FROM d WHERE d.day = cal.day) AS dau,
+             (SELECT COUNT(DISTINCT user_pseudo_id) FROM d WHERE d.day BETWEEN cal.day - 29 AND cal.day) AS mau
+      FROM cal)
+SELECT day, dau, mau, CASE WHEN mau = 0 THEN NULL ELSE dau / mau END AS stickiness FROM m
+"""
+
+
+def retention_curve_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Mean cohort retention by age (0..12 weeks) per acquisition source."""
+    events = _events(spark, base, ["user_pseudo_id", "event_day"], dedupe=False)
+    return P.retention_curve(events, read_table(spark, base, "web_users"), "traffic_source", 12)
+
+
+RETENTION_CURVE_BY_SOURCE_SQL = f"""
+WITH u AS (
+  SELECT user_pseudo_id, traffic_source,
+         first_seen_date - CAST((dayofweek(first_seen_date) + 5) % 7 AS INTEGER) AS cohort_week FROM web_users),
+e AS (
+  SELECT DISTINCT user_pseudo_id, d - CAST((dayofweek(d) + 5) % 7 AS INTEGER) AS activity_week
+  FROM (SELECT user_pseudo_id, {_DAY} AS d FROM web_events WHERE user_pseudo_id IS NOT NULL)),
+cells AS (
+  SELECT u.traffic_source, u.cohort_week, CAST((e.activity_week - u.cohort_week) / 7 AS INTEGER) AS weeks_since,
+         COUNT(*) AS active_users
+  FROM e JOIN u USING (user_pseudo_id) WHERE e.activity_week >= u.cohort_week GROUP BY 1, 2, 3),
+sizes AS (SELECT traffic_source, cohort_week, COUNT(*) AS cohort_size FROM u GROUP BY 1, 2)
+SELECT c.traffic_source, c.weeks_since, COUNT(*) AS cohorts, AVG(c.active_users / s.cohort_size) AS mean_retention
+FROM cells c JOIN sizes s ON c.traffic_source IS NOT DISTINCT FROM s.traffic_source AND c.cohort_week = s.cohort_week
+WHERE c.weeks_since <= 12
+GROUP BY 1, 2
+"""
+
+
+def conversion_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Users reaching each shop funnel step, any time order."""
+    return P.conversion_funnel(_events(spark, base, ["user_pseudo_id", "event_name"], dedupe=False))
+
+
+CONVERSION_FUNNEL_SQL = """
+WITH f AS (
+  SELECT user_pseudo_id,
+         MAX(CASE WHEN event_name = 'view_item' THEN 1 ELSE 0 END) AS s1,
+         MAX(CASE WHEN event_name = 'add_to_cart' THEN 1 ELSE 0 END) AS s2,
+         MAX(CASE WHEN event_name = 'begin_checkout' THEN 1 ELSE 0 END) AS s3,
+         MAX(CASE WHEN event_name = 'purchase' THEN 1 ELSE 0 END) AS s4
+  FROM web_events WHERE user_pseudo_id IS NOT NULL GROUP BY 1),
+t AS (SELECT COUNT(*) AS r0, SUM(s1) AS r1, SUM(s1 * s2) AS r2, SUM(s1 * s2 * s3) AS r3,
+             SUM(s1 * s2 * s3 * s4) AS r4 FROM f),
+l AS (
+  SELECT 1 AS step, 'first_visit' AS event_name, r0 AS users, r0 AS first, r0 AS prev FROM t UNION ALL
+  SELECT 2, 'view_item', r1, r0, r0 FROM t UNION ALL
+  SELECT 3, 'add_to_cart', r2, r0, r1 FROM t UNION ALL
+  SELECT 4, 'begin_checkout', r3, r0, r2 FROM t UNION ALL
+  SELECT 5, 'purchase', r4, r0, r3 FROM t)
+SELECT step, event_name, CAST(users AS BIGINT) AS users,
+       CASE WHEN first = 0 THEN NULL ELSE users / first END AS rate_from_start,
+       CASE WHEN step = 1 THEN 1.0 WHEN prev = 0 THEN NULL ELSE users / prev END AS rate_from_previous
+FROM l
+"""
+
+
+def time_to_first_purchase(spark: SparkSession, base: str) -> DataFrame:
+    """Days from first seen to first purchase per buyer in the user table."""
+    events = _events(spark, base, ["user_pseudo_id", "event_name", "event_day"], dedupe=False)
+    return P.time_to_first_purchase(events, read_table(spark, base, "web_users"))
+
+
+TIME_TO_FIRST_PURCHASE_SQL = f"""
+WITH p AS (SELECT user_pseudo_id, MIN({_DAY}) AS first_purchase_day FROM web_events
+           WHERE event_name = 'purchase' AND user_pseudo_id IS NOT NULL GROUP BY 1)
+SELECT u.user_pseudo_id, u.first_seen_date, p.first_purchase_day,
+       CAST(greatest(p.first_purchase_day - u.first_seen_date, 0) AS INTEGER) AS days_to_purchase
+FROM p JOIN web_users u USING (user_pseudo_id)
+"""
+
+
+def feature_adoption(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly share of active users who triggered each event type."""
+    return P.feature_adoption(_events(spark, base, ["user_pseudo_id", "event_name", "event_day"], dedupe=False))
+
+
+FEATURE_ADOPTION_SQL = f"""
+WITH e AS (SELECT user_pseudo_id, event_name, {_MON.format(d=_DAY)} AS week_start
+           FROM web_events WHERE user_pseudo_id IS NOT NULL),
+a AS (SELECT week_start, COUNT(DISTINCT user_pseudo_id) AS active_users FROM e GROUP BY 1)
+SELECT week_start, event_name, COUNT(DISTINCT user_pseudo_id) AS users, a.active_users,
+       COUNT(DISTINCT user_pseudo_id) / a.active_users AS adoption
+FROM e JOIN a USING (week_start) GROUP BY week_start, event_name, a.active_users
+"""
+
+
+def weekly_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly users, sessions, events, purchases and revenue (exact repeats once)."""
+    events = _events(spark, base, ["user_pseudo_id", "event_day", "event_name", "session_id", "purchase_revenue"])
+    return P.weekly_kpis(events)
+
+
+WEEKLY_KPIS_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM web_events),
+f AS (SELECT user_pseudo_id, event_name, {_SESSION} AS session_id,
+             ecommerce.purchase_revenue_in_usd AS rev, {_MON.format(d=_DAY)} AS week_start
+      FROM e WHERE user_pseudo_id IS NOT NULL)
+SELECT week_start, COUNT(DISTINCT user_pseudo_id) AS active_users,
+       COUNT(DISTINCT CASE WHEN session_id IS NOT NULL THEN user_pseudo_id || '|' || session_id END) AS sessions,
+       COUNT(*) AS events, COUNT(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+       SUM(CASE WHEN event_name = 'purchase' THEN coalesce(rev, 0) ELSE 0 END) AS revenue,
+       SUM(CASE WHEN event_name = 'purchase' THEN coalesce(rev, 0) ELSE 0 END) / COUNT(DISTINCT user_pseudo_id) AS revenue_per_user
+FROM f GROUP BY 1
+"""
+
+
+def channel_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Per traffic source and medium: users and per-user events, purchases, revenue."""
+    events = _events(spark, base, ["user_pseudo_id", "event_name", "purchase_revenue",
+                                   "traffic_source", "traffic_medium"])
+    return P.channel_scorecard(events)
+
+
+CHANNEL_SCORECARD_SQL = """
+WITH e AS (SELECT DISTINCT * FROM web_events),
+f AS (SELECT user_pseudo_id, event_name, ecommerce.purchase_revenue_in_usd AS rev,
+             traffic_source.source AS source, traffic_source.medium AS medium
+      FROM e WHERE user_pseudo_id IS NOT NULL),
+g AS (SELECT source, medium, COUNT(DISTINCT user_pseudo_id) AS users, COUNT(*) AS events,
+             COUNT(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+             SUM(CASE WHEN event_name = 'purchase' THEN coalesce(rev, 0) ELSE 0 END) AS revenue
+      FROM f GROUP BY 1, 2)
+SELECT source, medium, users, events, purchases, revenue, events / users AS events_per_user,
+       purchases / users AS purchases_per_user, revenue / users AS revenue_per_user FROM g
+"""
+
+
+def user_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """One profile per user from the event log."""
+    events = _events(spark, base, ["user_pseudo_id", "event_day", "event_name", "session_id",
+                                   "engagement_time_msec", "device_category", "country"])
+    return P.user_profiles(events)
+
+
+USER_PROFILES_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM web_events),
+f AS (SELECT user_pseudo_id, {_DAY} AS day, event_name, {_SESSION} AS session_id, {_ENGAGE} AS eng,
+             device.category AS device_category, geo.country AS country
+      FROM e WHERE user_pseudo_id IS NOT NULL),
+dev AS (SELECT user_pseudo_id, device_category FROM (
+          SELECT user_pseudo_id, device_category, row_number() OVER (PARTITION BY user_pseudo_id
+                 ORDER BY COUNT(*) DESC, device_category) AS rn
+          FROM f WHERE device_category IS NOT NULL GROUP BY 1, 2) WHERE rn = 1),
+ctry AS (SELECT user_pseudo_id, country FROM (
+          SELECT user_pseudo_id, country, row_number() OVER (PARTITION BY user_pseudo_id
+                 ORDER BY COUNT(*) DESC, country) AS rn
+          FROM f WHERE country IS NOT NULL GROUP BY 1, 2) WHERE rn = 1),
+g AS (SELECT user_pseudo_id, MIN(day) AS first_seen_day, COUNT(*) AS events,
+             COUNT(DISTINCT session_id) AS sessions, SUM(greatest(coalesce(eng, 0), 0)) AS eng,
+             bool_or(event_name = 'purchase') AS is_converter FROM f GROUP BY 1)
+SELECT g.user_pseudo_id, g.first_seen_day, dev.device_category, ctry.country, g.events, g.sessions,
+       CASE WHEN g.sessions = 0 THEN NULL ELSE g.events / g.sessions END AS events_per_session,
+       g.eng / g.events AS engagement_per_event, g.is_converter
+FROM g LEFT JOIN dev USING (user_pseudo_id) LEFT JOIN ctry USING (user_pseudo_id)
+"""
+
+
+def _user_items(spark, base):
+    items = W.flatten_events(read_table(spark, base, "web_events"), columns=["user_pseudo_id"],
+                             extra={"items": F.col("items")})
+    return items.select("user_pseudo_id", F.explode("items.item_category").alias("item_category"))
+
+
+def user_behaviour_features(spark: SparkSession, base: str) -> DataFrame:
+    """Numeric behaviour features per user for segmentation."""
+    events = _events(spark, base, ["user_pseudo_id", "event_day", "event_name", "session_id",
+                                   "engagement_time_msec", "purchase_revenue"])
+    return P.user_features(events, _user_items(spark, base))
+
+
+USER_BEHAVIOUR_FEATURES_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM web_events),
+f AS (SELECT user_pseudo_id, {_DAY} AS day, event_name, {_SESSION} AS session_id, {_ENGAGE} AS eng,
+             ecommerce.purchase_revenue_in_usd AS rev, items FROM e WHERE user_pseudo_id IS NOT NULL),
+c AS (SELECT user_pseudo_id, COUNT(DISTINCT cat) AS item_categories FROM (
+        SELECT user_pseudo_id, unnest(items).item_category AS cat FROM f) WHERE cat IS NOT NULL GROUP BY 1)
+SELECT user_pseudo_id, COUNT(*) AS total_events, COUNT(DISTINCT session_id) AS sessions,
+       COUNT(DISTINCT day) AS active_days, SUM(greatest(coalesce(eng, 0), 0)) / 1000.0 AS total_engagement_sec,
+       COUNT(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+       SUM(CASE WHEN event_name = 'purchase' THEN coalesce(rev, 0) ELSE 0 END) AS revenue,
+       COUNT(*) FILTER (WHERE event_name = 'add_to_cart') AS add_to_carts,
+       COUNT(*) FILTER (WHERE event_name = 'page_view') AS page_views,
+       CAST(coalesce(ANY_VALUE(c.item_categories), 0) AS BIGINT) AS item_categories
+FROM f LEFT JOIN c USING (user_pseudo_id) GROUP BY user_pseudo_id
+"""
+
+
+def headline_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Recent average daily and weekly users, latest month's users, DAU/MAU."""
+    return P.headline_kpis(_events(spark, base, ["user_pseudo_id", "event_day"], dedupe=False))
+
+
+HEADLINE_KPIS_SQL = f"""
+WITH d AS (SELECT DISTINCT user_pseudo_id, {_DAY} AS day FROM web_events WHERE user_pseudo_id IS NOT NULL),
+daily AS (SELECT day, COUNT(*) AS n FROM d GROUP BY 1 ORDER BY day DESC LIMIT 30),
+weekly AS (SELECT {_MON.format(d='day')} AS w, COUNT(DISTINCT user_pseudo_id) AS n FROM d GROUP BY 1 ORDER BY w DESC LIMIT 4),
+monthly AS (SELECT date_trunc('month', day) AS m, COUNT(DISTINCT user_pseudo_id) AS n FROM d GROUP BY 1 ORDER BY m DESC LIMIT 1)
+SELECT (SELECT AVG(n) FROM daily) AS avg_daily_users, (SELECT AVG(n) FROM weekly) AS avg_weekly_users,
+       (SELECT n FROM monthly) AS latest_monthly_users,
+       (SELECT AVG(n) FROM daily) / (SELECT n FROM monthly) AS dau_over_mau
+"""
+
+
+def category_mix_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Device-category shares, user table against event log, side by side."""
+    events = _events(spark, base, ["user_pseudo_id", "device_category"], dedupe=False)
+    return P.category_mix(read_table(spark, base, "web_users"), events)
+
+
+CATEGORY_MIX_BY_SOURCE_SQL = """
+WITH u AS (SELECT device_category, COUNT(*) AS n FROM web_users GROUP BY 1),
+e AS (SELECT device_category, COUNT(*) AS n FROM (
+        SELECT DISTINCT user_pseudo_id, device.category AS device_category FROM web_events
+        WHERE user_pseudo_id IS NOT NULL) GROUP BY 1),
+t AS (SELECT device_category, 'users' AS source, n FROM u UNION ALL SELECT device_category, 'events', n FROM e),
+cats AS (SELECT DISTINCT device_category FROM t),
+grid AS (SELECT device_category, s.source FROM cats, (VALUES ('users'), ('events')) s(source)),
+full_ AS (SELECT g.device_category, g.source, CAST(coalesce(t.n, 0) AS BIGINT) AS count FROM grid g
+          LEFT JOIN t ON g.device_category IS NOT DISTINCT FROM t.device_category AND g.source = t.source)
+SELECT device_category, source, count,
+       coalesce(count / NULLIF(SUM(count) OVER (PARTITION BY source), 0), 0.0) AS share FROM full_
+"""
+
+
+def _purchase_lines(spark, base):
+    hits = W.flatten_events(read_table(spark, base, "web_events").where(F.col("event_name") == "purchase"),
+                            columns=["event_day"], extra={"items": F.col("items")})
+    lines = hits.select("event_day", F.inline("items"))
+    return lines.withColumn("line_value", F.coalesce(F.col("price_in_usd") * F.col("quantity"), F.lit(0.0)))
+
+
+def item_revenue_concentration(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly top-10 share, HHI and Gini of purchase revenue across items."""
+    lines = _purchase_lines(spark, base).withColumn("month", month_start("event_day"))
+    per_item = (lines.groupBy("month", "item_id").agg(F.sum("line_value").alias("revenue"))
+                .where(F.col("revenue") > 0))
+    out = C.concentration_summary(per_item, ["month"], "revenue", 10)
+    return out.select("month", "items", "total_revenue", "top10_share", "hhi", "gini")
+
+
+ITEM_REVENUE_CONCENTRATION_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM web_events WHERE event_name = 'purchase'),
+l AS (SELECT CAST(date_trunc('month', {_DAY}) AS DATE) AS month, it.item_id AS item_id,
+             coalesce(it.price_in_usd * it.quantity, 0) AS v
+      FROM (SELECT event_timestamp, unnest(items) AS it FROM e)),
+p AS (SELECT month, item_id, SUM(v) AS x FROM l GROUP BY 1, 2 HAVING SUM(v) > 0),
+r AS (SELECT month, x, row_number() OVER (PARTITION BY month ORDER BY x) AS i,
+             row_number() OVER (PARTITION BY month ORDER BY x DESC) AS d, COUNT(*) OVER (PARTITION BY month) AS n,
+             SUM(x) OVER (PARTITION BY month) AS tot FROM p)
+SELECT month, COUNT(*) AS items, SUM(x) AS total_revenue, SUM(CASE WHEN d <= 10 THEN x ELSE 0 END) / SUM(x) AS top10_share,
+       SUM(x * x) / (SUM(x) * SUM(x)) AS hhi, SUM((2 * i - n - 1) * x) / (ANY_VALUE(n) * SUM(x)) AS gini
+FROM r GROUP BY month
+"""
+
+
+def category_revenue_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Each item category's share of weekly purchase revenue."""
+    lines = _purchase_lines(spark, base).withColumn("week_start", week_start("event_day", "MON"))
+    per = lines.groupBy("week_start", "item_category").agg(F.sum("line_value").alias("revenue"))
+    from pyspark.sql import Window
+    return per.withColumn("share", F.try_divide(F.col("revenue"), F.sum("revenue").over(Window.partitionBy("week_start"))))
+
+
+CATEGORY_REVENUE_SHARES_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM web_events WHERE event_name = 'purchase'),
+l AS (SELECT {_MON.format(d=_DAY)} AS week_start, it.item_category AS item_category,
+             coalesce(it.price_in_usd * it.quantity, 0) AS v FROM (SELECT event_timestamp, unnest(items) AS it FROM e)),
+p AS (SELECT week_start, item_category, SUM(v) AS revenue FROM l GROUP BY 1, 2)
+SELECT week_start, item_category, revenue,
+       CASE WHEN SUM(revenue) OVER (PARTITION BY week_start) = 0 THEN NULL
+            ELSE revenue / SUM(revenue) OVER (PARTITION BY week_start) END AS share FROM p
+"""
+
+
+def flatten_items(spark: SparkSession, base: str) -> DataFrame:
+    """One row per item on commerce hits of the export."""
+    return W.flatten_items(read_table(spark, base, "web_events"))
+
+
+FLATTEN_ITEMS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM web_events
+           WHERE event_name IN ('view_item', 'add_to_cart', 'begin_checkout', 'purchase')),
+l AS (SELECT make_timestamp(event_timestamp) AS event_ts, event_name, user_pseudo_id,
+             ecommerce.transaction_id AS transaction_id, unnest(items) AS it FROM e)
+SELECT event_ts, event_name, user_pseudo_id, transaction_id, it.item_id AS item_id, it.item_name AS item_name,
+       it.item_category AS item_category, it.price_in_usd AS price_in_usd, it.quantity AS quantity,
+       it.price_in_usd * it.quantity AS line_value FROM l
+"""
+
+
+def ingest_web_export(spark: SparkSession, base: str) -> DataFrame:
+    """The flat, deduplicated event table (rows with a user), as the ingest job writes it."""
+    clean, _ = W.ingest_frames(read_table(spark, base, "web_events"))
+    return clean.select(*W.FLAT_ORDER)
+
+
+INGEST_WEB_EXPORT_SQL = """
+WITH e AS (SELECT DISTINCT * FROM web_events WHERE user_pseudo_id IS NOT NULL)
+SELECT CAST(make_timestamp(event_timestamp) AS DATE) AS event_day,
+       CAST(try_strptime(event_date, '%Y%m%d') AS DATE) AS export_date,
+       make_timestamp(event_timestamp) AS event_ts, event_name, user_pseudo_id,
+       list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS session_id,
+       list_filter(event_params, lambda p: p.key = 'engagement_time_msec')[1].value.int_value AS engagement_time_msec,
+       list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value AS page_location,
+       list_filter(event_params, lambda p: p.key = 'page_title')[1].value.string_value AS page_title,
+       device.category AS device_category, device.operating_system AS device_os, geo.country AS country,
+       geo.region AS region, traffic_source.source AS traffic_source, traffic_source.medium AS traffic_medium,
+       traffic_source.name AS campaign_name, ecommerce.purchase_revenue_in_usd AS purchase_revenue,
+       ecommerce.transaction_id AS transaction_id, ecommerce.total_item_quantity AS total_item_quantity
+FROM e
+"""
+
+
+def web_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Pass or fail of each data-quality check over the event and user tables."""
+    events = read_table(spark, base, "web_events")
+    users = read_table(spark, base, "web_users")
+    checks = [
+        Q.check_references(events, users, "user_pseudo_id", "events_orphan_users"),
+        Q.check_date_range(events, "event_date", "2025-01-01", "2025-03-31", "events_date_range", "yyyyMMdd"),
+        Q.check_date_range(users, "first_seen_date", "2025-01-01", "2025-03-31", "users_date_range"),
+        Q.check_duplicates(events, None, "events_duplicates"),
+        Q.check_duplicates(users, ["user_pseudo_id"], "users_duplicates"),
+        Q.check_null_rates(events, 0.30, "events_null_rate"),
+        Q.check_null_rates(users, 0.10, "users_null_rate"),
+    ]
+    return Q.union_checks(checks)
