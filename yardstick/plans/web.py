@@ -405,3 +405,47 @@ def web_quality_report(spark: SparkSession, base: str) -> DataFrame:
         Q.check_null_rates(users, 0.10, "users_null_rate"),
     ]
     return Q.union_checks(checks)
+
+
+_EVENT_COLS = ["event_date", "event_timestamp", "event_name", "user_pseudo_id", "event_params", "device", "geo",
+               "traffic_source", "ecommerce", "items"]
+_USER_COLS = ["user_pseudo_id", "first_seen_date", "device_category", "device_os", "country", "traffic_source",
+              "traffic_medium", "source"]
+
+
+def _null_rate_sql(table, cols):
+    shares = ", ".join(f"COUNT(*) FILTER (WHERE {c} IS NULL) / COUNT(*)" for c in cols)
+    return f"(SELECT coalesce(greatest({shares}), 0.0) FROM {table})"
+
+
+WEB_QUALITY_REPORT_SQL = f"""
+SELECT 'events_orphan_users' AS "check", CAST(n AS DOUBLE) AS value, n = 0 AS passed FROM (
+  SELECT COUNT(*) AS n FROM (SELECT DISTINCT user_pseudo_id FROM web_events WHERE user_pseudo_id IS NOT NULL) e
+  WHERE NOT EXISTS (SELECT 1 FROM web_users u WHERE u.user_pseudo_id = e.user_pseudo_id))
+UNION ALL
+SELECT 'events_date_range', CAST(n AS DOUBLE), n = 0 FROM (
+  SELECT COUNT(*) FILTER (WHERE d IS NULL OR strftime(d, '%Y%m%d') <> event_date
+                          OR d < DATE '2025-01-01' OR d > DATE '2025-03-31') AS n
+  FROM (SELECT event_date, CAST(try_strptime(event_date, '%Y%m%d') AS DATE) AS d FROM web_events))
+UNION ALL
+SELECT 'users_date_range', CAST(n AS DOUBLE), n = 0 FROM (
+  SELECT COUNT(*) FILTER (WHERE first_seen_date IS NULL OR first_seen_date < DATE '2025-01-01'
+                          OR first_seen_date > DATE '2025-03-31') AS n FROM web_users)
+UNION ALL
+SELECT 'events_duplicates', CAST(n AS DOUBLE), n = 0 FROM (
+  SELECT (SELECT COUNT(*) FROM web_events) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM web_events)) AS n)
+UNION ALL
+SELECT 'users_duplicates', CAST(n AS DOUBLE), n = 0 FROM (
+  SELECT coalesce(SUM(c - 1), 0) AS n FROM (SELECT COUNT(*) AS c FROM web_users GROUP BY user_pseudo_id))
+UNION ALL
+SELECT 'events_null_rate', v, v <= 0.30 FROM (SELECT {_null_rate_sql('web_events', _EVENT_COLS)} AS v)
+UNION ALL
+SELECT 'users_null_rate', v, v <= 0.10 FROM (SELECT {_null_rate_sql('web_users', _USER_COLS)} AS v)
+"""
+
+
+def write_quality_report(spark: SparkSession, base: str, out_path: str) -> DataFrame:
+    """Write the quality report and return it; failing checks are reported, never raised."""
+    report = web_quality_report(spark, base)
+    report.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
