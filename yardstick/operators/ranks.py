@@ -12,6 +12,12 @@ group holds most rows.  ``weight_below`` instead:
 3. computes running sums inside each partition, and
 4. adds the totals of all earlier partitions of the same key, taken from a
    small (keys x partitions) table.
+
+Range bounds come from sampling, so two evaluations of the same range
+exchange may place a boundary differently.  The partition assignment is
+therefore computed once and saved with ``checkpoint()`` in the session's
+checkpoint folder; both the running sums and the offsets read that one
+saved assignment, which also survives the loss of an executor.
 """
 
 from __future__ import annotations
@@ -26,7 +32,9 @@ def weight_below(df: DataFrame, keys: list[str], value: str, weights: list[str],
     and ``<w>_total`` for every weight column.  One row per (keys, value) in."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, value).withColumn("_part", F.spark_partition_id())
+    from yardstick.session import checkpoint_dir
+    checkpoint_dir(spark)
+    ranged = df.repartitionByRange(n, *keys, value).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     local = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.select("*", *[F.coalesce(F.sum(w).over(local), F.lit(0)).alias(f"_{w}_local")
                                       for w in weights])
@@ -71,3 +79,26 @@ def binary_auc(scored: DataFrame, keys: list[str], label: str, score: str) -> Da
         F.sum("pos").alias("_p"), F.sum("neg").alias("_q"),
     ).select(*keys, F.when((F.col("_p") > 0) & (F.col("_q") > 0),
                            F.col("_u") / (F.col("_p") * F.col("_q"))).alias("auc"))
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles with linear interpolation between order statistics, per group.
+
+    Rows are reduced to counts per distinct value, positioned with the
+    distributed running count, and each requested order statistic is picked
+    in one aggregate, so no group's values are ever gathered in one place.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("c"))
+    ranked = weight_below(counts, keys, value, ["c"])
+    start, stop = F.col("c_below"), F.col("c_below") + F.col("c")
+    aggs = []
+    for name, p in probs.items():
+        pos = (F.col("c_total") - 1) * F.lit(float(p))
+        lo, hi = F.floor(pos), F.ceil(pos)
+        ranked = ranked.withColumns({f"_{name}_f": pos - lo, f"_{name}_lo": lo, f"_{name}_hi": hi})
+        aggs += [F.max(F.when((start <= F.col(f"_{name}_lo")) & (F.col(f"_{name}_lo") < stop), F.col(value))).alias(f"_{name}_a"),
+                 F.max(F.when((start <= F.col(f"_{name}_hi")) & (F.col(f"_{name}_hi") < stop), F.col(value))).alias(f"_{name}_b"),
+                 F.first(f"_{name}_f").alias(f"_{name}_w")]
+    picked = ranked.groupBy(*keys).agg(*aggs)
+    return picked.select(*keys, *[(F.col(f"_{n}_a") + F.col(f"_{n}_w") * (F.col(f"_{n}_b") - F.col(f"_{n}_a"))).alias(n)
+                                  for n in probs])

@@ -137,12 +137,12 @@ def one_way_anova(df: DataFrame, group: str, y: str) -> DataFrame:
     """F test of equal means across groups."""
     per = df.where(F.col(y).isNotNull()).groupBy(group).agg(
         F.count("*").alias("n"), F.avg(y).alias("m"), F.var_samp(y).alias("v"))
-    tot = per.agg(F.sum("n").alias("N"), (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("gm"),
+    tot = per.agg(F.sum("n").alias("big_n"), (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("gm"),
                   F.count("*").alias("k"),
                   F.sum(F.coalesce((F.col("n") - 1) * F.col("v"), F.lit(0.0))).alias("ssw"))
-    ssb = per.join(tot, F.lit(True)).groupBy("N", "k", "ssw").agg(
+    ssb = per.join(tot, F.lit(True)).groupBy("big_n", "k", "ssw").agg(
         F.sum(F.col("n") * F.pow(F.col("m") - F.col("gm"), 2)).alias("ssb"))
-    d1, d2 = (F.col("k") - 1), (F.col("N") - F.col("k"))
+    d1, d2 = (F.col("k") - 1), (F.col("big_n") - F.col("k"))
     f = F.try_divide(F.col("ssb") / d1, F.col("ssw") / d2)
     return ssb.select(F.lit("anova").alias("test"), f.alias("statistic"), d1.cast("int").alias("df_between"),
                       d2.cast("int").alias("df_within"),
@@ -154,7 +154,7 @@ def rank_sums(df: DataFrame, group: str, y: str) -> tuple[DataFrame, DataFrame]:
     values = df.where(F.col(y).isNotNull()).select(group, y)
     ranks = average_ranks(values, [], y).select(y, "avg_rank", F.col("n").alias("t"))
     per = values.join(ranks, y).groupBy(group).agg(F.count("*").alias("n"), F.sum("avg_rank").alias("rsum"))
-    ties = ranks.agg(F.sum("t").alias("N"), F.sum(F.pow(F.col("t"), 3) - F.col("t")).alias("tie"))
+    ties = ranks.agg(F.sum("t").alias("big_n"), F.sum(F.pow(F.col("t"), 3) - F.col("t")).alias("tie"))
     return per, ties
 
 
@@ -162,8 +162,8 @@ def kruskal_wallis(df: DataFrame, group: str, y: str) -> DataFrame:
     """Tie-corrected Kruskal-Wallis H with a chi-square p on groups − 1 df."""
     per, ties = rank_sums(df, group, y)
     joined = per.join(ties, F.lit(True))
-    N = F.col("N").cast("double")
-    h = joined.groupBy("N", "tie").agg(
+    N = F.col("big_n").cast("double")
+    h = joined.groupBy("big_n", "tie").agg(
         (12.0 / (N * (N + 1)) * F.sum(F.col("rsum") * F.col("rsum") / F.col("n")) - 3 * (N + 1)).alias("h_raw"),
         F.count("*").alias("k"))
     corr = 1 - F.col("tie") / (F.pow(N, 3) - N)
@@ -180,7 +180,7 @@ def dunn_pairs(df: DataFrame, group: str, y: str) -> DataFrame:
     a = per.select(F.col(group).alias("type_a"), F.col("n").alias("na"), F.col("mr").alias("ma"))
     b = per.select(F.col(group).alias("type_b"), F.col("n").alias("nb"), F.col("mr").alias("mb"))
     pairs = a.join(b, F.col("type_a") < F.col("type_b")).join(ties, F.lit(True))
-    N = F.col("N").cast("double")
+    N = F.col("big_n").cast("double")
     tcorr = F.col("tie") / (12.0 * (N - 1))
     z = (F.col("ma") - F.col("mb")) / F.sqrt((N * (N + 1) / 12.0 - tcorr) * (1.0 / F.col("na") + 1.0 / F.col("nb")))
     # The pair table has one row per pair of groups; its size is the Bonferroni factor.
