@@ -110,3 +110,24 @@ def weighted_mean_var(prefix: str) -> tuple[Column, Column, Column]:
     mean = F.try_divide(s1, n)
     var = F.try_divide(s2 - n * mean * mean, n - 1)
     return n, mean, var
+
+
+# Poisson(1) cumulative probabilities P(X ≤ j) for j = 0..14; a uniform above
+# P(X ≤ j) means the draw exceeds j.
+_POISSON1_CDF = []
+_p = math.exp(-1.0)
+_c = 0.0
+for _j in range(15):
+    _c += _p
+    _POISSON1_CDF.append(_c)
+    _p /= (_j + 1)
+
+
+def poisson_unit(seed: int, *keys: Column | str) -> Column:
+    """A Poisson(1) count from a hash uniform: the number of cumulative
+    probabilities the uniform exceeds (constant thresholds, one comparison each)."""
+    u = uniform(seed, *keys)
+    total = F.lit(0)
+    for cdf in _POISSON1_CDF:
+        total = total + F.when(u > F.lit(cdf), 1).otherwise(0)
+    return total.cast("double")
