@@ -449,3 +449,22 @@ def write_quality_report(spark: SparkSession, base: str, out_path: str) -> DataF
     report = web_quality_report(spark, base)
     report.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+BEHAVIOUR_FEATURES = ["total_events", "sessions", "active_days", "total_engagement_sec", "purchases", "revenue",
+                      "add_to_carts", "page_views", "item_categories"]
+
+
+def user_segmentation(spark: SparkSession, base: str) -> DataFrame:
+    """Five behaviour segments (best of ten k-means starts) with labelled profiles and silhouette."""
+    from yardstick.operators import segmentation as SG
+    feats = user_behaviour_features(spark, base).select("user_pseudo_id", *[F.col(c).cast("double") for c in BEHAVIOUR_FEATURES])
+    assigned, sil = SG.segment_users(feats, BEHAVIOUR_FEATURES, k=5, seed=11, starts=10)
+    return SG.segment_profiles(assigned, read_table(spark, base, "web_users"), BEHAVIOUR_FEATURES, sil)
+
+
+def select_segment_count(spark: SparkSession, base: str) -> DataFrame:
+    """Inertia and silhouette of k-means segmentations for three to seven segments."""
+    from yardstick.operators import segmentation as SG
+    feats = user_behaviour_features(spark, base).select(*[F.col(c).cast("double") for c in BEHAVIOUR_FEATURES])
+    return SG.select_k(feats, BEHAVIOUR_FEATURES, range(3, 8), seed=11)
