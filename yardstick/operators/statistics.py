@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardstick.functions import stats as S
-from yardstick.operators.ranks import average_ranks
+from yardstick.operators.ranks import average_ranks, exact_quantiles, weight_below
 
 
 def describe(df: DataFrame, by: list[str], variables: list[str]) -> DataFrame:
@@ -188,3 +188,91 @@ def dunn_pairs(df: DataFrame, group: str, y: str) -> DataFrame:
     out = out.withColumn("p_adj", F.least(F.lit(1.0), S.normal_two_sided_p(F.col("z")) * F.col("_m")))
     kw = kruskal_wallis(df, group, y).select(F.col("statistic").alias("h"), F.col("p_value").alias("h_p"))
     return out.join(kw, F.lit(True)).select("type_a", "type_b", "z", "p_adj", "h", "h_p")
+
+
+def pooled_t_test(df: DataFrame, by: list[str], arm: str, y: str, a: str, b: str) -> DataFrame:
+    """Two-sample t test with the pooled variance (equal-variance Student t) of
+    mean(a) − mean(b) per group, two-sided, with Cohen's d on the same pooled
+    deviation.  Only rows whose arm is ``a`` or ``b`` and whose value is set count."""
+    rows = df.where(F.col(arm).isin(a, b) & F.col(y).isNotNull())
+    per = rows.groupBy(*by).agg(*[agg for side in (a, b) for agg in (
+        F.count(F.when(F.col(arm) == side, 1)).alias(f"n_{side}"),
+        F.avg(F.when(F.col(arm) == side, F.col(y))).alias(f"mean_{side}"),
+        F.var_samp(F.when(F.col(arm) == side, F.col(y))).alias(f"var_{side}"))])
+    na, nb = F.col(f"n_{a}").cast("double"), F.col(f"n_{b}").cast("double")
+    dof = na + nb - 2
+    pooled = F.try_divide((na - 1) * F.col(f"var_{a}") + (nb - 1) * F.col(f"var_{b}"), dof)
+    diff = F.col(f"mean_{a}") - F.col(f"mean_{b}")
+    t = F.try_divide(diff, F.sqrt(pooled * (1.0 / na + 1.0 / nb)))
+    return per.select(
+        *by, F.col(f"n_{a}").alias("n_a"), F.col(f"n_{b}").alias("n_b"),
+        F.col(f"mean_{a}").alias("mean_a"), F.col(f"mean_{b}").alias("mean_b"),
+        diff.alias("difference"), t.alias("t"), dof.cast("int").alias("df"),
+        S.t_two_sided_p(t, dof).alias("p_value"),
+        F.try_divide(diff, F.sqrt(pooled)).alias("cohens_d"))
+
+
+def levene_test(df: DataFrame, by: list[str], group: str, y: str) -> DataFrame:
+    """Levene test of equal variances using deviations from group medians
+    (the Brown-Forsythe form): a one-way F test on |y − median(group)|.
+
+    Medians are exact and come from the distributed order statistics; the
+    median table has one row per group and joins back to the rows."""
+    rows = df.where(F.col(y).isNotNull() & F.col(group).isNotNull())
+    if not by:
+        return levene_test(rows.withColumn("_all", F.lit(1)), ["_all"], group, y).drop("_all")
+    medians = exact_quantiles(rows, [*by, group], y, {"_median": 0.5})
+    dev = rows.join(medians, [*by, group]).select(*by, group, F.abs(F.col(y) - F.col("_median")).alias("z"))
+    per = dev.groupBy(*by, group).agg(F.count("*").alias("n"), F.avg("z").alias("zm"),
+                                      F.sum(F.pow(F.col("z"), 2)).alias("zz"))
+    # Σ(z − z̄_g)² = Σz² − n·z̄_g², so the within-group sum needs no second pass.
+    per = per.withColumn("ssw_g", F.col("zz") - F.col("n") * F.pow(F.col("zm"), 2))
+    tot = per.groupBy(*by).agg(F.sum("n").alias("big_n"), F.count("*").alias("k"),
+                               (F.sum(F.col("n") * F.col("zm")) / F.sum("n")).alias("gm"),
+                               F.sum("ssw_g").alias("ssw"))
+    joined = per.join(tot, by).groupBy(*by, "big_n", "k", "ssw").agg(
+        F.sum(F.col("n") * F.pow(F.col("zm") - F.col("gm"), 2)).alias("ssb"))
+    d1, d2 = (F.col("k") - 1).cast("double"), (F.col("big_n") - F.col("k")).cast("double")
+    w = F.try_divide(F.col("ssb") / d1, F.col("ssw") / d2)
+    return joined.select(*by, F.col("k").cast("int").alias("groups"), F.col("big_n").alias("n"),
+                         w.alias("statistic"), d1.cast("int").alias("df_between"), d2.cast("int").alias("df_within"),
+                         S.f_sf(w, d1, d2).alias("p_value"))
+
+
+def rank_sum_test(df: DataFrame, by: list[str], arm: str, y: str, a: str, b: str) -> DataFrame:
+    """Mann-Whitney U test of arm ``a`` against ``b`` per group: normal
+    approximation with the tie correction and a 0.5 continuity correction.
+
+    U_a = R_a − n_a(n_a + 1)/2 from the average ranks of the pooled values,
+    which come from the distributed running counts (no group is sorted in
+    one task); the tie term Σ(t³ − t) comes from the same per-value counts."""
+    rows = df.where(F.col(arm).isin(a, b) & F.col(y).isNotNull()).select(*by, arm, y)
+    counts = rows.groupBy(*by, y).agg(F.count("*").alias("t"), F.count(F.when(F.col(arm) == a, 1)).alias("t_a"))
+    ranked = weight_below(counts, by, y, ["t"])
+    avg_rank = F.col("t_below") + (F.col("t") + 1) / 2.0
+    per = ranked.groupBy(*by).agg(
+        F.sum(F.col("t_a") * avg_rank).alias("r_a"), F.sum("t_a").alias("n_a"),
+        (F.sum("t") - F.sum("t_a")).alias("n_b"), F.sum("t").alias("big_n"),
+        F.sum(F.pow(F.col("t"), 3) - F.col("t")).alias("tie"))
+    na, nb, N = F.col("n_a").cast("double"), F.col("n_b").cast("double"), F.col("big_n").cast("double")
+    u = F.col("r_a") - na * (na + 1) / 2.0
+    mu = na * nb / 2.0
+    sigma = F.sqrt(na * nb / 12.0 * ((N + 1) - F.try_divide(F.col("tie"), N * (N - 1))))
+    z = F.try_divide(u - mu - F.signum(u - mu) * 0.5, sigma)
+    return per.select(*by, F.col("n_a"), F.col("n_b"), u.alias("u"), z.alias("z"),
+                      S.normal_two_sided_p(z).alias("p_value"),
+                      F.try_divide(u, na * nb).alias("common_language_effect"))
+
+
+def goodness_of_fit(df: DataFrame, by: list[str], category: str) -> DataFrame:
+    """Chi-square of category counts against equal shares per group (nulls left out)."""
+    counts = df.where(F.col(category).isNotNull()).groupBy(*by, category).agg(F.count("*").alias("o"))
+    tot = counts.groupBy(*by).agg(F.sum("o").alias("n"), F.count("*").alias("k"),
+                                  F.sum(F.pow(F.col("o"), 2)).alias("oo"))
+    e = F.col("n") / F.col("k")
+    # Σ(o − e)²/e = Σo²/e − n when every expected count is the same e.
+    chi = F.col("oo") / e - F.col("n")
+    dof = (F.col("k") - 1).cast("double")
+    return tot.select(*by, F.col("k").cast("int").alias("categories"), F.col("n"), chi.alias("chi_square"),
+                      dof.cast("int").alias("df"),
+                      F.when(F.col("k") > 1, S.chi2_sf(chi, dof)).alias("p_value"))

@@ -142,3 +142,60 @@ r AS (SELECT region, x, row_number() OVER (PARTITION BY region ORDER BY x) AS i,
 g AS (SELECT region, COUNT(*) AS devices, SUM((2 * i - n - 1) * x) / (ANY_VALUE(n) * SUM(x)) AS gini FROM r GROUP BY 1)
 SELECT region, devices, CAST(hhi AS DOUBLE) AS hhi, gini, top_firmware FROM g JOIN h USING (region)
 """
+
+
+def bytes_theil_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Theil index of bytes transferred across devices, with the unweighted mean
+    of the regional indices (within) and the between-region part."""
+    s = read_table(spark, base, "device_sessions")
+    per_device = s.groupBy("region", "device_id").agg(F.sum("bytes_transferred").cast("double").alias("bytes"))
+    return C.theil(per_device, [], "bytes", "region")
+
+
+def cdn_latency_rank_sum(spark: SparkSession, base: str) -> DataFrame:
+    """Mann-Whitney test of request latency on edge-a against edge-b per region
+    (valid sessions), with the common-language effect size P(a > b)."""
+    valid = ingest_device_sessions(spark, base)
+    return ST.rank_sum_test(valid, ["region"], "cdn", "request_latency_ms", "edge-a", "edge-b")
+
+
+def buffering_levene_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Levene (median-centred) test that the per-session buffering ratio has the
+    same spread across device types, per region (valid sessions)."""
+    valid = ingest_device_sessions(spark, base).withColumn(
+        "buffering_ratio", F.col("buffer_ms") / (F.col("playback_ms") + 1e-6))
+    return ST.levene_test(valid, ["region"], "device_type", "buffering_ratio")
+
+
+def device_type_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Chi-square of session counts across device types against equal shares, per region."""
+    return ST.goodness_of_fit(read_table(spark, base, "device_sessions"), ["region"], "device_type")
+
+
+def _error_runs(spark: SparkSession, base: str) -> DataFrame:
+    from yardstick.operators.timeseries import streaks
+
+    s = read_table(spark, base, "device_sessions").select(
+        "device_id", "started_at", "session_id",
+        F.when(F.col("error_category").isNull(), F.lit("ok")).otherwise(F.lit("error")).alias("outcome"))
+    return streaks(s, ["device_id"], ["started_at", "session_id"], "outcome")
+
+
+def error_streak_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of consecutive erroring or clean sessions per device, in start order:
+    per outcome the number of runs, mean and longest length, and the most
+    likely geometric run-length parameter."""
+    from yardstick.operators.timeseries import streak_geometric_fit, streak_summary
+
+    runs = _error_runs(spark, base).cache()
+    summary = streak_summary(runs, [], "outcome")
+    fit = streak_geometric_fit(runs, [], "outcome").drop("streaks")
+    return summary.join(fit, "outcome")
+
+
+def error_streak_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """How a run of erroring or clean sessions relates to the next run on the same
+    device: counts per (outcome, length, next length) and the length correlation."""
+    from yardstick.operators.timeseries import streak_transitions
+
+    return streak_transitions(_error_runs(spark, base), ["device_id"], [], "outcome")

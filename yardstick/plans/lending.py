@@ -201,7 +201,7 @@ def cross_validate_models(spark: SparkSession, base: str) -> DataFrame:
     evaluator = BinaryClassificationEvaluator(labelCol="defaulted", metricName="areaUnderROC")
     rows = []
     for name, est, grid in specs:
-        cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
+        cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=5,
                             collectSubModels=False, parallelism=1)
         fitted = cv.fit(folded)
         best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])

@@ -192,3 +192,18 @@ VARIANCE_BY_WEEK_SQL = """
 WITH t AS (SELECT DISTINCT ON (query_id) * FROM search_telemetry WHERE dwell_time_seconds IS NOT NULL)
 SELECT experiment_id, week_number, COUNT(*) AS n, var_samp(dwell_time_seconds) AS variance FROM t GROUP BY 1, 2
 """
+
+
+def dwell_pooled_t_test(spark: SparkSession, base: str) -> DataFrame:
+    """Equal-variance two-sample t test of dwell time, treatment against control,
+    per search experiment, with Cohen's d on the pooled deviation."""
+    rows = telemetry(spark, base).select("experiment_id", F.col("treatment").cast("string").alias("arm"),
+                                          "dwell_time_seconds")
+    return ST.pooled_t_test(rows, EXP, "arm", "dwell_time_seconds", "1", "0")
+
+
+def dwell_rank_sum_test(spark: SparkSession, base: str) -> DataFrame:
+    """Mann-Whitney test of dwell time, treatment against control, per search experiment."""
+    rows = telemetry(spark, base).select("experiment_id", F.col("treatment").cast("string").alias("arm"),
+                                          "dwell_time_seconds")
+    return ST.rank_sum_test(rows, EXP, "arm", "dwell_time_seconds", "1", "0")

@@ -468,3 +468,23 @@ def select_segment_count(spark: SparkSession, base: str) -> DataFrame:
     from yardstick.operators import segmentation as SG
     feats = user_behaviour_features(spark, base).select(*[F.col(c).cast("double") for c in BEHAVIOUR_FEATURES])
     return SG.select_k(feats, BEHAVIOUR_FEATURES, range(3, 8), seed=11)
+
+
+def item_revenue_lorenz(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly Lorenz curve of purchase revenue across items, at every 1% of items:
+    the share of the month's revenue held by the lowest-earning share of items."""
+    lines = _purchase_lines(spark, base).withColumn("month", month_start("event_day"))
+    per_item = lines.groupBy("month", "item_id").agg(F.sum("line_value").alias("revenue"))
+    return C.lorenz_curve(per_item, ["month"], "revenue", 100)
+
+
+def daily_revenue_zscore(spark: SparkSession, base: str) -> DataFrame:
+    """Each day's purchase revenue (exact repeats once, null revenue as 0) against
+    the mean and population deviation of all earlier days: an anomaly score
+    that uses no future data."""
+    from yardstick.operators.timeseries import expanding_zscore
+
+    events = _events(spark, base, ["event_day", "event_name", "purchase_revenue"])
+    daily = events.where(F.col("event_name") == "purchase").groupBy("event_day").agg(
+        F.sum(F.coalesce(F.col("purchase_revenue"), F.lit(0.0))).alias("revenue"))
+    return expanding_zscore(daily, [], "event_day", "revenue")

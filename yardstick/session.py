@@ -57,8 +57,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    # ``spark.checkpoint.dir`` is a static setting that cannot change once the
+    # session runs, so the private folder is registered with the context only.
     local = tempfile.mkdtemp(prefix="yardstick-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
