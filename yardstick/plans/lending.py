@@ -202,7 +202,7 @@ def cross_validate_models(spark: SparkSession, base: str) -> DataFrame:
     rows = []
     for name, est, grid in specs:
         cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=5,
-                            collectSubModels=False, parallelism=1)
+                            collectSubModels=False, parallelism=4)
         fitted = cv.fit(folded)
         best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
         for i, pm in enumerate(grid):

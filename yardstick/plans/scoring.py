@@ -340,3 +340,28 @@ def metric_bootstrap_intervals(spark: SparkSession, base: str, replicates: int =
     ci = long.groupBy("model_version", "metric").agg(F.count("*").alias("replicates"),
                                                      F.percentile("v", 0.025).alias("ci_low"), F.percentile("v", 0.975).alias("ci_high"))
     return point.join(ci, ["model_version", "metric"]).select("model_version", "metric", "estimate", "ci_low", "ci_high", "replicates")
+
+
+def roc_pr_curves(spark: SparkSession, base: str) -> DataFrame:
+    """ROC and precision-recall points at every distinct logged default
+    probability per model version, with the Youden-best cut marked."""
+    labelled = labelled_predictions(spark, base)
+    return EV.roc_pr_curves(labelled, ["model_version"], "actual_default", "default_prob")
+
+
+def probability_error_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """RMSE, MAE and squared correlation of logged default probabilities
+    against observed defaults per model version."""
+    labelled = labelled_predictions(spark, base)
+    return EV.regression_metrics(labelled, ["model_version"], "actual_default", "default_prob")
+
+
+def approval_disparity(spark: SparkSession, base: str, limit: float = 0.03) -> DataFrame:
+    """Per model version and home-ownership group: approval rate and the approval
+    rate of applicants who did not default, each against the largest group,
+    flagged when a gap exceeds three points."""
+    labelled = labelled_predictions(spark, base)
+    approved = ~denied()
+    rates = {"approval_rate": approved,
+             "good_applicant_approval_rate": F.when(F.col("actual_default") == 0, approved)}
+    return EV.disparity_vs_reference(labelled, ["model_version"], "home_ownership", rates, limit)

@@ -488,3 +488,50 @@ def daily_revenue_zscore(spark: SparkSession, base: str) -> DataFrame:
     daily = events.where(F.col("event_name") == "purchase").groupBy("event_day").agg(
         F.sum(F.coalesce(F.col("purchase_revenue"), F.lit(0.0))).alias("revenue"))
     return expanding_zscore(daily, [], "event_day", "revenue")
+
+
+def _page_path(url: str):
+    """The page a URL names: lower-cased, without query string or fragment."""
+    return F.lower(F.regexp_replace(F.col(url), r"[?#].*$", ""))
+
+
+def _page_views(spark: SparkSession, base: str) -> DataFrame:
+    events = _events(spark, base, ["user_pseudo_id", "session_id", "event_name", "event_ts", "page_location"])
+    return events.where((F.col("event_name") == "page_view") & F.col("user_pseudo_id").isNotNull()
+                        & F.col("session_id").isNotNull()).select(
+        "user_pseudo_id", "session_id", "event_ts", _page_path("page_location").alias("page"))
+
+
+def page_transition_graph(spark: SparkSession, base: str) -> DataFrame:
+    """Directed page-to-next-page steps within sessions (exact repeats once), with
+    how often each step occurs and in how many sessions."""
+    from yardstick.operators.graphs import transition_edges
+
+    views = _page_views(spark, base)
+    return transition_edges(views, ["user_pseudo_id", "session_id"], ["event_ts", "page"], "page").select(
+        F.col("src").alias("from_page"), F.col("dst").alias("to_page"), "transitions",
+        F.col("sequences").alias("sessions"))
+
+
+def page_degree_centrality(spark: SparkSession, base: str) -> DataFrame:
+    """Per page: distinct pages reached from it and leading to it, undirected
+    degree and degree centrality in the session page-transition graph."""
+    from yardstick.operators.graphs import degree_centrality, transition_edges
+
+    views = _page_views(spark, base)
+    edges = transition_edges(views, ["user_pseudo_id", "session_id"], ["event_ts", "page"], "page")
+    return degree_centrality(edges, views.select(F.col("page").alias("id"))).withColumnRenamed("id", "page")
+
+
+def landing_page_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Fewest page-to-page steps from any session landing page to every page
+    reachable in the session page-transition graph (landing pages at 0)."""
+    from yardstick.operators.graphs import reachability, transition_edges
+    from yardstick.operators.modelling import global_position
+
+    views = _page_views(spark, base)
+    order = ["event_ts", "page"]
+    edges = transition_edges(views, ["user_pseudo_id", "session_id"], order, "page")
+    firsts = global_position(views, order, ["user_pseudo_id", "session_id"]).where(F.col("position") == 0)
+    reach = reachability(edges, firsts.select(F.col("page").alias("id")))
+    return reach.withColumnRenamed("id", "page")
