@@ -148,7 +148,9 @@ class DebtBurden(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     (missing unemployment counts as 5)."""
 
     def _fit(self, df: DataFrame) -> DebtBurdenModel:
-        median = df.agg(F.median("annual_inc")).first()[0]
+        from yardstick.operators.ranks import exact_quantiles
+        row = exact_quantiles(df, [], "annual_inc", {"median": 0.5}).first()
+        median = row[0] if row is not None else None
         return DebtBurdenModel(medianIncome=float(median) if median is not None else 0.0)
 
 

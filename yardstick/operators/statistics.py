@@ -18,21 +18,26 @@ from yardstick.operators.ranks import average_ranks, exact_quantiles, weight_bel
 
 def describe(df: DataFrame, by: list[str], variables: list[str]) -> DataFrame:
     """Count, mean, sample deviation, quartiles, range, skewness and excess kurtosis
-    per group and variable, nulls dropped (population moment ratios)."""
+    per group and variable, nulls dropped (population moment ratios).
+
+    Moments are one map-side combined aggregate; quartiles are exact order
+    statistics from the distributed running counts, so a group holding most
+    rows is never buffered in one task."""
     long = df.select(*by, *[F.col(v).cast("double") for v in variables]).unpivot(
         by, variables, "variable", "value").where(F.col("value").isNotNull())
     v = F.col("value")
-    return long.groupBy(*by, "variable").agg(
+    moments = long.groupBy(*by, "variable").agg(
         F.count("*").alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), F.percentile(v, 0.25).alias("q25"), F.percentile(v, 0.5).alias("median"),
-        F.percentile(v, 0.75).alias("q75"), F.max(v).alias("max"),
+        F.min(v).alias("min"), F.max(v).alias("max"),
         F.skewness(v).alias("skewness"), F.kurtosis(v).alias("kurtosis"))
+    quartiles = exact_quantiles(long, [*by, "variable"], "value", {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    return moments.join(quartiles, [*by, "variable"]).select(
+        *by, "variable", "count", "mean", "std", "min", "q25", "median", "q75", "max", "skewness", "kurtosis")
 
 
 def iqr_fences(df: DataFrame, by: list[str], value: str, k: float = 1.5) -> DataFrame:
-    """Per group: q25 − k·IQR and q75 + k·IQR (interpolated quartiles)."""
-    q = df.where(F.col(value).isNotNull()).groupBy(*by).agg(
-        F.percentile(value, 0.25).alias("_q1"), F.percentile(value, 0.75).alias("_q3"))
+    """Per group: q25 − k·IQR and q75 + k·IQR (interpolated exact quartiles)."""
+    q = exact_quantiles(df, by, value, {"_q1": 0.25, "_q3": 0.75})
     iqr = F.col("_q3") - F.col("_q1")
     return q.select(*by, (F.col("_q1") - k * iqr).alias("lower_fence"), (F.col("_q3") + k * iqr).alias("upper_fence"))
 
