@@ -7,6 +7,7 @@ from the distributed running counts in ``yardstick.operators.ranks``.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -281,3 +282,105 @@ def goodness_of_fit(df: DataFrame, by: list[str], category: str) -> DataFrame:
     return tot.select(*by, F.col("k").cast("int").alias("categories"), F.col("n"), chi.alias("chi_square"),
                       dof.cast("int").alias("df"),
                       F.when(F.col("k") > 1, S.chi2_sf(chi, dof)).alias("p_value"))
+
+
+def gram_sums(df: DataFrame, by: list[str], y: str, predictors: list[str]) -> DataFrame:
+    """Per group: n and the sums Σx_i·x_j, Σx_i·y, Σy, Σy² over the design
+    (1, predictors...), complete cases only.  These p x p sums are all an
+    ordinary least-squares fit needs, and they combine map-side."""
+    cols = [F.lit(1.0)] + [F.col(c).cast("double") for c in predictors]
+    yy = F.col(y).cast("double")
+    complete = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [y, *predictors]]))
+    sums = [F.sum(cols[i] * cols[j]).alias(f"xx_{i}_{j}") for i in range(len(cols)) for j in range(i, len(cols))]
+    sums += [F.sum(cols[i] * yy).alias(f"xy_{i}") for i in range(len(cols))]
+    return complete.groupBy(*by).agg(F.count("*").alias("n"), F.sum(yy).alias("sy"), F.sum(yy * yy).alias("yy"), *sums)
+
+
+def _ols_from_sums(r, p: int, alpha: float):
+    import numpy as np
+    from yardstick.functions import distributions as D
+
+    xtx = np.zeros((p, p))
+    xty = np.zeros(p)
+    for i in range(p):
+        xty[i] = r[f"xy_{i}"]
+        for j in range(i, p):
+            xtx[i, j] = xtx[j, i] = r[f"xx_{i}_{j}"]
+    n = float(r["n"])
+    inv = np.linalg.pinv(xtx)
+    beta = inv @ xty
+    rss = max(float(r["yy"] - 2 * beta @ xty + beta @ xtx @ beta), 0.0)
+    tss = float(r["yy"] - r["sy"] ** 2 / n)
+    dof = n - p
+    sigma2 = rss / dof if dof > 0 else float("nan")
+    se = np.sqrt(np.clip(np.diag(inv) * sigma2, 0, None))
+    t = np.where(se > 0, beta / np.where(se > 0, se, 1.0), np.nan)
+    pv = np.array([D.t_sf_two_sided(float(v), dof) for v in t])
+    q = D.t_ppf(1 - alpha / 2, dof)
+    llf = -n / 2 * (np.log(2 * np.pi) + np.log(rss / n) + 1) if rss > 0 else float("nan")
+    # Variance inflation from the predictors' correlation matrix (centred sums).
+    mean = xtx[0, 1:] / n
+    cov = xtx[1:, 1:] / n - np.outer(mean, mean)
+    sd = np.sqrt(np.clip(np.diag(cov), 0, None))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        corr = cov / np.outer(sd, sd)
+        vif = np.diag(np.linalg.pinv(corr)) if p > 2 else np.ones(p - 1)
+    fit = {"n": int(n), "r2": 1 - rss / tss if tss > 0 else float("nan"),
+           "adj_r2": 1 - (rss / dof) / (tss / (n - 1)) if tss > 0 and dof > 0 else float("nan"),
+           "aic": -2 * llf + 2 * p, "bic": -2 * llf + p * np.log(n)}
+    return beta, se, t, pv, q, np.concatenate([[np.nan], vif]), fit
+
+
+def linear_model(df: DataFrame, by: list[str], y: str, predictors: list[str], alpha: float = 0.05) -> DataFrame:
+    """Ordinary least squares of ``y`` on an intercept and ``predictors`` per group:
+    coefficient, classical standard error, t, two-sided p, (1 − alpha)
+    interval and variance inflation factor per term, with n, R², adjusted
+    R², AIC and BIC of the fit on every row.  Rows with a missing value are
+    left out.  Only the Gram sums of each group reach the small solve, which
+    runs in ``applyInPandas`` on the executors."""
+    import pandas as pd
+
+    terms = ["intercept", *predictors]
+    gram = gram_sums(df, by, y, predictors)
+    p = len(terms)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, r in pdf.iterrows():
+            beta, se, t, pv, q, vif, fit = _ols_from_sums(r, p, alpha)
+            for k, term in enumerate(terms):
+                out.append({**{c: r[c] for c in by}, "term": term, "coefficient": beta[k], "std_error": se[k],
+                            "t": t[k], "p_value": pv[k], "ci_low": beta[k] - q * se[k],
+                            "ci_high": beta[k] + q * se[k], "vif": vif[k], **fit})
+        return pd.DataFrame(out, columns=[*by, "term", "coefficient", "std_error", "t", "p_value", "ci_low",
+                                          "ci_high", "vif", "n", "r2", "adj_r2", "aic", "bic"])
+
+    key_schema = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in gram.schema.fields if f.name in by)
+    schema = (key_schema + "term string, coefficient double, std_error double, t double, p_value double, "
+              "ci_low double, ci_high double, vif double, n bigint, r2 double, adj_r2 double, aic double, bic double")
+    keyed = gram if by else gram.withColumn("_all", F.lit(1))
+    out = keyed.groupBy(*(by or ["_all"])).applyInPandas(solve, schema)
+    return out
+
+
+def normality_check(df: DataFrame, by: list[str], value: str) -> DataFrame:
+    """Kolmogorov-Smirnov distance of the standardised values (sample mean and
+    deviation) from the standard normal, with the asymptotic p-value, per
+    group.  The empirical CDF comes from counts per distinct value and the
+    distributed running sums; the normal CDF is evaluated once per distinct
+    value in an Arrow-batched UDF.  The p-value is the asymptotic Kolmogorov
+    one, which is conservative when the mean and deviation are estimated."""
+    rows = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
+    keyed = by or ["_all"]
+    if not by:
+        rows = rows.withColumn("_all", F.lit(1))
+    mom = rows.groupBy(*keyed).agg(F.count("*").alias("n"), F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("std"))
+    counts = rows.groupBy(*keyed, "_v").agg(F.count("*").alias("c"))
+    below = weight_below(counts, keyed, "_v", ["c"]).join(mom, keyed)
+    phi = S.norm_cdf(F.try_divide(F.col("_v") - F.col("mean"), F.col("std")))
+    n = F.col("n").cast("double")
+    gap = F.greatest((F.col("c_below") + F.col("c")) / n - phi, phi - F.col("c_below") / n)
+    d = below.groupBy(*keyed).agg(F.max(gap).alias("ks_distance"))
+    out = mom.join(d, keyed).withColumn(
+        "p_value", S.kolmogorov_sf(F.col("ks_distance") * F.sqrt(F.col("n").cast("double"))))
+    return out.drop("_all") if not by else out

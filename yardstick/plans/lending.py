@@ -399,3 +399,46 @@ b AS (SELECT series_id, n, arg_min(d, (-k, t)) AS change_date, MAX(k) AS k FROM
 SELECT series_id, n, change_date, CAST(k AS DOUBLE) AS k,
        least(1.0, 2 * exp(-6 * k * k / (power(n, 3) + power(n, 2)))) AS p_value FROM b
 """
+
+
+RATE_PREDICTORS = ["fico_score", "dti", "annual_inc", "loan_amnt", "term_months", "emp_years"]
+
+
+def interest_rate_model(spark: SparkSession, base: str) -> DataFrame:
+    """Ordinary least squares of the interest rate on score, debt ratio, income,
+    amount, term and tenure over resolved loans (complete cases): coefficients
+    with errors, intervals and variance inflation, and the fit's R², AIC, BIC."""
+    loans = clean_loan_book(spark, base)
+    return ST.linear_model(loans, [], "int_rate", RATE_PREDICTORS)
+
+
+MODEL_COLUMNS = ["loan_amnt", "term_months", "int_rate", "installment", "grade_enc", "sub_grade_enc", "emp_years",
+                 "annual_inc", "dti", "fico_score", "revol_util"]
+
+
+def default_feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Which loan columns drive default models: random-forest impurity importance
+    and the absolute standardised logistic coefficient per column, each ranked."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+
+    cols = MODEL_COLUMNS
+    loans = clean_loan_book(spark, base).select(F.col("defaulted").cast("double"),
+                                                *[F.col(c).cast("double") for c in cols])
+    prep = [Imputer(inputCols=cols, outputCols=[f"_i_{c}" for c in cols], strategy="median"),
+            VectorAssembler(inputCols=[f"_i_{c}" for c in cols], outputCol="features"),
+            StandardScaler(inputCol="features", outputCol="_z", withMean=True, withStd=True)]
+    forest = Pipeline(stages=[*prep, RandomForestClassifier(featuresCol="features", labelCol="defaulted",
+                                                            numTrees=30, maxDepth=6, seed=3)]).fit(loans)
+    logistic = Pipeline(stages=[*prep, LogisticRegression(featuresCol="_z", labelCol="defaulted",
+                                                          maxIter=100, regParam=0.001)]).fit(loans)
+    imp = forest.stages[-1].featureImportances.toArray()
+    coef = logistic.stages[-1].coefficients.toArray()
+    rows = [("random_forest", c, float(v)) for c, v in zip(cols, imp)] + \
+           [("logistic", c, float(abs(v))) for c, v in zip(cols, coef)]
+    table = spark.createDataFrame(rows, "model string, feature string, importance double")
+    from pyspark.sql import Window
+    # One row per (model, column): the ranking window holds a handful of rows.
+    rank = Window.partitionBy("model").orderBy(F.col("importance").desc(), "feature")
+    return table.withColumn("rank", F.row_number().over(rank))

@@ -207,3 +207,10 @@ def dwell_rank_sum_test(spark: SparkSession, base: str) -> DataFrame:
     rows = telemetry(spark, base).select("experiment_id", F.col("treatment").cast("string").alias("arm"),
                                           "dwell_time_seconds")
     return ST.rank_sum_test(rows, EXP, "arm", "dwell_time_seconds", "1", "0")
+
+
+def dwell_normality(spark: SparkSession, base: str) -> DataFrame:
+    """How far dwell time is from normal in each experiment arm: Kolmogorov-Smirnov
+    distance of the standardised values from the standard normal."""
+    rows = telemetry(spark, base)
+    return ST.normality_check(rows, ["experiment_id", "treatment"], "dwell_time_seconds")

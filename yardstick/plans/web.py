@@ -535,3 +535,31 @@ def landing_page_reach(spark: SparkSession, base: str) -> DataFrame:
     firsts = global_position(views, order, ["user_pseudo_id", "session_id"]).where(F.col("position") == 0)
     reach = reachability(edges, firsts.select(F.col("page").alias("id")))
     return reach.withColumnRenamed("id", "page")
+
+
+def home_page_ego_network(spark: SparkSession, base: str) -> DataFrame:
+    """The page graph around the most common landing page: every step between
+    that page and the pages linked to it, with step and session counts."""
+    from yardstick.operators.graphs import ego_network, transition_edges
+    from yardstick.operators.modelling import global_position
+
+    views = _page_views(spark, base)
+    order = ["event_ts", "page"]
+    edges = transition_edges(views, ["user_pseudo_id", "session_id"], order, "page")
+    firsts = global_position(views, order, ["user_pseudo_id", "session_id"]).where(F.col("position") == 0)
+    top = firsts.groupBy("page").agg(F.count("*").alias("n")).agg(
+        F.min_by("page", F.struct(-F.col("n"), F.col("page"))).alias("id"))
+    return ego_network(edges, top).select(F.col("center").alias("landing_page"), F.col("src").alias("from_page"),
+                                          F.col("dst").alias("to_page"), "transitions",
+                                          F.col("sequences").alias("sessions"))
+
+
+def user_feature_pca(spark: SparkSession, base: str) -> DataFrame:
+    """Loadings and explained-variance ratio of the first three principal
+    components of the standardised user behaviour features."""
+    from yardstick.operators.segmentation import pca_project
+
+    feats = user_behaviour_features(spark, base).select(
+        "user_pseudo_id", *[F.col(c).cast("double") for c in BEHAVIOUR_FEATURES])
+    loadings, _ = pca_project(feats, BEHAVIOUR_FEATURES, 3)
+    return loadings
