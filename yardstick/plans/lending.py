@@ -442,3 +442,37 @@ def default_feature_importance(spark: SparkSession, base: str) -> DataFrame:
     # One row per (model, column): the ranking window holds a handful of rows.
     rank = Window.partitionBy("model").orderBy(F.col("importance").desc(), "feature")
     return table.withColumn("rank", F.row_number().over(rank))
+
+
+ROBUSTNESS_SHIFTS = ["gaussian", "scale_shift", "lognormal", "mask", "drop_minority"]
+ROBUSTNESS_INTENSITIES = [0.0, 0.1, 0.2, 0.3, 0.4, 0.5]
+
+
+def default_model_robustness(spark: SparkSession, base: str) -> DataFrame:
+    """How default models trained on the earliest 85% of resolved loans hold up
+    on the later 15% when its inputs are shifted: AUC and accuracy of a
+    logistic model and a random forest per shift and intensity, the AUC
+    retained against the unshifted hold-out, and its area over intensity."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+
+    from yardstick.operators import robustness as RB
+
+    cols = MODEL_COLUMNS
+    loans = clean_loan_book(spark, base).select("id", "issue_month", F.col("defaulted").cast("double"),
+                                                *[F.col(c).cast("double") for c in cols])
+    split = M.chronological_split(loans, ["issue_month", "id"], 0.85).cache()
+    train, test = split.where("is_train"), split.where("NOT is_train")
+    prep = [Imputer(inputCols=cols, outputCols=[f"_i_{c}" for c in cols], strategy="median"),
+            VectorAssembler(inputCols=[f"_i_{c}" for c in cols], outputCol="features"),
+            StandardScaler(inputCol="features", outputCol="_z", withMean=True, withStd=True)]
+    models = {
+        "logistic": Pipeline(stages=[*prep, LogisticRegression(featuresCol="_z", labelCol="defaulted",
+                                                               maxIter=100, regParam=0.001)]).fit(train),
+        "random_forest": Pipeline(stages=[*prep, RandomForestClassifier(
+            featuresCol="features", labelCol="defaulted", numTrees=30, maxDepth=6, seed=3)]).fit(train),
+    }
+    sd = train.agg(*[F.stddev_samp(c).alias(c) for c in cols]).first().asDict()
+    stacked = RB.scenarios(test, "id", "defaulted", cols, ROBUSTNESS_SHIFTS, ROBUSTNESS_INTENSITIES, sd, minority=1)
+    return RB.rank_robustness(RB.robustness_sweep(models, stacked, "defaulted"), "auc")
