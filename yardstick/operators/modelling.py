@@ -74,7 +74,7 @@ class StackedEnsemble:
 
     @classmethod
     def fit(cls, train: DataFrame, columns: list[str], label: str, key: str, folds: int = 5,
-            parallelism: int = 4) -> "StackedEnsemble":
+            parallelism: int = 8) -> "StackedEnsemble":
         prep = Pipeline(stages=[
             Imputer(inputCols=columns, outputCols=[f"_i_{c}" for c in columns], strategy="median"),
             VectorAssembler(inputCols=[f"_i_{c}" for c in columns], outputCol="features")]).fit(train)
