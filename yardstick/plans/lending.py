@@ -448,17 +448,13 @@ ROBUSTNESS_SHIFTS = ["gaussian", "scale_shift", "lognormal", "mask", "drop_minor
 ROBUSTNESS_INTENSITIES = [0.0, 0.1, 0.2, 0.3, 0.4, 0.5]
 
 
-def default_model_robustness(spark: SparkSession, base: str) -> DataFrame:
-    """How default models trained on the earliest 85% of resolved loans hold up
-    on the later 15% when its inputs are shifted: AUC and accuracy of a
-    logistic model and a random forest per shift and intensity, the AUC
-    retained against the unshifted hold-out, and its area over intensity."""
+def _robustness_setup(spark: SparkSession, base: str):
+    """Logistic and forest default models fitted on the earliest 85% of resolved
+    loans, the later 15% as evaluation rows, and the training deviations."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
     from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 
-    from yardstick.operators import robustness as RB
-
     cols = MODEL_COLUMNS
     loans = clean_loan_book(spark, base).select("id", "issue_month", F.col("defaulted").cast("double"),
                                                 *[F.col(c).cast("double") for c in cols])
@@ -474,5 +470,53 @@ def default_model_robustness(spark: SparkSession, base: str) -> DataFrame:
             featuresCol="features", labelCol="defaulted", numTrees=30, maxDepth=6, seed=3)]).fit(train),
     }
     sd = train.agg(*[F.stddev_samp(c).alias(c) for c in cols]).first().asDict()
-    stacked = RB.scenarios(test, "id", "defaulted", cols, ROBUSTNESS_SHIFTS, ROBUSTNESS_INTENSITIES, sd, minority=1)
+    return models, test, sd
+
+
+def default_model_robustness(spark: SparkSession, base: str) -> DataFrame:
+    """How default models trained on the earliest 85% of resolved loans hold up
+    on the later 15% when its inputs are shifted: AUC and accuracy of a
+    logistic model and a random forest per shift and intensity, the AUC
+    retained against the unshifted hold-out, and its area over intensity."""
+    from yardstick.operators import robustness as RB
+
+    models, test, sd = _robustness_setup(spark, base)
+    stacked = RB.scenarios(test, "id", "defaulted", MODEL_COLUMNS, ROBUSTNESS_SHIFTS, ROBUSTNESS_INTENSITIES, sd,
+                           minority=1)
     return RB.rank_robustness(RB.robustness_sweep(models, stacked, "defaulted"), "auc")
+
+
+def default_model_confidence_shift(spark: SparkSession, base: str) -> DataFrame:
+    """How sure the default models are before and after each input shift: the
+    share of hold-out loans per 0.05-wide bin of top-class probability and
+    the mean, per model, shift and intensity."""
+    from yardstick.operators import robustness as RB
+
+    models, test, sd = _robustness_setup(spark, base)
+    stacked = RB.scenarios(test, "id", "defaulted", MODEL_COLUMNS, ["gaussian", "mask"], [0.0, 0.25, 0.5], sd)
+    return RB.confidence_shift(models, stacked, "defaulted", ["shift", "intensity"])
+
+
+# Stress scenarios on the hold-out loans: (name, column overrides).  Debt ratio
+# up a quarter, score down 40 points, income down a fifth, rate up two points.
+STRESS_SCENARIOS = [
+    ("base", {}),
+    ("dti_up_25pct", {"dti": F.col("dti") * 1.25}),
+    ("fico_down_40", {"fico_score": F.col("fico_score") - 40}),
+    ("income_down_20pct", {"annual_inc": F.col("annual_inc") * 0.8}),
+    ("rate_up_2pts", {"int_rate": F.col("int_rate") + 2.0}),
+]
+
+
+def default_model_stress_test(spark: SparkSession, base: str) -> DataFrame:
+    """AUC, Brier score and approval rate of the default models on the hold-out
+    loans under adverse overrides of their inputs, with the change from base."""
+    from functools import reduce as fold
+
+    from yardstick.operators import robustness as RB
+
+    models, test, _ = _robustness_setup(spark, base)
+    stacked = fold(lambda a, b: a.unionByName(b), [
+        test.withColumns(over).withColumn("scenario", F.lit(name)) if over else test.withColumn("scenario", F.lit(name))
+        for name, over in STRESS_SCENARIOS])
+    return RB.stress_test(models, stacked, "defaulted")
