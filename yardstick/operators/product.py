@@ -275,3 +275,22 @@ def category_mix(users: DataFrame, events: DataFrame, users_col: str = "device_c
         F.coalesce(F.col("t.count"), F.lit(0)).cast("bigint").alias("count"))
     totals = Window.partitionBy("source")
     return full.withColumn("share", F.coalesce(safe_div(F.col("count"), F.sum("count").over(totals)), F.lit(0.0)))
+
+
+def slice_audience(events: DataFrame, users: DataFrame | None = None, start=None, end=None,
+                   filters: dict[str, list] | None = None) -> DataFrame:
+    """Events inside [start, end] (UTC days, either bound optional) whose columns
+    match the listed values, an empty list meaning no filter on that column;
+    with ``users``, only users of the user table are kept (a semi-join)."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("event_day") >= F.lit(start).cast("date"))
+    if end is not None:
+        cond = cond & (F.col("event_day") <= F.lit(end).cast("date"))
+    for col, values in (filters or {}).items():
+        if values:
+            cond = cond & F.col(col).isin(list(values))
+    kept = _known_users(events).where(cond)
+    if users is not None:
+        kept = kept.join(users.select(USER), USER, "left_semi")
+    return kept

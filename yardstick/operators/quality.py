@@ -110,3 +110,21 @@ def check_assignments(assignments: DataFrame, experiments: DataFrame) -> DataFra
         F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("violations"))
         for c in ("unknown_experiment", "unknown_variant", "repeated_assignment")])))
     return stacked.withColumn("passed", F.col("violations") == 0)
+
+
+def clean_and_dedupe(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Trim and title-case the text columns ``cols`` (inner runs of spaces to one),
+    then drop exact duplicate rows.  Returns (clean rows, one-row report of
+    rows in, rows out and rows removed)."""
+    def title(c):
+        words = F.split(F.regexp_replace(F.trim(F.col(c)), r"\s+", " "), " ")
+        cased = F.array_join(F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)),
+                                                                  F.lower(F.substring(w, 2, 1 << 20)))), " ")
+        return F.when(F.col(c).isNull(), F.lit(None).cast("string")).otherwise(cased).alias(c)
+
+    cleaned = df.select(*[title(c) if c in cols else F.col(c) for c in df.columns]).distinct()
+    rows_in = df.agg(F.count("*").alias("rows_in")).withColumn("_k", F.lit(1))
+    rows_out = cleaned.agg(F.count("*").alias("rows_out")).withColumn("_k", F.lit(1))
+    report = rows_in.join(rows_out, "_k").select(
+        "rows_in", "rows_out", (F.col("rows_in") - F.col("rows_out")).alias("rows_removed"))
+    return cleaned, report

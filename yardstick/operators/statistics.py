@@ -384,3 +384,16 @@ def normality_check(df: DataFrame, by: list[str], value: str) -> DataFrame:
     out = mom.join(d, keyed).withColumn(
         "p_value", S.kolmogorov_sf(F.col("ks_distance") * F.sqrt(F.col("n").cast("double"))))
     return out.drop("_all") if not by else out
+
+
+def median_split(df: DataFrame, group: list[str], value: str, period: str | None = None) -> DataFrame:
+    """Label each row ``High`` when its value is at or above its group's exact
+    median and ``Low`` otherwise (null values stay unlabelled), and count the
+    labels per group (and ``period`` when given)."""
+    medians = exact_quantiles(df, group, value, {"_median": 0.5})
+    labelled = df.join(medians, group, "left").withColumn(
+        "level", F.when(F.col(value).isNull(), F.lit(None)).when(F.col(value) >= F.col("_median"), "High")
+        .otherwise("Low"))
+    keys = [*group, *([period] if period else []), "level"]
+    return labelled.where(F.col("level").isNotNull()).groupBy(*keys).agg(
+        F.count("*").alias("rows"), F.first("_median").alias("median"))

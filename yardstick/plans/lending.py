@@ -520,3 +520,55 @@ def default_model_stress_test(spark: SparkSession, base: str) -> DataFrame:
         test.withColumns(over).withColumn("scenario", F.lit(name)) if over else test.withColumn("scenario", F.lit(name))
         for name, over in STRESS_SCENARIOS])
     return RB.stress_test(models, stacked, "defaulted")
+
+
+SKEW_METHODS = ["log1p", "log10", "sqrt", "reflected_log"]
+
+
+def loan_income_skew(spark: SparkSession, base: str) -> DataFrame:
+    """Skewness of annual income over resolved loans before and after each skew
+    reduction (log1p, log10(x + 1), square root, reflected log)."""
+    from functools import reduce as fold
+
+    from yardstick.operators.sampling import reduce_skew
+
+    loans = clean_loan_book(spark, base).select("annual_inc").where(F.col("annual_inc").isNotNull())
+    parts = []
+    for m in SKEW_METHODS:
+        t = reduce_skew(loans, "annual_inc", m, "after")
+        parts.append(t.agg(F.skewness("annual_inc").alias("skew_before"), F.skewness("after").alias("skew_after"))
+                     .withColumn("method", F.lit(m)))
+    return fold(lambda a, b: a.unionByName(b), parts).select("method", "skew_before", "skew_after")
+
+
+def loan_class_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Per default class: loans, the balancing weight n / (classes · n_class), and
+    the rows after upsampling every class to the majority count."""
+    from yardstick.operators.sampling import class_weights, upsample_to_majority
+
+    loans = clean_loan_book(spark, base).select("id", "defaulted")
+    weights = class_weights(loans, "defaulted").groupBy("defaulted").agg(
+        F.count("*").alias("loans"), F.first("class_weight").alias("class_weight"))
+    upsampled = upsample_to_majority(loans, "defaulted", "id").groupBy("defaulted").agg(
+        F.count("*").alias("rows_after_upsampling"))
+    return weights.join(upsampled, "defaulted")
+
+
+def job_title_sample(spark: SparkSession, base: str) -> DataFrame:
+    """Up to 100 loans from each of the ten most common normalised job titles,
+    chosen by a seeded hash of the loan id, for manual review."""
+    from yardstick.operators.sampling import stratified_sample
+
+    loans = loans_raw(spark, base).dropDuplicates(["id"]).where(F.col("emp_title").isNotNull()).select(
+        "id", "emp_title", "loan_amnt", "grade", "loan_status", _title("emp_title").alias("title"))
+    return stratified_sample(loans, "id", "title", top=10, n=100)
+
+
+def income_median_split(spark: SparkSession, base: str) -> DataFrame:
+    """Loans with annual income at or above their grade's median (High) or below
+    (Low), counted per grade and issue year."""
+    letters = F.array(*[F.lit(g) for g in "ABCDEFG"])
+    loans = clean_loan_book(spark, base).select(
+        F.element_at(letters, F.col("grade_enc") + 1).alias("grade"), F.year("issue_month").alias("issue_year"),
+        "annual_inc")
+    return ST.median_split(loans, ["grade"], "annual_inc", "issue_year")
