@@ -82,3 +82,65 @@ def test_ego_network_is_the_induced_subgraph(spark):
         want = {(s, d) for s, d in edges if s in members and d in members}
         assert set(map(tuple, got[got.center == center][["src", "dst"]].to_numpy())) == want
     assert len(got) == len(pd.DataFrame(got).drop_duplicates())
+
+
+def _regression_rows(seed=12, n=200):
+    rng = np.random.default_rng(seed)
+    a, b, c = rng.normal(size=n), rng.normal(size=n), rng.normal(size=n)
+    y = 1 + 3 * a + 0.8 * b + rng.normal(0, 1 + 0.8 * np.abs(a), n)   # variance grows with |a|
+    return a, b, c, y
+
+
+def test_stepwise_selection_by_aic(spark):
+    from yardstick.operators.statistics import stepwise_select
+
+    a, b, c, y = _regression_rows()
+    df = spark.createDataFrame([(float(p), float(q), float(r), float(s)) for p, q, r, s in zip(a, b, c, y)],
+                               "a double, b double, c double, y double")
+    got = stepwise_select(df, "y", ["a", "b", "c"]).toPandas()
+    cols = {"a": a, "b": b, "c": c}
+    n = len(y)
+
+    def aic(terms):
+        X = np.column_stack([np.ones(n)] + [cols[t] for t in terms])
+        resid = y - X @ np.linalg.lstsq(X, y, rcond=None)[0]
+        return n * (np.log(2 * np.pi) + np.log(resid @ resid / n) + 1) + 2 * X.shape[1]
+
+    chosen, current, path = [], aic([]), []
+    while True:
+        moves = [("add", t, aic(chosen + [t])) for t in cols if t not in chosen]
+        moves += [("drop", t, aic([x for x in chosen if x != t])) for t in chosen]
+        action, term, value = min(moves, key=lambda m: (m[2], m[1]))
+        if value >= current - 1e-9:
+            break
+        chosen = chosen + [term] if action == "add" else [x for x in chosen if x != term]
+        current = value
+        path.append((action, term, value))
+    assert [(r.action, r.term) for r in got.itertuples()][1:] == [(p[0], p[1]) for p in path]
+    assert np.allclose(got.aic.to_numpy()[1:], [p[2] for p in path], rtol=1e-9)
+
+
+def test_regression_diagnostics_match_hat_matrix(spark):
+    from yardstick.operators.statistics import regression_diagnostics
+
+    a, b, _, y = _regression_rows()
+    n = len(y)
+    df = spark.createDataFrame([(i, float(p), float(q), float(s)) for i, (p, q, s) in enumerate(zip(a, b, y))],
+                               "id long, a double, b double, y double")
+    rows, summary = regression_diagnostics(df, "id", "y", ["a", "b"])
+    got = rows.toPandas().sort_values("id")
+    X = np.column_stack([np.ones(n), a, b])
+    H = X @ np.linalg.inv(X.T @ X) @ X.T
+    h = np.diag(H)
+    e = y - H @ y
+    s2 = e @ e / (n - 3)
+    cook = e ** 2 / (3 * s2) * h / (1 - h) ** 2
+    assert np.allclose(got.leverage, h, rtol=1e-8)
+    assert np.allclose(got.cooks_distance, cook, rtol=1e-6)
+    e2 = e ** 2
+    fit = X @ np.linalg.lstsq(X, e2, rcond=None)[0]
+    r2 = 1 - ((e2 - fit) ** 2).sum() / ((e2 - e2.mean()) ** 2).sum()
+    s = summary.first()
+    assert math.isclose(s.breusch_pagan, n * r2, rel_tol=1e-6)
+    assert s.influential_rows == int((cook > 4 / n).sum())
+    assert math.isclose(s.p_value, math.exp(-s.breusch_pagan / 2), rel_tol=1e-6)   # chi-square, 2 df

@@ -397,3 +397,98 @@ def median_split(df: DataFrame, group: list[str], value: str, period: str | None
     keys = [*group, *([period] if period else []), "level"]
     return labelled.where(F.col("level").isNotNull()).groupBy(*keys).agg(
         F.count("*").alias("rows"), F.first("_median").alias("median"))
+
+
+def _gram_matrix(row, p: int):
+    import numpy as np
+
+    xtx = np.zeros((p, p))
+    xty = np.zeros(p)
+    for i in range(p):
+        xty[i] = row[f"xy_{i}"]
+        for j in range(i, p):
+            xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"]
+    return xtx, xty
+
+
+def stepwise_select(df: DataFrame, y: str, candidates: list[str]) -> DataFrame:
+    """Forward-backward selection of predictors by AIC for an OLS of ``y``.
+
+    One pass over the rows gathers the Gram sums of all candidates (complete
+    cases on every candidate); every candidate model is then an exact solve
+    on a sub-matrix of those sums, so the search never rescans the data.
+    Returns one row per step: the term added or dropped and the model's AIC."""
+    import numpy as np
+
+    p = len(candidates) + 1
+    row = gram_sums(df, [], y, candidates).first()
+    if row is None or row["n"] == 0:
+        return df.sparkSession.createDataFrame([], "step int, action string, term string, aic double, terms string")
+    xtx, xty = _gram_matrix(row, p)
+    n, yy = float(row["n"]), float(row["yy"])
+
+    def aic(cols):
+        idx = [0] + [candidates.index(c) + 1 for c in cols]
+        a, b = xtx[np.ix_(idx, idx)], xty[idx]
+        beta = np.linalg.pinv(a) @ b
+        rss = max(yy - 2 * beta @ b + beta @ a @ beta, 1e-300)
+        return n * (np.log(2 * np.pi) + np.log(rss / n) + 1) + 2 * len(idx)
+
+    chosen: list[str] = []
+    current = aic(chosen)
+    steps = [(0, "start", None, float(current), "")]
+    while True:
+        moves = [("add", c, aic(chosen + [c])) for c in candidates if c not in chosen]
+        moves += [("drop", c, aic([x for x in chosen if x != c])) for c in chosen]
+        if not moves:
+            break
+        action, term, value = min(moves, key=lambda m: (m[2], m[1]))
+        if value >= current - 1e-9:
+            break
+        chosen = chosen + [term] if action == "add" else [x for x in chosen if x != term]
+        current = value
+        steps.append((len(steps), action, term, float(value), ", ".join(chosen)))
+    return df.sparkSession.createDataFrame(steps, "step int, action string, term string, aic double, terms string")
+
+
+def regression_diagnostics(df: DataFrame, key: str, y: str, predictors: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Row diagnostics of an OLS of ``y`` on an intercept and ``predictors``
+    (complete cases): leverage h = x'(X'X)⁻¹x, studentised residual and
+    Cook's distance per row, and a one-row summary with the Breusch-Pagan
+    test (n·R² of the squared residuals on the predictors), the largest
+    leverage and the rows whose Cook's distance exceeds 4/n.
+
+    The fit and the inverse Gram matrix come from one aggregate; they are
+    applied to the rows as literal coefficients, so the per-row work is a
+    projection that runs where the rows are."""
+    import numpy as np
+
+    p = len(predictors) + 1
+    row = gram_sums(df, [], y, predictors).first()
+    xtx, xty = _gram_matrix(row, p)
+    n = float(row["n"])
+    inv = np.linalg.pinv(xtx)
+    beta = inv @ xty
+    rss = max(float(row["yy"] - 2 * beta @ xty + beta @ xtx @ beta), 0.0)
+    s2 = rss / (n - p)
+    x = [F.lit(1.0)] + [F.col(c).cast("double") for c in predictors]
+    complete = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [y, *predictors]]))
+    fitted = reduce(lambda a, b: a + b, [x[i] * float(beta[i]) for i in range(p)])
+    lev = reduce(lambda a, b: a + b, [x[i] * x[j] * float(inv[i, j] * (1 if i == j else 2))
+                                      for i in range(p) for j in range(i, p)])
+    rows = complete.select(key, *predictors, (F.col(y) - fitted).alias("residual"), lev.alias("leverage"))
+    rows = rows.withColumn("studentised_residual",
+                           F.col("residual") / F.sqrt(F.lit(s2) * (1 - F.col("leverage"))))
+    rows = rows.withColumn("cooks_distance", F.pow(F.col("residual"), 2) / (p * s2)
+                           * F.col("leverage") / F.pow(1 - F.col("leverage"), 2))
+    # Breusch-Pagan: R² of e² on the same predictors, from a second aggregate.
+    bp = linear_model(rows.withColumn("_e2", F.col("residual") * F.col("residual")), [], "_e2", predictors)
+    bp_r2 = bp.select(F.first("r2").alias("bp_r2"))
+    summary = rows.agg(F.count("*").alias("n"), F.max("leverage").alias("max_leverage"),
+                       F.count_if(F.col("cooks_distance") > 4.0 / n).alias("influential_rows"))
+    summary = summary.withColumn("_k", F.lit(1)).join(bp_r2.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    lm = F.col("n") * F.col("bp_r2")
+    summary = summary.select("n", lm.alias("breusch_pagan"), F.lit(p - 1).alias("df"),
+                             S.chi2_sf(lm, F.lit(float(p - 1))).alias("p_value"), "max_leverage", "influential_rows",
+                             F.lit(float(np.sqrt(s2))).alias("residual_std"))
+    return rows.drop("_e2"), summary

@@ -572,3 +572,29 @@ def income_median_split(spark: SparkSession, base: str) -> DataFrame:
         F.element_at(letters, F.col("grade_enc") + 1).alias("grade"), F.year("issue_month").alias("issue_year"),
         "annual_inc")
     return ST.median_split(loans, ["grade"], "annual_inc", "issue_year")
+
+
+RATE_CANDIDATES = ["fico_score", "dti", "annual_inc", "loan_amnt", "term_months", "emp_years", "revol_util",
+                   "installment"]
+
+
+def interest_rate_stepwise(spark: SparkSession, base: str) -> DataFrame:
+    """Forward-backward AIC selection of interest-rate predictors over resolved
+    loans: each step's added or dropped term, AIC and the terms kept."""
+    return ST.stepwise_select(clean_loan_book(spark, base), "int_rate", RATE_CANDIDATES)
+
+
+def interest_rate_diagnostics(spark: SparkSession, base: str) -> DataFrame:
+    """Diagnostics of the interest-rate regression: Breusch-Pagan test of constant
+    error variance, largest leverage and the count of influential loans."""
+    _, summary = ST.regression_diagnostics(clean_loan_book(spark, base), "id", "int_rate", RATE_PREDICTORS)
+    return summary
+
+
+def influential_loans(spark: SparkSession, base: str) -> DataFrame:
+    """Loans whose Cook's distance in the interest-rate regression exceeds 4/n,
+    with leverage and studentised residual."""
+    rows, _ = ST.regression_diagnostics(clean_loan_book(spark, base), "id", "int_rate", RATE_PREDICTORS)
+    n = rows.agg(F.count("*").alias("_n")).withColumn("_k", F.lit(1))
+    return rows.withColumn("_k", F.lit(1)).join(n, "_k").where(
+        F.col("cooks_distance") > 4.0 / F.col("_n")).drop("_k", "_n")
