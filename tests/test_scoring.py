@@ -117,3 +117,17 @@ def test_latest_features_respects_ttl(spark, medium):
     as_of = datetime.datetime(2025, 3, 31, 23, 59, 59)
     assert all(as_of - datetime.timedelta(hours=1) < r.created_at <= as_of for r in rows)
     assert len({(r.applicant_id, r.model_version) for r in rows}) == len(rows)
+
+
+def test_reason_code_faithfulness_is_spearman_of_summed_contributions(spark, small):
+    from yardstick.plans.scoring import _surrogate, reason_code_faithfulness
+
+    got = reason_code_faithfulness(spark, small).toPandas().set_index("model_version")
+    filled, coefs, keys = _surrogate(spark, small)
+    f = filled.toPandas()
+    c = coefs.toPandas().pivot(index="model_version", columns="feature", values="coef")
+    for v, sub in f.groupby("model_version"):
+        total = sum(c.loc[v, k] * (sub[f"f_{k}"] - sub[f"m_{k}"]) for k in keys)
+        want = total.rank().corr(sub["logit"].rank())
+        assert abs(got.loc[v, "spearman"] - want) < 1e-9
+        assert got.loc[v, "requests"] == len(sub)

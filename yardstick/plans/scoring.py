@@ -259,15 +259,10 @@ REASON_TEXT = {
 }
 
 
-def reason_codes(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
-    """Top contributing features of each applicant's latest denial.
-
-    Per model version, a linear surrogate of the logged log-odds on the
-    model inputs is fitted over all scored requests (missing inputs at
-    their mean); a feature's contribution is its coefficient times the
-    applicant's deviation from the mean.  The ``top`` largest by magnitude
-    are returned, the first three with readable wording.
-    """
+def _surrogate(spark: SparkSession, base: str):
+    """Per model version, a linear surrogate of the logged log-odds on the model
+    inputs (missing inputs at their mean), fitted by MLlib over all scored
+    requests.  Returns (rows with filled inputs and means, coefficients, inputs)."""
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
@@ -279,6 +274,7 @@ def reason_codes(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
     means = wide.groupBy("model_version").agg(*[F.avg(k).alias(f"m_{k}") for k in keys])
     filled = wide.join(means, "model_version").select(
         "*", *[F.coalesce(F.col(k), F.col(f"m_{k}")).alias(f"f_{k}") for k in keys])
+    # One surrogate per model version: the version list is model-sized.
     versions = [r[0] for r in means.select("model_version").collect()]
     coef_rows = []
     for v in versions:
@@ -287,6 +283,19 @@ def reason_codes(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
         model = LinearRegression(featuresCol="x", labelCol="logit", regParam=0.0, solver="normal").fit(data)
         coef_rows += [(v, k, float(c)) for k, c in zip(keys, model.coefficients)]
     coefs = spark.createDataFrame(coef_rows, "model_version string, feature string, coef double")
+    return filled, coefs, keys
+
+
+def reason_codes(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
+    """Top contributing features of each applicant's latest denial.
+
+    Per model version, a linear surrogate of the logged log-odds on the
+    model inputs is fitted over all scored requests (missing inputs at
+    their mean); a feature's contribution is its coefficient times the
+    applicant's deviation from the mean.  The ``top`` largest by magnitude
+    are returned, the first three with readable wording.
+    """
+    filled, coefs, keys = _surrogate(spark, base)
     denials = filled.where(F.col("decision") == "deny")
     latest = denials.groupBy("applicant_id").agg(F.max_by("request_id", F.struct("created_at", "request_id")).alias("request_id"))
     rows = denials.join(latest, ["applicant_id", "request_id"])
@@ -365,3 +374,20 @@ def approval_disparity(spark: SparkSession, base: str, limit: float = 0.03) -> D
     rates = {"approval_rate": approved,
              "good_applicant_approval_rate": F.when(F.col("actual_default") == 0, approved)}
     return EV.disparity_vs_reference(labelled, ["model_version"], "home_ownership", rates, limit)
+
+
+def reason_code_faithfulness(spark: SparkSession, base: str) -> DataFrame:
+    """How faithful the reason-code contributions are to the logged model: per
+    model version, the Spearman correlation between each request's summed
+    contributions and its logged log-odds (probabilities clipped at 1e-7)."""
+    from yardstick.operators.statistics import rank_correlation
+
+    filled, coefs, keys = _surrogate(spark, base)
+    wide = coefs.groupBy("model_version").pivot("feature", keys).agg(F.first("coef"))
+    wide = wide.select("model_version", *[F.col(k).alias(f"c_{k}") for k in keys])
+    total = sum((F.col(f"c_{k}") * (F.col(f"f_{k}") - F.col(f"m_{k}")) for k in keys[1:]),
+                F.col(f"c_{keys[0]}") * (F.col(f"f_{keys[0]}") - F.col(f"m_{keys[0]}")))
+    rows = filled.join(F.broadcast(wide), "model_version").select("model_version", "logit",
+                                                                  total.alias("contribution_sum"))
+    counts = rows.groupBy("model_version").agg(F.count("*").alias("requests"))
+    return counts.join(rank_correlation(rows, ["model_version"], "contribution_sum", "logit"), "model_version")
