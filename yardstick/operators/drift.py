@@ -54,12 +54,15 @@ def ks_and_wasserstein(ref: DataFrame, cur: DataFrame, keys: list[str], value: s
     """Largest CDF gap with its asymptotic two-sided p-value, and the area between the CDFs."""
     both = (ref.select(*keys, value, F.lit(1).alias("r"), F.lit(0).alias("k"))
             .unionByName(cur.select(*keys, value, F.lit(0).alias("r"), F.lit(1).alias("k"))))
-    per = both.groupBy(*keys, value).agg(F.sum("r").alias("r"), F.sum("k").alias("k"))
-    cdf = weight_below(per, keys, value, ["r", "k"])
+    per = both.groupBy(*keys, value).agg(F.sum("r").alias("r"), F.sum("k").alias("k")).withColumn("d", F.lit(1))
+    cdf = weight_below(per, keys, value, ["r", "k", "d"])
     gap = (F.col("r_below") + F.col("r")) / F.col("r_total") - (F.col("k_below") + F.col("k")) / F.col("k_total")
-    # The area needs the next distinct value: a window over the distinct values of each feature.
-    nxt = F.lead(value).over(Window.partitionBy(*keys).orderBy(value))
-    cdf = cdf.select(*keys, "r_total", "k_total", gap.alias("gap"), (nxt - F.col(value)).alias("width"))
+    # The area needs the next distinct value.  ``d_below`` numbers the distinct
+    # values of each key, so the next one is an equi-join on that number + 1,
+    # not a window that would sort all distinct values of a key in one task.
+    nxt = cdf.select(*keys, (F.col("d_below") - 1).alias("d_below"), F.col(value).alias("_next"))
+    cdf = cdf.join(nxt, [*keys, "d_below"], "left").select(
+        *keys, "r_total", "k_total", gap.alias("gap"), (F.col("_next") - F.col(value)).alias("width"))
     out = cdf.groupBy(*keys).agg(F.max(F.abs("gap")).alias("ks"), F.sum(F.abs("gap") * F.coalesce("width", F.lit(0.0))).alias("wasserstein"),
                                  F.first("r_total").alias("n_ref"), F.first("k_total").alias("n_cur"))
     en = F.col("n_ref") * F.col("n_cur") / (F.col("n_ref") + F.col("n_cur"))
