@@ -97,3 +97,23 @@ def test_stopping_day_calendar_is_dense(spark, medium):
     for r in rows:
         per[r.experiment_id] = per.get(r.experiment_id, 0) + 1
     assert per == {e: d for e, d in exps}
+
+
+def test_price_test_pooled_z(spark):
+    import math
+
+    from yardstick.operators.experiments import price_test
+
+    # Made-up visitors: segment, arm, converted, revenue (null revenue counts as 0).
+    rows = [("s", "c", i < 30, 10.0 if i < 30 else None) for i in range(200)] + \
+           [("s", "t", i < 15, 20.0 if i < 15 else 0.0) for i in range(150)] + \
+           [("s", "other", True, 99.0), ("empty", "c", False, 0.0)]
+    df = spark.createDataFrame(rows, "seg string, arm string, conv boolean, rev double")
+    got = {r.seg: r for r in price_test(df, ["seg"], "arm", "conv", "rev", "c", "t").collect()}
+    r = got["s"]
+    pc, pt, p = 30 / 200, 15 / 150, 45 / 350
+    z = (pc - pt) / math.sqrt(p * (1 - p) * (1 / 200 + 1 / 150))
+    assert (r.control_visitors, r.test_visitors) == (200, 150)
+    assert math.isclose(r.z, z, rel_tol=1e-12) and math.isclose(r.p_value, math.erfc(abs(z) / math.sqrt(2)), rel_tol=1e-6)
+    assert math.isclose(r.control_revenue_per_visitor, 300 / 200) and math.isclose(r.test_revenue_per_visitor, 2.0)
+    assert got["empty"].z is None and got["empty"].test_rate is None

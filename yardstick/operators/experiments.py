@@ -384,3 +384,28 @@ def aa_calibration(control: DataFrame, by: list[str], key: str, y: str, iteratio
         F.avg(F.when(F.col("p_value") < alpha, 1.0).otherwise(0.0)).alias("false_positive_rate"),
         F.avg("p_value").alias("mean_p_value"),
     ).withColumn("calibrated", F.col("false_positive_rate").between(0.03, 0.07))
+
+
+def price_test(df: DataFrame, by: list[str], arm: str, converted: str, revenue: str,
+               control: str, test: str) -> DataFrame:
+    """Control against test arm per group: visitors, conversion rate and revenue
+    per visitor of each arm, and the pooled two-proportion z of control minus
+    test with its two-sided p-value (null when an arm is empty or the pooled
+    rate is 0 or 1)."""
+    rows = df.where(F.col(arm).isin(control, test))
+    aggs = []
+    for side, tag in ((control, "control"), (test, "test")):
+        hit = F.col(arm) == side
+        aggs += [F.count_if(hit).alias(f"{tag}_visitors"),
+                 F.count_if(hit & F.col(converted)).alias(f"_{tag}_conv"),
+                 F.sum(F.when(hit, F.coalesce(F.col(revenue).cast("double"), F.lit(0.0)))).alias(f"_{tag}_rev")]
+    per = rows.groupBy(*by).agg(*aggs)
+    nc, nt = F.col("control_visitors").cast("double"), F.col("test_visitors").cast("double")
+    pc, pt = F.try_divide(F.col("_control_conv"), nc), F.try_divide(F.col("_test_conv"), nt)
+    pooled = F.try_divide(F.col("_control_conv") + F.col("_test_conv"), nc + nt)
+    se = F.sqrt(pooled * (1 - pooled) * (1 / nc + 1 / nt))
+    z = F.when((nc > 0) & (nt > 0) & (pooled > 0) & (pooled < 1), (pc - pt) / se)
+    return per.select(*by, "control_visitors", "test_visitors", pc.alias("control_rate"), pt.alias("test_rate"),
+                      F.try_divide(F.col("_control_rev"), nc).alias("control_revenue_per_visitor"),
+                      F.try_divide(F.col("_test_rev"), nt).alias("test_revenue_per_visitor"),
+                      z.alias("z"), S.normal_two_sided_p(z).alias("p_value"))
