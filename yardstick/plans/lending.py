@@ -499,12 +499,13 @@ def default_model_confidence_shift(spark: SparkSession, base: str) -> DataFrame:
 
 # Stress scenarios on the hold-out loans: (name, column overrides).  Debt ratio
 # up a quarter, score down 40 points, income down a fifth, rate up two points.
+# Each override is (column, factor, shift): the column becomes column * factor + shift.
 STRESS_SCENARIOS = [
-    ("base", {}),
-    ("dti_up_25pct", {"dti": F.col("dti") * 1.25}),
-    ("fico_down_40", {"fico_score": F.col("fico_score") - 40}),
-    ("income_down_20pct", {"annual_inc": F.col("annual_inc") * 0.8}),
-    ("rate_up_2pts", {"int_rate": F.col("int_rate") + 2.0}),
+    ("base", []),
+    ("dti_up_25pct", [("dti", 1.25, 0.0)]),
+    ("fico_down_40", [("fico_score", 1.0, -40.0)]),
+    ("income_down_20pct", [("annual_inc", 0.8, 0.0)]),
+    ("rate_up_2pts", [("int_rate", 1.0, 2.0)]),
 ]
 
 
@@ -517,7 +518,7 @@ def default_model_stress_test(spark: SparkSession, base: str) -> DataFrame:
 
     models, test, _ = _robustness_setup(spark, base)
     stacked = fold(lambda a, b: a.unionByName(b), [
-        test.withColumns(over).withColumn("scenario", F.lit(name)) if over else test.withColumn("scenario", F.lit(name))
+        test.withColumns({c: F.col(c) * factor + shift for c, factor, shift in over}).withColumn("scenario", F.lit(name))
         for name, over in STRESS_SCENARIOS])
     return RB.stress_test(models, stacked, "defaulted")
 
