@@ -199,3 +199,15 @@ def error_streak_transitions(spark: SparkSession, base: str) -> DataFrame:
     from yardstick.operators.timeseries import streak_transitions
 
     return streak_transitions(_error_runs(spark, base), ["device_id"], [], "outcome")
+
+
+BYTES_THEIL_BY_REGION_SQL = """
+WITH d AS (SELECT region, device_id, CAST(SUM(bytes_transferred) AS DOUBLE) AS x FROM device_sessions GROUP BY 1, 2),
+p AS (SELECT * FROM d WHERE x > 0),
+g AS (SELECT region, COUNT(*) AS n, SUM(x) AS s, SUM(x * ln(x)) AS sxl FROM p GROUP BY 1),
+t AS (SELECT SUM(n) AS n, SUM(s) AS s, SUM(sxl) AS sxl, COUNT(*) AS groups,
+             AVG(sxl / s - ln(s / n)) AS within FROM g)
+SELECT t.n AS entities, t.groups, t.sxl / t.s - ln(t.s / t.n) AS theil, t.within,
+       (SELECT SUM((g.s / t.s) * ln((g.s / g.n) / (t.s / t.n))) FROM g) AS "between"
+FROM t
+"""

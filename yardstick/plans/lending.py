@@ -599,3 +599,13 @@ def influential_loans(spark: SparkSession, base: str) -> DataFrame:
     n = rows.agg(F.count("*").alias("_n")).withColumn("_k", F.lit(1))
     return rows.withColumn("_k", F.lit(1)).join(n, "_k").where(
         F.col("cooks_distance") > 4.0 / F.col("_n")).drop("_k", "_n")
+
+
+INCOME_MEDIAN_SPLIT_SQL = f"""
+WITH l AS (SELECT substr('ABCDEFG', grade_enc + 1, 1) AS grade, CAST(year(issue_month) AS INTEGER) AS issue_year,
+                  annual_inc FROM ({_LOANS_SQL})),
+m AS (SELECT grade, quantile_cont(annual_inc, 0.5) AS median FROM l WHERE annual_inc IS NOT NULL GROUP BY 1)
+SELECT l.grade, l.issue_year, CASE WHEN l.annual_inc >= m.median THEN 'High' ELSE 'Low' END AS level,
+       COUNT(*) AS "rows", ANY_VALUE(m.median) AS median
+FROM l LEFT JOIN m USING (grade) WHERE l.annual_inc IS NOT NULL AND m.median IS NOT NULL GROUP BY 1, 2, 3
+"""

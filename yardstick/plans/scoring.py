@@ -391,3 +391,27 @@ def reason_code_faithfulness(spark: SparkSession, base: str) -> DataFrame:
                                                                   total.alias("contribution_sum"))
     counts = rows.groupBy("model_version").agg(F.count("*").alias("requests"))
     return counts.join(rank_correlation(rows, ["model_version"], "contribution_sum", "logit"), "model_version")
+
+
+PROBABILITY_ERROR_METRICS_SQL = f"""
+SELECT model_version, COUNT(*) AS n, sqrt(AVG((default_prob - actual_default) ^ 2)) AS rmse,
+       AVG(abs(default_prob - actual_default)) AS mae, corr(actual_default, default_prob) ^ 2 AS r2
+FROM ({LABELLED_SQL}) WHERE default_prob IS NOT NULL AND actual_default IS NOT NULL GROUP BY 1
+"""
+
+ROC_PR_CURVES_SQL = f"""
+WITH l AS (SELECT * FROM ({LABELLED_SQL}) WHERE default_prob IS NOT NULL AND actual_default IS NOT NULL),
+v AS (SELECT model_version, default_prob AS cut, SUM(actual_default) AS pos, SUM(1 - actual_default) AS neg
+      FROM l GROUP BY 1, 2),
+c AS (SELECT model_version, cut,
+             SUM(pos) OVER (PARTITION BY model_version ORDER BY cut DESC) AS tp,
+             SUM(neg) OVER (PARTITION BY model_version ORDER BY cut DESC) AS fp,
+             SUM(pos) OVER (PARTITION BY model_version) AS p_all, SUM(neg) OVER (PARTITION BY model_version) AS n_all
+      FROM v),
+m AS (SELECT model_version, cut, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+             CASE WHEN p_all > 0 THEN tp / p_all END AS sensitivity,
+             1.0 - CASE WHEN n_all > 0 THEN fp / n_all END AS specificity,
+             CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision FROM c),
+j AS (SELECT *, sensitivity + specificity - 1.0 AS youden_j FROM m)
+SELECT j.*, j.cut = arg_max(j.cut, (j.youden_j, -j.cut)) OVER (PARTITION BY j.model_version) AS best FROM j
+"""

@@ -563,3 +563,16 @@ def user_feature_pca(spark: SparkSession, base: str) -> DataFrame:
         "user_pseudo_id", *[F.col(c).cast("double") for c in BEHAVIOUR_FEATURES])
     loadings, _ = pca_project(feats, BEHAVIOUR_FEATURES, 3)
     return loadings
+
+
+DAILY_REVENUE_ZSCORE_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM web_events WHERE event_name = 'purchase'),
+d AS (SELECT {_DAY} AS event_day, SUM(coalesce(ecommerce.purchase_revenue_in_usd, 0)) AS revenue FROM e GROUP BY 1),
+w AS (SELECT event_day, revenue,
+             COUNT(*) OVER (ORDER BY event_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_rows,
+             AVG(revenue) OVER (ORDER BY event_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_mean,
+             stddev_pop(revenue) OVER (ORDER BY event_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_std
+      FROM d)
+SELECT event_day, revenue, prior_rows, prior_mean, CASE WHEN prior_rows > 0 THEN prior_std END AS prior_std,
+       CASE WHEN prior_std > 1e-12 THEN (revenue - prior_mean) / prior_std END AS zscore FROM w
+"""
