@@ -495,11 +495,19 @@ def _page_path(url: str):
     return F.lower(F.regexp_replace(F.col(url), r"[?#].*$", ""))
 
 
+# Order of page views inside a session: time, then page, then a hash of the whole
+# raw hit, so that hits at the same microsecond still have one fixed order.
+PAGE_ORDER = ["event_ts", "page", "_tie"]
+
+
 def _page_views(spark: SparkSession, base: str) -> DataFrame:
-    events = _events(spark, base, ["user_pseudo_id", "session_id", "event_name", "event_ts", "page_location"])
+    raw = read_table(spark, base, "web_events")
+    tie = F.xxhash64(*[F.col(f"`{c}`") for c in raw.columns])
+    events = W.flatten_events(raw, columns=["user_pseudo_id", "session_id", "event_name", "event_ts", "page_location"],
+                              extra={"_tie": tie})
     return events.where((F.col("event_name") == "page_view") & F.col("user_pseudo_id").isNotNull()
                         & F.col("session_id").isNotNull()).select(
-        "user_pseudo_id", "session_id", "event_ts", _page_path("page_location").alias("page"))
+        "user_pseudo_id", "session_id", "event_ts", _page_path("page_location").alias("page"), "_tie")
 
 
 def page_transition_graph(spark: SparkSession, base: str) -> DataFrame:
@@ -508,7 +516,7 @@ def page_transition_graph(spark: SparkSession, base: str) -> DataFrame:
     from yardstick.operators.graphs import transition_edges
 
     views = _page_views(spark, base)
-    return transition_edges(views, ["user_pseudo_id", "session_id"], ["event_ts", "page"], "page").select(
+    return transition_edges(views, ["user_pseudo_id", "session_id"], PAGE_ORDER, "page").select(
         F.col("src").alias("from_page"), F.col("dst").alias("to_page"), "transitions",
         F.col("sequences").alias("sessions"))
 
@@ -519,7 +527,7 @@ def page_degree_centrality(spark: SparkSession, base: str) -> DataFrame:
     from yardstick.operators.graphs import degree_centrality, transition_edges
 
     views = _page_views(spark, base)
-    edges = transition_edges(views, ["user_pseudo_id", "session_id"], ["event_ts", "page"], "page")
+    edges = transition_edges(views, ["user_pseudo_id", "session_id"], PAGE_ORDER, "page")
     return degree_centrality(edges, views.select(F.col("page").alias("id"))).withColumnRenamed("id", "page")
 
 
@@ -530,7 +538,7 @@ def landing_page_reach(spark: SparkSession, base: str) -> DataFrame:
     from yardstick.operators.modelling import global_position
 
     views = _page_views(spark, base)
-    order = ["event_ts", "page"]
+    order = PAGE_ORDER
     edges = transition_edges(views, ["user_pseudo_id", "session_id"], order, "page")
     firsts = global_position(views, order, ["user_pseudo_id", "session_id"]).where(F.col("position") == 0)
     reach = reachability(edges, firsts.select(F.col("page").alias("id")))
@@ -544,7 +552,7 @@ def home_page_ego_network(spark: SparkSession, base: str) -> DataFrame:
     from yardstick.operators.modelling import global_position
 
     views = _page_views(spark, base)
-    order = ["event_ts", "page"]
+    order = PAGE_ORDER
     edges = transition_edges(views, ["user_pseudo_id", "session_id"], order, "page")
     firsts = global_position(views, order, ["user_pseudo_id", "session_id"]).where(F.col("position") == 0)
     top = firsts.groupBy("page").agg(F.count("*").alias("n")).agg(
@@ -576,3 +584,37 @@ w AS (SELECT event_day, revenue,
 SELECT event_day, revenue, prior_rows, prior_mean, CASE WHEN prior_rows > 0 THEN prior_std END AS prior_std,
        CASE WHEN prior_std > 1e-12 THEN (revenue - prior_mean) / prior_std END AS zscore FROM w
 """
+
+
+_PAGE_VIEWS_SQL = f"""
+SELECT user_pseudo_id, {_SESSION} AS session_id, event_timestamp AS ts,
+       lower(regexp_replace(list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value,
+                            '[?#].*$', '')) AS page
+FROM (SELECT DISTINCT * FROM web_events)
+WHERE event_name = 'page_view' AND user_pseudo_id IS NOT NULL AND {_SESSION} IS NOT NULL
+"""
+
+PAGE_TRANSITION_GRAPH_SQL = f"""
+WITH v AS (SELECT * FROM ({_PAGE_VIEWS_SQL}) WHERE page IS NOT NULL),
+s AS (SELECT user_pseudo_id, session_id, page AS from_page,
+             lead(page) OVER (PARTITION BY user_pseudo_id, session_id ORDER BY ts, page) AS to_page FROM v)
+SELECT from_page, to_page, COUNT(*) AS transitions, COUNT(DISTINCT (user_pseudo_id, session_id)) AS sessions
+FROM s WHERE to_page IS NOT NULL GROUP BY 1, 2
+"""
+
+PAGE_DEGREE_CENTRALITY_SQL = f"""
+WITH g AS ({PAGE_TRANSITION_GRAPH_SQL}),
+l AS (SELECT DISTINCT from_page AS a, to_page AS b FROM g WHERE from_page <> to_page),
+u AS (SELECT DISTINCT least(a, b) AS a, greatest(a, b) AS b FROM l),
+ids AS (SELECT from_page AS id FROM g UNION SELECT to_page FROM g
+        UNION SELECT page FROM ({_PAGE_VIEWS_SQL}) WHERE page IS NOT NULL),
+od AS (SELECT a AS id, COUNT(*) AS c FROM l GROUP BY 1),
+idg AS (SELECT b AS id, COUNT(*) AS c FROM l GROUP BY 1),
+dg AS (SELECT id, COUNT(*) AS c FROM (SELECT a AS id FROM u UNION ALL SELECT b FROM u) GROUP BY 1),
+n AS (SELECT COUNT(*) AS vertex_count FROM ids),
+e AS (SELECT COUNT(*) AS edge_count FROM u)
+SELECT ids.id AS page, coalesce(od.c, 0) AS out_degree, coalesce(idg.c, 0) AS in_degree, coalesce(dg.c, 0) AS degree,
+       CASE WHEN n.vertex_count > 1 THEN coalesce(dg.c, 0) / (n.vertex_count - 1) ELSE 0.0 END AS degree_centrality,
+       n.vertex_count, e.edge_count
+FROM ids LEFT JOIN od USING (id) LEFT JOIN idg USING (id) LEFT JOIN dg USING (id), n, e
+"""
