@@ -211,3 +211,24 @@ SELECT t.n AS entities, t.groups, t.sxl / t.s - ln(t.s / t.n) AS theil, t.within
        (SELECT SUM((g.s / t.s) * ln((g.s / g.n) / (t.s / t.n))) FROM g) AS "between"
 FROM t
 """
+
+
+ERROR_STREAK_SUMMARY_SQL = """
+WITH s AS (SELECT device_id, started_at, session_id,
+                  CASE WHEN error_category IS NULL THEN 'ok' ELSE 'error' END AS outcome FROM device_sessions),
+c AS (SELECT *, CASE WHEN outcome IS DISTINCT FROM lag(outcome) OVER w THEN 1 ELSE 0 END AS new_run
+      FROM s WINDOW w AS (PARTITION BY device_id ORDER BY started_at, session_id)),
+r AS (SELECT *, SUM(new_run) OVER (PARTITION BY device_id ORDER BY started_at, session_id) AS run_id FROM c),
+runs AS (SELECT device_id, run_id, ANY_VALUE(outcome) AS outcome, COUNT(*) AS length FROM r GROUP BY 1, 2),
+summary AS (SELECT outcome, COUNT(*) AS streaks, AVG(length) AS mean_length, MAX(length) AS longest
+            FROM runs GROUP BY 1),
+hist AS (SELECT outcome, length, COUNT(*) AS c FROM runs GROUP BY 1, 2),
+grid AS (SELECT round((i + 1) / 100.0, 6) AS p FROM range(99) t(i)),
+ll AS (SELECT outcome, p,
+              SUM(c * (ln(p) + (length - 1) * ln(1 - p))) - SUM(c) * ln(SUM(exp(ln(p) + (length - 1) * ln(1 - p))))
+                AS log_likelihood
+       FROM hist, grid GROUP BY 1, 2),
+fit AS (SELECT outcome, arg_max(p, (log_likelihood, -p)) AS p_hat, MAX(log_likelihood) AS log_likelihood
+        FROM ll GROUP BY 1)
+SELECT summary.*, fit.p_hat, fit.log_likelihood FROM summary JOIN fit USING (outcome)
+"""

@@ -415,3 +415,23 @@ m AS (SELECT model_version, cut, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS
 j AS (SELECT *, sensitivity + specificity - 1.0 AS youden_j FROM m)
 SELECT j.*, j.cut = arg_max(j.cut, (j.youden_j, -j.cut)) OVER (PARTITION BY j.model_version) AS best FROM j
 """
+
+
+APPROVAL_DISPARITY_SQL = f"""
+WITH l AS (SELECT model_version, home_ownership, actual_default,
+                  CASE WHEN coalesce(decision = 'deny', false) THEN 0.0 ELSE 1.0 END AS ok FROM ({LABELLED_SQL})),
+g AS (SELECT model_version, home_ownership, COUNT(*) AS n, AVG(ok) AS approval_rate,
+             AVG(CASE WHEN actual_default = 0 THEN ok END) AS good_applicant_approval_rate FROM l GROUP BY 1, 2),
+r AS (SELECT model_version, arg_min(home_ownership, (-n, home_ownership)) AS reference_group FROM g GROUP BY 1),
+j AS (SELECT g.*, r.reference_group, ref.approval_rate AS ra, ref.good_applicant_approval_rate AS rg
+      FROM g JOIN r USING (model_version)
+      JOIN g AS ref ON ref.model_version = g.model_version AND ref.home_ownership = r.reference_group)
+SELECT model_version, home_ownership, n, reference_group,
+       approval_rate, approval_rate - ra AS approval_rate_difference,
+       CASE WHEN ra <> 0 THEN approval_rate / ra END AS approval_rate_ratio,
+       good_applicant_approval_rate, good_applicant_approval_rate - rg AS good_applicant_approval_rate_difference,
+       CASE WHEN rg <> 0 THEN good_applicant_approval_rate / rg END AS good_applicant_approval_rate_ratio,
+       coalesce(abs(approval_rate - ra) > 0.03, false) OR coalesce(abs(good_applicant_approval_rate - rg) > 0.03, false)
+         AS flagged
+FROM j
+"""
