@@ -46,9 +46,10 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  If it is unset (a local
-    session), a private folder is created and registered so that
-    ``DataFrame.checkpoint()`` and streaming checkpoints have a home.
+    Reads ``spark.checkpoint.dir`` from the session.  If it is unset in a
+    local session, a private folder is created and registered so that
+    ``DataFrame.checkpoint()`` and streaming checkpoints have a home; on a
+    cluster an unset folder is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -57,6 +58,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on a shared file system; "
+                           "executors on other machines cannot read a local folder")
     # ``spark.checkpoint.dir`` is a static setting that cannot change once the
     # session runs, so the private folder is registered with the context only.
     local = tempfile.mkdtemp(prefix="yardstick-checkpoints-")
