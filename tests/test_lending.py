@@ -139,3 +139,16 @@ def test_feature_pipeline_reuses_saved_median(spark, tmp_path):
     assert list(out.fico_bucket[:3]) == [4, 2, 1] and out.fico_bucket.isna()[3]
     assert list(out.employment_stability) == [0.5, 1.0, 0.1, 0.15]
     assert list(out.low_rate) == [1, 0, 0, 0] and list(out.high_inflation) == [0, 1, 0, 0]
+
+
+def test_classifier_comparison_covers_every_learner(spark, small):
+    from yardstick.plans.lending import clean_loan_book, default_classifier_comparison
+
+    got = default_classifier_comparison(spark, small).toPandas().set_index("model")
+    assert set(got.index) == {"majority_baseline", "naive_bayes", "logistic", "linear_svm", "decision_tree",
+                              "random_forest", "boosting"}
+    held_out = len(clean_loan_book(spark, small).toPandas()) - int(len(clean_loan_book(spark, small).toPandas()) * 0.85)
+    assert ((got.tp + got.fp + got.tn + got.fn) == held_out).all()
+    baseline = got.loc["majority_baseline", "auc"]
+    assert baseline is None or np.isnan(baseline) or baseline == 0.5   # every loan gets the same score
+    assert ((got.accuracy >= 0) & (got.accuracy <= 1)).all()

@@ -609,3 +609,59 @@ SELECT l.grade, l.issue_year, CASE WHEN l.annual_inc >= m.median THEN 'High' ELS
        COUNT(*) AS "rows", ANY_VALUE(m.median) AS median
 FROM l LEFT JOIN m USING (grade) WHERE l.annual_inc IS NOT NULL AND m.median IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def default_classifier_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Default classifiers side by side on the same chronological split of resolved
+    loans (earliest 85% to train): majority-class baseline, Gaussian naive
+    Bayes, logistic regression, linear SVM, decision tree, random forest and
+    gradient boosting, with hold-out AUC, accuracy, precision, recall and F1
+    of the default class."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
+                                           NaiveBayes, RandomForestClassifier)
+    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+    from functools import reduce as fold
+
+    from yardstick.operators.evaluation import confusion_metrics
+    from yardstick.operators.ranks import binary_auc
+
+    cols = MODEL_COLUMNS
+    loans = clean_loan_book(spark, base).select("id", "issue_month", F.col("defaulted").cast("double"),
+                                                *[F.col(c).cast("double") for c in cols])
+    split = M.chronological_split(loans, ["issue_month", "id"], 0.85).cache()
+    train, test = split.where("is_train"), split.where("NOT is_train")
+    prep = [Imputer(inputCols=cols, outputCols=[f"_i_{c}" for c in cols], strategy="median"),
+            VectorAssembler(inputCols=[f"_i_{c}" for c in cols], outputCol="features"),
+            StandardScaler(inputCol="features", outputCol="_z", withMean=True, withStd=True)]
+    learners = {
+        "naive_bayes": NaiveBayes(featuresCol="_z", labelCol="defaulted", modelType="gaussian"),
+        "logistic": LogisticRegression(featuresCol="_z", labelCol="defaulted", maxIter=100, regParam=0.001),
+        "linear_svm": LinearSVC(featuresCol="_z", labelCol="defaulted", maxIter=100, regParam=0.01),
+        "decision_tree": DecisionTreeClassifier(featuresCol="features", labelCol="defaulted", maxDepth=5, seed=3),
+        "random_forest": RandomForestClassifier(featuresCol="features", labelCol="defaulted", numTrees=30,
+                                                maxDepth=6, seed=3),
+        "boosting": GBTClassifier(featuresCol="features", labelCol="defaulted", maxIter=20, maxDepth=3, seed=3),
+    }
+    # Fits are independent Spark jobs; a few driver threads let them run side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        fitted = dict(zip(learners, pool.map(lambda est: Pipeline(stages=[*prep, est]).fit(train),
+                                             learners.values())))
+    majority = train.agg(F.avg("defaulted").alias("_r")).withColumn(
+        "_pred", (F.col("_r") >= 0.5).cast("double")).withColumn("_k", F.lit(1))
+    scored = [test.withColumn("_k", F.lit(1)).join(majority, "_k").select(
+        F.lit("majority_baseline").alias("model"), F.col("defaulted").cast("int").alias("y"),
+        F.lit(0.5).alias("score"), F.col("_pred").alias("pred"))]
+    for name, model in fitted.items():
+        # The SVM has no probability; its margin ranks the loans for the AUC.
+        raw = vector_to_array("rawPrediction")[1] if name == "linear_svm" else vector_to_array("probability")[1]
+        scored.append(model.transform(test).select(F.lit(name).alias("model"), F.col("defaulted").cast("int").alias("y"),
+                                                   raw.alias("score"), F.col("prediction").alias("pred")))
+    allrows = fold(lambda a, b: a.unionByName(b), scored)
+    metrics = confusion_metrics(allrows, ["model"], "y", F.col("pred") == 1.0)
+    auc = binary_auc(allrows, ["model"], "y", "score")
+    return metrics.join(auc, "model").select("model", "auc", "accuracy", "precision", "recall", "f1",
+                                             "tp", "fp", "tn", "fn")
