@@ -534,13 +534,9 @@ def page_degree_centrality(spark: SparkSession, base: str) -> DataFrame:
 def landing_page_reach(spark: SparkSession, base: str) -> DataFrame:
     """Fewest page-to-page steps from any session landing page to every page
     reachable in the session page-transition graph (landing pages at 0)."""
-    from yardstick.operators.graphs import reachability, transition_edges
-    from yardstick.operators.modelling import global_position
+    from yardstick.operators.graphs import reachability
 
-    views = _page_views(spark, base)
-    order = PAGE_ORDER
-    edges = transition_edges(views, ["user_pseudo_id", "session_id"], order, "page")
-    firsts = global_position(views, order, ["user_pseudo_id", "session_id"]).where(F.col("position") == 0)
+    edges, firsts = _page_edges(spark, base)
     reach = reachability(edges, firsts.select(F.col("page").alias("id")))
     return reach.withColumnRenamed("id", "page")
 
@@ -548,13 +544,9 @@ def landing_page_reach(spark: SparkSession, base: str) -> DataFrame:
 def home_page_ego_network(spark: SparkSession, base: str) -> DataFrame:
     """The page graph around the most common landing page: every step between
     that page and the pages linked to it, with step and session counts."""
-    from yardstick.operators.graphs import ego_network, transition_edges
-    from yardstick.operators.modelling import global_position
+    from yardstick.operators.graphs import ego_network
 
-    views = _page_views(spark, base)
-    order = PAGE_ORDER
-    edges = transition_edges(views, ["user_pseudo_id", "session_id"], order, "page")
-    firsts = global_position(views, order, ["user_pseudo_id", "session_id"]).where(F.col("position") == 0)
+    edges, firsts = _page_edges(spark, base)
     top = firsts.groupBy("page").agg(F.count("*").alias("n")).agg(
         F.min_by("page", F.struct(-F.col("n"), F.col("page"))).alias("id"))
     return ego_network(edges, top).select(F.col("center").alias("landing_page"), F.col("src").alias("from_page"),
@@ -618,3 +610,40 @@ SELECT ids.id AS page, coalesce(od.c, 0) AS out_degree, coalesce(idg.c, 0) AS in
        n.vertex_count, e.edge_count
 FROM ids LEFT JOIN od USING (id) LEFT JOIN idg USING (id) LEFT JOIN dg USING (id), n, e
 """
+
+
+def _page_edges(spark: SparkSession, base: str):
+    from yardstick.operators.graphs import transition_edges
+    from yardstick.operators.modelling import global_position
+
+    views = _page_views(spark, base)
+    edges = transition_edges(views, ["user_pseudo_id", "session_id"], PAGE_ORDER, "page")
+    firsts = global_position(views, PAGE_ORDER, ["user_pseudo_id", "session_id"]).where(F.col("position") == 0)
+    return edges, firsts
+
+
+def page_graph_layers(spark: SparkSession, base: str) -> DataFrame:
+    """Dependency layers of the session page graph: pages reachable only through
+    earlier layers get the next layer; pages on or behind a navigation loop
+    are flagged cyclic (no layer)."""
+    from yardstick.operators.graphs import dag_layers
+
+    edges, _ = _page_edges(spark, base)
+    return dag_layers(edges.where(F.col("src") != F.col("dst"))).withColumnRenamed("id", "page")
+
+
+def likely_paths_from_top_landing_page(spark: SparkSession, base: str) -> DataFrame:
+    """From the most common landing page, the most probable navigation path to
+    every reachable page: steps weighted by −ln P(next page | page), so the
+    least total weight is the likeliest path; reports its probability, the
+    page before it and the number of steps."""
+    from yardstick.operators.graphs import shortest_paths
+
+    edges, firsts = _page_edges(spark, base)
+    out_total = edges.groupBy("src").agg(F.sum("transitions").alias("_out"))
+    weighted = edges.join(out_total, "src").withColumn("weight", -F.log(F.col("transitions") / F.col("_out")))
+    top = firsts.groupBy("page").agg(F.count("*").alias("n")).agg(
+        F.min_by("page", F.struct(-F.col("n"), F.col("page"))).alias("id"))
+    paths = shortest_paths(weighted, top)
+    return paths.select(F.col("source").alias("landing_page"), F.col("id").alias("page"),
+                        F.exp(-F.col("distance")).alias("path_probability"), "predecessor", "hops")
