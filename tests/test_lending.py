@@ -152,3 +152,24 @@ def test_classifier_comparison_covers_every_learner(spark, small):
     baseline = got.loc["majority_baseline", "auc"]
     assert baseline is None or np.isnan(baseline) or baseline == 0.5   # every loan gets the same score
     assert ((got.accuracy >= 0) & (got.accuracy <= 1)).all()
+
+
+def test_forest_depth_tuning_picks_best_validation_depth(spark, small):
+    from yardstick.plans.lending import FOREST_DEPTHS, forest_depth_tuning
+
+    got = forest_depth_tuning(spark, small).toPandas().set_index("max_depth")
+    assert sorted(got.index) == FOREST_DEPTHS and got.chosen.sum() == 1
+    best = got.valid_auc.max()
+    chosen = got.index[got.chosen][0]
+    assert got.loc[chosen, "valid_auc"] == best and chosen == min(got.index[got.valid_auc == best])
+    assert got.test_auc.notna().sum() == 1 and not np.isnan(got.loc[chosen, "test_auc"])
+
+
+def test_importance_drift_spearman(spark, small):
+    from yardstick.plans.lending import MODEL_COLUMNS, default_importance_drift
+
+    got = default_importance_drift(spark, small).toPandas()
+    assert sorted(got.feature) == sorted(MODEL_COLUMNS)
+    want = got.earlier_importance.rank().corr(got.later_importance.rank())
+    assert abs(got.spearman.iloc[0] - want) < 1e-9
+    assert (got.earlier_rank == got.earlier_importance.rank(ascending=False, method="min").astype(int)).all()

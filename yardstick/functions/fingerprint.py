@@ -35,3 +35,12 @@ def distinct_rows(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     if keep is None:
         return df.dropDuplicates()
     return fp.select(*FP_COLS, *keep).dropDuplicates(list(FP_COLS)).drop(*FP_COLS)
+
+
+def text_features(text: str, prefix: str = "text") -> dict[str, Column]:
+    """Character count, whitespace-token count and a 64-bit id hashed from the
+    text, as named column expressions (null text gives nulls)."""
+    t = F.col(text)
+    tokens = F.size(F.filter(F.split(F.trim(t), r"\s+"), lambda w: w != ""))
+    return {f"{prefix}_chars": F.length(t), f"{prefix}_tokens": F.when(t.isNotNull(), tokens),
+            f"{prefix}_id": F.when(t.isNotNull(), F.xxhash64(t))}

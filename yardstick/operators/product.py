@@ -294,3 +294,19 @@ def slice_audience(events: DataFrame, users: DataFrame | None = None, start=None
     if users is not None:
         kept = kept.join(users.select(USER), USER, "left_semi")
     return kept
+
+
+def cohort_extremes(retention: DataFrame, age: int = 4, k: int = 5) -> DataFrame:
+    """The ``k`` best and ``k`` worst cohorts by retention at ``weeks_since`` =
+    ``age`` (ties to the earlier cohort), as two top-k lists unioned, with
+    ``extreme`` ('best' or 'worst') and the rank within the list."""
+    at_age = retention.where(F.col("weeks_since") == age)
+    best = Window.orderBy(F.col("retention").desc(), F.col("cohort_week"))
+    worst = Window.orderBy(F.col("retention").asc(), F.col("cohort_week"))
+    # One row per cohort at one age: the ranking windows hold a few hundred rows at most.
+    top = at_age.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).withColumn(
+        "extreme", F.lit("best"))
+    bottom = at_age.withColumn("rank", F.row_number().over(worst)).where(F.col("rank") <= k).withColumn(
+        "extreme", F.lit("worst"))
+    return top.unionByName(bottom).select("extreme", "rank", "cohort_week", "cohort_size", "active_users",
+                                          "retention")

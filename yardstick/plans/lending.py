@@ -665,3 +665,94 @@ def default_classifier_comparison(spark: SparkSession, base: str) -> DataFrame:
     auc = binary_auc(allrows, ["model"], "y", "score")
     return metrics.join(auc, "model").select("model", "auc", "accuracy", "precision", "recall", "f1",
                                              "tp", "fp", "tn", "fn")
+
+
+def _time_split_loans(spark: SparkSession, base: str, fractions=(0.70, 0.85)) -> DataFrame:
+    """Resolved loans with ``part`` = train, valid or test by issue month (then id):
+    the first 70%, the next 15% and the last 15%."""
+    cols = MODEL_COLUMNS
+    loans = clean_loan_book(spark, base).select("id", "issue_month", F.col("defaulted").cast("double"),
+                                                *[F.col(c).cast("double") for c in cols])
+    pos = M.global_position(loans, ["issue_month", "id"])
+    n = F.col("group_rows")
+    part = (F.when(F.col("position") < F.floor(n * fractions[0]), "train")
+            .when(F.col("position") < F.floor(n * fractions[1]), "valid").otherwise("test"))
+    return pos.withColumn("part", part).drop("position", "group_rows")
+
+
+FOREST_DEPTHS = [2, 4, 6, 8, 10]
+
+
+def forest_depth_tuning(spark: SparkSession, base: str) -> DataFrame:
+    """Hold-out tuning of the random-forest depth on a three-way time split of
+    resolved loans: training and validation AUC per depth; the depth with the
+    best validation AUC (the shallower on ties) is also scored on the test part."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import Imputer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    from yardstick.operators.ranks import binary_auc
+
+    cols = MODEL_COLUMNS
+    data = _time_split_loans(spark, base).cache()
+    train = data.where(F.col("part") == "train")
+    prep = [Imputer(inputCols=cols, outputCols=[f"_i_{c}" for c in cols], strategy="median"),
+            VectorAssembler(inputCols=[f"_i_{c}" for c in cols], outputCol="features")]
+
+    def fit(depth):
+        forest = RandomForestClassifier(featuresCol="features", labelCol="defaulted", numTrees=30, maxDepth=depth,
+                                        seed=3)
+        return Pipeline(stages=[*prep, forest]).fit(train)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        models = dict(zip(FOREST_DEPTHS, pool.map(fit, FOREST_DEPTHS)))
+    from functools import reduce as fold
+    scored = fold(lambda a, b: a.unionByName(b), [
+        m.transform(data).select(F.lit(d).alias("max_depth"), "part", F.col("defaulted").cast("int").alias("y"),
+                                 vector_to_array("probability")[1].alias("p")) for d, m in models.items()])
+    auc = binary_auc(scored, ["max_depth", "part"], "y", "p")
+    wide = auc.groupBy("max_depth").pivot("part", ["train", "valid", "test"]).agg(F.first("auc"))
+    best = wide.agg(F.min_by("max_depth", F.struct(-F.col("valid"), F.col("max_depth"))).alias("_best")).withColumn(
+        "_k", F.lit(1))
+    out = wide.withColumn("_k", F.lit(1)).join(best, "_k")
+    return out.select("max_depth", F.col("train").alias("train_auc"), F.col("valid").alias("valid_auc"),
+                      (F.col("max_depth") == F.col("_best")).alias("chosen"),
+                      F.when(F.col("max_depth") == F.col("_best"), F.col("test")).alias("test_auc"))
+
+
+def default_importance_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Whether what drives default changes over time: random-forest importances
+    fitted on the earlier and the later half of resolved loans (by issue
+    month), side by side per column with their ranks, and the Spearman
+    correlation of the two importance lists repeated on each row (1 when
+    fewer than two columns are compared)."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import Imputer, VectorAssembler
+
+    cols = MODEL_COLUMNS
+    loans = clean_loan_book(spark, base).select("id", "issue_month", F.col("defaulted").cast("double"),
+                                                *[F.col(c).cast("double") for c in cols])
+    halves = M.chronological_split(loans, ["issue_month", "id"], 0.5).cache()
+    prep = [Imputer(inputCols=cols, outputCols=[f"_i_{c}" for c in cols], strategy="median"),
+            VectorAssembler(inputCols=[f"_i_{c}" for c in cols], outputCol="features")]
+    rows = []
+    for name, part in (("earlier", halves.where("is_train")), ("later", halves.where("NOT is_train"))):
+        model = Pipeline(stages=[*prep, RandomForestClassifier(featuresCol="features", labelCol="defaulted",
+                                                               numTrees=30, maxDepth=6, seed=3)]).fit(part)
+        rows += [(name, c, float(v)) for c, v in zip(cols, model.stages[-1].featureImportances.toArray())]
+    table = spark.createDataFrame(rows, "half string, feature string, importance double")
+    wide = table.groupBy("feature").pivot("half", ["earlier", "later"]).agg(F.first("importance"))
+    from pyspark.sql import Window
+    # One row per model column: these windows rank a handful of rows.
+    wide = (wide.withColumn("earlier_rank", F.rank().over(Window.orderBy(F.col("earlier").desc())))
+            .withColumn("later_rank", F.rank().over(Window.orderBy(F.col("later").desc()))))
+    corr = ST.rank_correlation(wide.withColumn("_g", F.lit(1)), ["_g"], "earlier", "later")
+    return wide.withColumn("_g", F.lit(1)).join(corr, "_g", "left").select(
+        "feature", F.col("earlier").alias("earlier_importance"), F.col("later").alias("later_importance"),
+        "earlier_rank", "later_rank",
+        F.when(F.count("*").over(Window.partitionBy()) < 2, F.lit(1.0)).otherwise(F.col("spearman")).alias(
+            "spearman"))

@@ -35,3 +35,18 @@ def merge_by_key(existing: DataFrame, rows: DataFrame, key: list[str], on_confli
     if on_conflict == "overwrite":
         return existing.join(incoming.select(*key), key, "left_anti").unionByName(incoming)
     raise ValueError(f"unknown on_conflict {on_conflict!r}")
+
+
+def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
+    """Write a small report as CSV with a header, JSON lines (``json``) or
+    Parquet, replacing what was there.  Reports are aggregates; large tables
+    belong in ``write_partitions``."""
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    elif fmt == "json":
+        writer.json(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unknown format {fmt!r}")
