@@ -72,7 +72,7 @@ def test_cohort_extremes_top_and_bottom(spark):
 
     from yardstick.operators.product import cohort_extremes
 
-    rows = [(dt.date(2025, 1, 7 + 7 * i), 4, 100, r, r / 100) for i, r in enumerate([10, 50, 30, 30, 70, 20, 60])]
+    rows = [(dt.date(2025, 1, 7) + dt.timedelta(weeks=i), 4, 100, r, r / 100) for i, r in enumerate([10, 50, 30, 30, 70, 20, 60])]
     rows.append((dt.date(2025, 1, 7), 3, 100, 99, 0.99))          # another age, ignored
     df = spark.createDataFrame(rows, "cohort_week date, weeks_since int, cohort_size long, active_users long, retention double")
     got = cohort_extremes(df, 4, 2).collect()
