@@ -131,3 +131,47 @@ def test_reason_code_faithfulness_is_spearman_of_summed_contributions(spark, sma
         want = total.rank().corr(sub["logit"].rank())
         assert abs(got.loc[v, "spearman"] - want) < 1e-9
         assert got.loc[v, "requests"] == len(sub)
+
+
+def test_validate_records_rules_and_defaults(spark):
+    from pyspark.sql import functions as F
+
+    from yardstick.operators.quality import validate_records
+
+    # Made-up scoring inputs: missing keys, out-of-range values and an extra key.
+    rows = [("r1", {"fico": 700.0, "dti": 10.0}), ("r2", {"fico": 200.0}), ("r3", {"dti": -1.0, "extra": 1.0}),
+            ("r4", {"fico": None, "dti": 0.0, "util": 80.0})]
+    df = spark.createDataFrame(rows, "id string, f map<string, double>")
+    got = validate_records(df, {k: F.col("f")[k] for k in ("fico", "dti", "util")},
+                           {"fico": lambda v: (v >= 300) & (v <= 850), "dti": lambda v: v >= 0},
+                           {"util": 50.0}).orderBy("id").collect()
+    assert [sorted(r.violations) for r in got] == [
+        [], ["dti_missing", "fico_out_of_bounds"], ["dti_out_of_bounds", "fico_missing"], ["fico_missing"]]
+    assert [r.util for r in got] == [50.0, 50.0, 50.0, 80.0]
+
+
+def test_score_request_validation_counts(spark, small):
+    import pandas as pd
+
+    from yardstick.plans.scoring import INPUT_DEFAULTS, REQUIRED_INPUTS, score_request_validation
+
+    got = score_request_validation(spark, small).toPandas()
+    log = pd.read_parquet(os.path.join(small, "score_log.parquet")).drop_duplicates("request_id")
+    bounds = {"loan_amnt": lambda v: v > 0, "int_rate": lambda v: v > 0, "annual_inc": lambda v: v > 0,
+              "dti": lambda v: v >= 0, "fico_score": lambda v: 300 <= v <= 850}
+    assert set(bounds) == set(REQUIRED_INPUTS) and "revol_util" in INPUT_DEFAULTS
+    want = {}
+    for _, r in log.iterrows():
+        feats = dict(r.features) if r.features is not None else {}
+        broken = []
+        for k, ok in bounds.items():
+            v = feats.get(k)
+            if v is None or (isinstance(v, float) and np.isnan(v)):
+                broken.append(f"{k}_missing")
+            elif not ok(v):
+                broken.append(f"{k}_out_of_bounds")
+        for b in broken:
+            key = (r.model_version, int(r.status_code), b)
+            want[key] = want.get(key, 0) + 1
+    have = {(r.model_version, int(r.status_code), r.rule): r.violations for r in got.itertuples() if r.rule is not None}
+    assert have == want

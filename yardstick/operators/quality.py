@@ -128,3 +128,28 @@ def clean_and_dedupe(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFra
     report = rows_in.join(rows_out, "_k").select(
         "rows_in", "rows_out", (F.col("rows_in") - F.col("rows_out")).alias("rows_removed"))
     return cleaned, report
+
+
+def validate_records(df: DataFrame, fields: dict, required: dict, defaults: dict) -> DataFrame:
+    """Check model inputs against a feature contract, one row at a time.
+
+    ``fields`` maps each input name to the expression that reads it; inputs in
+    ``required`` must be present and satisfy their condition (a function of
+    the value column), inputs in ``defaults`` take that value when missing;
+    other inputs pass through (extra inputs are allowed).  Adds one column
+    per field (defaults filled) and ``violations``: the array of broken rules
+    (``<name>_missing`` or ``<name>_out_of_bounds``), empty for an accepted row.
+    """
+    out = {}
+    rules = []
+    for name, expr in fields.items():
+        value = expr.cast("double")
+        if name in defaults:
+            value = F.coalesce(value, F.lit(float(defaults[name])))
+        out[name] = value
+        if name in required:
+            rules.append(F.when(expr.isNull(), F.lit(f"{name}_missing")))
+            rules.append(F.when(expr.isNotNull() & ~required[name](expr.cast("double")), F.lit(f"{name}_out_of_bounds")))
+    with_fields = df.withColumns(out)
+    broken = F.filter(F.array(*rules), lambda r: r.isNotNull()) if rules else F.array().cast("array<string>")
+    return with_fields.withColumn("violations", broken)

@@ -435,3 +435,41 @@ SELECT model_version, home_ownership, n, reference_group,
          AS flagged
 FROM j
 """
+
+
+# Scoring-request contract: required inputs with their bounds, and defaults for
+# optional inputs (as the scoring service declares them; extra inputs allowed).
+REQUIRED_INPUTS = {
+    "loan_amnt": lambda v: v > 0,
+    "int_rate": lambda v: v > 0,
+    "annual_inc": lambda v: v > 0,
+    "dti": lambda v: v >= 0,
+    "fico_score": lambda v: (v >= 300) & (v <= 850),
+}
+INPUT_DEFAULTS = {"revol_util": 50.0, "emp_length": 5.0, "unemployment_rate": 5.0}
+
+
+def validated_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Every logged request (copies once) with its inputs checked against the
+    scoring contract: filled inputs and the array of violated rules."""
+    from yardstick.operators.quality import validate_records
+
+    log = read_table(spark, base, "score_log").dropDuplicates(["request_id"])
+    names = sorted(set(REQUIRED_INPUTS) | set(INPUT_DEFAULTS))
+    fields = {n: F.col("features")[n] for n in names}
+    return validate_records(log.select("request_id", "model_version", "status_code", "features"), fields,
+                            REQUIRED_INPUTS, INPUT_DEFAULTS)
+
+
+def score_request_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Per model version and status code: requests, how many the input contract
+    accepts, and the count and share of each violated rule."""
+    checked = validated_requests(spark, base)
+    totals = checked.groupBy("model_version", "status_code").agg(
+        F.count("*").alias("requests"), F.count_if(F.size("violations") == 0).alias("accepted"))
+    rules = checked.select("model_version", "status_code", F.explode("violations").alias("rule")).groupBy(
+        "model_version", "status_code", "rule").agg(F.count("*").alias("violations"))
+    return totals.join(rules, ["model_version", "status_code"], "left").select(
+        "model_version", "status_code", "requests", "accepted", "rule",
+        F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
+        F.coalesce(F.col("violations") / F.col("requests"), F.lit(0.0)).alias("share"))
