@@ -52,6 +52,8 @@ t_ppf = _udf(D.t_ppf, 2)
 chi2_sf = _udf(D.chi2_sf, 2)
 f_sf = _udf(D.f_sf, 3)
 kolmogorov_sf = _udf(D.kolmogorov_sf, 1)
+tukey_sf = _udf(D.tukey_sf, 3)
+tukey_ppf = _udf(D.tukey_ppf, 3)
 
 
 def normal_two_sided_p(z: Column) -> Column:

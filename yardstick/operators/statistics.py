@@ -492,3 +492,29 @@ def regression_diagnostics(df: DataFrame, key: str, y: str, predictors: list[str
                              S.chi2_sf(lm, F.lit(float(p - 1))).alias("p_value"), "max_leverage", "influential_rows",
                              F.lit(float(np.sqrt(s2))).alias("residual_std"))
     return rows.drop("_e2"), summary
+
+
+def tukey_hsd(df: DataFrame, group: str, y: str, alpha: float = 0.05) -> DataFrame:
+    """Tukey's honestly significant difference for every pair of groups: mean
+    difference (a − b), its standard error sqrt(MSE/2 · (1/n_a + 1/n_b)) from
+    the pooled within-group variance, the studentised range statistic, the
+    family-wise p-value and the (1 − alpha) simultaneous interval.  Groups are
+    reduced to (n, mean, variance) first; the pair table has one row per pair
+    of groups, and the range distribution is evaluated on those rows only."""
+    per = df.where(F.col(y).isNotNull() & F.col(group).isNotNull()).groupBy(group).agg(
+        F.count("*").alias("n"), F.avg(y).alias("m"), F.var_samp(y).alias("v"))
+    tot = per.agg(F.sum("n").alias("big_n"), F.count("*").alias("k"),
+                  F.sum(F.coalesce((F.col("n") - 1) * F.col("v"), F.lit(0.0))).alias("ssw")).withColumn("_j", F.lit(1))
+    a = per.select(F.col(group).alias("group_a"), F.col("n").alias("na"), F.col("m").alias("ma")).withColumn("_j", F.lit(1))
+    b = per.select(F.col(group).alias("group_b"), F.col("n").alias("nb"), F.col("m").alias("mb"))
+    pairs = a.join(b, F.col("group_a") < F.col("group_b")).join(tot, "_j")
+    dof = (F.col("big_n") - F.col("k")).cast("double")
+    mse = F.col("ssw") / dof
+    se = F.sqrt(mse / 2.0 * (1.0 / F.col("na") + 1.0 / F.col("nb")))
+    diff = F.col("ma") - F.col("mb")
+    q = F.abs(diff) / se
+    k = F.col("k").cast("double")
+    crit = S.tukey_ppf(F.lit(1.0 - alpha), k, dof)
+    return pairs.select("group_a", "group_b", diff.alias("difference"), se.alias("std_error"), q.alias("q"),
+                        S.tukey_sf(q, k, dof).alias("p_value"), (diff - crit * se).alias("ci_low"),
+                        (diff + crit * se).alias("ci_high"))

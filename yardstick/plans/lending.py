@@ -756,3 +756,12 @@ def default_importance_drift(spark: SparkSession, base: str) -> DataFrame:
         "earlier_rank", "later_rank",
         F.when(F.count("*").over(Window.partitionBy()) < 2, F.lit(1.0)).otherwise(F.col("spearman")).alias(
             "spearman"))
+
+
+def rate_tukey_by_grade(spark: SparkSession, base: str) -> DataFrame:
+    """Which grades differ in interest rate: Tukey HSD for every pair of grades
+    over resolved loans, with family-wise p-values and 95% intervals."""
+    letters = F.array(*[F.lit(g) for g in "ABCDEFG"])
+    loans = clean_loan_book(spark, base).select(F.element_at(letters, F.col("grade_enc") + 1).alias("grade"),
+                                                "int_rate")
+    return ST.tukey_hsd(loans, "grade", "int_rate")
