@@ -175,3 +175,21 @@ def test_score_request_validation_counts(spark, small):
             want[key] = want.get(key, 0) + 1
     have = {(r.model_version, int(r.status_code), r.rule): r.violations for r in got.itertuples() if r.rule is not None}
     assert have == want
+
+
+def test_challenger_share_by_day(spark, small):
+    import math
+
+    import pandas as pd
+
+    from yardstick.plans.scoring import challenger_share_by_day
+
+    got = challenger_share_by_day(spark, small).toPandas().set_index("day")
+    log = pd.read_parquet(os.path.join(small, "score_log.parquet")).drop_duplicates("request_id")
+    log["day"] = pd.to_datetime(log.created_at, utc=True).dt.date
+    for day, sub in log.groupby("day"):
+        n, c = len(sub), int((sub.model_role == "challenger").sum())
+        assert got.loc[day, "requests"] == n and got.loc[day, "challenger_requests"] == c
+        z = (c / n - 0.2) / math.sqrt(0.2 * 0.8 / n)
+        assert abs(got.loc[day, "p_value"] - math.erfc(abs(z) / math.sqrt(2))) < 1e-6
+    assert ((got.hash_router_share >= 0) & (got.hash_router_share <= 1)).all()

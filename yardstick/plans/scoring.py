@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardstick.functions import stats as S
 from yardstick.operators import drift as DR
 from yardstick.operators import evaluation as EV
 from yardstick.operators.modelling import global_position
@@ -473,3 +474,41 @@ def score_request_validation(spark: SparkSession, base: str) -> DataFrame:
         "model_version", "status_code", "requests", "accepted", "rule",
         F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
         F.coalesce(F.col("violations") / F.col("requests"), F.lit(0.0)).alias("share"))
+
+
+def calibration_quantile_bins(spark: SparkSession, base: str) -> DataFrame:
+    """Mean predicted default probability against observed default rate in ten
+    equal-count bins of the logged probability per model version."""
+    return EV.quantile_calibration_table(labelled_predictions(spark, base), ["model_version"], "actual_default",
+                                         "default_prob")
+
+
+CHALLENGER_SHARE = 0.2
+
+
+def challenger_share_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Whether traffic reached the challenger at the planned 20%: per UTC day,
+    requests, challenger requests and share, with a two-sided binomial
+    (normal approximation) p-value against the plan, and the share a seeded
+    hash router would have given the same requests."""
+    log = read_table(spark, base, "score_log").dropDuplicates(["request_id"]).withColumn(
+        "day", F.to_date("created_at"))
+    routed = EV.route_traffic(log, "request_id", CHALLENGER_SHARE, "champion", "challenger")
+    per = routed.groupBy("day").agg(
+        F.count("*").alias("requests"), F.count_if(F.col("model_role") == "challenger").alias("challenger_requests"),
+        F.avg((F.col("routed_version") == "challenger").cast("double")).alias("hash_router_share"))
+    share = F.col("challenger_requests") / F.col("requests")
+    z = (share - CHALLENGER_SHARE) / F.sqrt(F.lit(CHALLENGER_SHARE * (1 - CHALLENGER_SHARE)) / F.col("requests"))
+    return per.select("day", "requests", "challenger_requests", share.alias("challenger_share"),
+                      S.normal_two_sided_p(z).alias("p_value"), "hash_router_share")
+
+
+CALIBRATION_QUANTILE_BINS_SQL = f"""
+WITH l AS (SELECT * FROM ({LABELLED_SQL}) WHERE default_prob IS NOT NULL),
+e AS (SELECT model_version, quantile_cont(default_prob, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges
+      FROM l GROUP BY 1)
+SELECT model_version, CAST(len(list_filter(edges, lambda x: x <= default_prob)) AS INTEGER) AS bin, COUNT(*) AS n,
+       MIN(default_prob) AS bin_low, MAX(default_prob) AS bin_high, AVG(default_prob) AS mean_prob,
+       AVG(CAST(actual_default AS DOUBLE)) AS observed_rate
+FROM l JOIN e USING (model_version) GROUP BY 1, 2
+"""
