@@ -97,15 +97,17 @@ def theil(df: DataFrame, by: list[str], value: str, group: str) -> DataFrame:
     per_group = positive.groupBy(*keyed, group).agg(
         F.count("*").alias("n"), F.sum(x).alias("s"), F.sum(x * F.log(x)).alias("sxl"))
     group_t = per_group.withColumn("t", F.col("sxl") / F.col("s") - F.log(F.col("s") / F.col("n")))
+    # between = Σ (s_g/S)·ln(μ_g/μ) = Σ s_g·ln μ_g / S − ln μ, so one aggregate over
+    # the per-group rows gives every part and the source is scanned once.
     total = group_t.groupBy(*keyed).agg(
         F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("sxl").alias("sxl"),
-        F.count("*").alias("groups"), F.avg("t").alias("within"))
-    overall = total.withColumn("mu", F.col("s") / F.col("n"))
-    between = group_t.join(overall.select(*keyed, F.col("s").alias("_s_all"), "mu"), keyed).groupBy(*keyed).agg(
-        F.sum((F.col("s") / F.col("_s_all")) * F.log((F.col("s") / F.col("n")) / F.col("mu"))).alias("between"))
-    return overall.join(between, keyed).select(
+        F.count("*").alias("groups"), F.avg("t").alias("within"),
+        F.sum(F.col("s") * F.log(F.col("s") / F.col("n"))).alias("_slm"))
+    mu = F.col("s") / F.col("n")
+    return total.select(
         *by, F.col("n").alias("entities"), "groups",
-        (F.col("sxl") / F.col("s") - F.log("mu")).alias("theil"), "within", "between")
+        (F.col("sxl") / F.col("s") - F.log(mu)).alias("theil"), "within",
+        (F.col("_slm") / F.col("s") - F.log(mu)).alias("between"))
 
 
 def volatility(panel: DataFrame, by: list[str], entity: str, value: str) -> DataFrame:

@@ -122,7 +122,13 @@ def latency_rank_tests(spark: SparkSession, base: str) -> DataFrame:
 
 def firmware_bytes_concentration(spark: SparkSession, base: str) -> DataFrame:
     """Per region: HHI of bytes across firmware, Gini of bytes across devices, top firmware."""
-    s = read_table(spark, base, "device_sessions").select("region", "firmware_version", "device_id", "bytes_transferred")
+    from yardstick.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    # One scan: bytes per (region, firmware, device), written once, feeds both the
+    # firmware shares and the per-device totals.
+    s = read_table(spark, base, "device_sessions").groupBy("region", "firmware_version", "device_id").agg(
+        F.sum("bytes_transferred").alias("bytes_transferred")).checkpoint()
     by_fw = s.groupBy("region", "firmware_version").agg(F.sum("bytes_transferred").cast("double").alias("b"))
     fw = by_fw.groupBy("region").agg(
         (F.sum(F.col("b") * F.col("b")) / F.pow(F.sum("b"), 2)).alias("hhi"),

@@ -311,9 +311,13 @@ def _purchase_lines(spark, base):
 
 def item_revenue_concentration(spark: SparkSession, base: str) -> DataFrame:
     """Monthly top-10 share, HHI and Gini of purchase revenue across items."""
+    from yardstick.session import checkpoint_dir
+
+    checkpoint_dir(spark)
     lines = _purchase_lines(spark, base).withColumn("month", month_start("event_day"))
+    # Item totals are written once so the three summaries share one scan of the export.
     per_item = (lines.groupBy("month", "item_id").agg(F.sum("line_value").alias("revenue"))
-                .where(F.col("revenue") > 0))
+                .where(F.col("revenue") > 0)).checkpoint()
     out = C.concentration_summary(per_item, ["month"], "revenue", 10)
     return out.select("month", "items", "total_revenue", "top10_share", "hhi", "gini")
 
