@@ -144,3 +144,19 @@ def test_regression_diagnostics_match_hat_matrix(spark):
     assert math.isclose(s.breusch_pagan, n * r2, rel_tol=1e-6)
     assert s.influential_rows == int((cook > 4 / n).sum())
     assert math.isclose(s.p_value, math.exp(-s.breusch_pagan / 2), rel_tol=1e-6)   # chi-square, 2 df
+
+
+def test_qq_points_match_numpy_quantiles(spark):
+    from statistics import NormalDist
+
+    from yardstick.operators.statistics import qq_points
+
+    rng = np.random.default_rng(13)
+    vals = rng.exponential(2.0, 300).round(1)
+    df = spark.createDataFrame([("g", float(v)) for v in vals] + [("g", None)], "k string, v double")
+    got = qq_points(df, ["k"], "v", 9).toPandas().sort_values("p")
+    z = (vals - vals.mean()) / vals.std(ddof=1)
+    ps = np.arange(1, 10) / 10
+    assert np.allclose(got.p, ps)
+    assert np.allclose(got.sample_quantile, np.quantile(z, ps), atol=1e-9)
+    assert np.allclose(got.normal_quantile, [NormalDist().inv_cdf(p) for p in ps])

@@ -518,3 +518,25 @@ def tukey_hsd(df: DataFrame, group: str, y: str, alpha: float = 0.05) -> DataFra
     return pairs.select("group_a", "group_b", diff.alias("difference"), se.alias("std_error"), q.alias("q"),
                         S.tukey_sf(q, k, dof).alias("p_value"), (diff - crit * se).alias("ci_low"),
                         (diff + crit * se).alias("ci_high"))
+
+
+def qq_points(df: DataFrame, by: list[str], value: str, points: int = 99) -> DataFrame:
+    """Normal Q-Q points per group: at p = 1/(points+1) .. points/(points+1), the
+    exact sample quantile of the standardised values (sample mean and
+    deviation) against the standard normal quantile.  Quantiles come from
+    the distributed order statistics; the normal quantiles are constants."""
+    from statistics import NormalDist
+
+    rows = df.where(F.col(value).isNotNull())
+    keyed = by or ["_all"]
+    if not by:
+        rows = rows.withColumn("_all", F.lit(1))
+    probs = {f"_q{i}": i / (points + 1) for i in range(1, points + 1)}
+    q = exact_quantiles(rows, keyed, value, probs)
+    mom = rows.groupBy(*keyed).agg(F.avg(value).alias("_m"), F.stddev_samp(value).alias("_s"))
+    normal = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(NormalDist().inv_cdf(p)).alias("normal_quantile"),
+                                F.col(n).alias("_x")) for n, p in probs.items()])
+    long = q.join(mom, keyed).select(*keyed, "_m", "_s", F.inline(normal))
+    out = long.select(*keyed, "p", F.try_divide(F.col("_x") - F.col("_m"), F.col("_s")).alias("sample_quantile"),
+                      "normal_quantile")
+    return out.drop("_all") if not by else out

@@ -214,3 +214,8 @@ def dwell_normality(spark: SparkSession, base: str) -> DataFrame:
     distance of the standardised values from the standard normal."""
     rows = telemetry(spark, base)
     return ST.normality_check(rows, ["experiment_id", "treatment"], "dwell_time_seconds")
+
+
+def dwell_qq_points(spark: SparkSession, base: str) -> DataFrame:
+    """Normal Q-Q points of standardised dwell time per experiment arm, at 99 probabilities."""
+    return ST.qq_points(telemetry(spark, base), ["experiment_id", "treatment"], "dwell_time_seconds", 99)
