@@ -85,3 +85,26 @@ def drift_report(reference: DataFrame, current: DataFrame, keys: list[str], valu
     out = ks.join(psi, keys, "left").withColumn("psi", F.coalesce("psi", F.lit(0.0)))
     return out.select(*keys, "n_ref", "n_cur", "psi", "ks", "p_value", "wasserstein",
                       ((F.col("psi") > psi_limit) | (F.col("p_value") < alpha)).alias("drifted"))
+
+
+def psi_equal_width(ref: DataFrame, cur: DataFrame, keys: list[str], value: str = "value", bins: int = 10,
+                    eps: float = 1e-8) -> DataFrame:
+    """PSI over ``bins`` equal-width bins of the pooled range of both samples per
+    key: Σ (c − r)·ln(c/r) with ``eps`` added to every share (empty bins
+    included); the last bin is closed.  0 when the pooled range is a point."""
+    r = ref.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), F.lit(1).alias("_r"))
+    c = cur.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), F.lit(0).alias("_r"))
+    both = r.unionByName(c)
+    span = both.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    width = (F.col("_hi") - F.col("_lo")) / bins
+    b = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(bins - 1)).cast("int")
+    counted = both.join(span, keys).where(F.col("_hi") > F.col("_lo")).groupBy(*keys, b.alias("bin")).agg(
+        F.sum("_r").alias("rc"), F.sum(1 - F.col("_r")).alias("cc"))
+    grid = span.where(F.col("_hi") > F.col("_lo")).select(*keys, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    full = grid.join(counted, [*keys, "bin"], "left").fillna(0, ["rc", "cc"])
+    tot = Window.partitionBy(*keys)
+    rs = F.col("rc") / F.sum("rc").over(tot) + eps
+    cs = F.col("cc") / F.sum("cc").over(tot) + eps
+    psi = full.select(*keys, ((cs - rs) * F.log(cs / rs)).alias("_t")).groupBy(*keys).agg(F.sum("_t").alias("psi"))
+    flat = span.where(F.col("_hi") <= F.col("_lo")).select(*keys, F.lit(0.0).alias("psi"))
+    return psi.unionByName(flat)

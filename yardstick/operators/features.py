@@ -182,3 +182,35 @@ def feature_pipeline() -> Pipeline:
 
 FEATURE_COLUMNS = ["id", "issue_month", "debt_burden", "dti_x_unemployment", "fico_bucket", "employment_stability",
                    "low_rate", "high_rate", "high_unemployment", "high_inflation", "defaulted"]
+
+
+def one_hot(df: DataFrame, cols: list[str], drop_first: bool = False, levels: dict | None = None) -> DataFrame:
+    """0/1 indicator columns ``<col>_<level>`` in sorted level order; with
+    ``drop_first`` the first level is left out as the baseline.  ``levels``
+    fixes the levels (for example those seen in training), so rows with an
+    unseen level get all zeros; otherwise the distinct non-null levels are
+    read from ``df`` (one small aggregate per column)."""
+    levels = dict(levels or {})
+    out = {}
+    for c in cols:
+        found = levels.get(c)
+        if found is None:
+            found = [r[0] for r in df.where(F.col(c).isNotNull()).select(c).distinct().collect()]
+        ordered = sorted(found)
+        for lv in ordered[1:] if drop_first else ordered:
+            out[f"{c}_{lv}"] = F.coalesce((F.col(c) == F.lit(lv)).cast("int"), F.lit(0))
+    return df.withColumns(out)
+
+
+def map_categories(df: DataFrame, col: str, rules: list[tuple[str, str, str]], out: str,
+                   default: str = "Other") -> DataFrame:
+    """Label each row by the first matching rule on ``col`` (case-insensitive,
+    trimmed): rules are (kind, pattern, label) with kind ``exact``, ``prefix``
+    or ``keyword`` (substring).  Rows matching no rule get ``default``."""
+    text = F.lower(F.trim(F.col(col)))
+    label = F.lit(default)
+    for kind, pattern, name in reversed(rules):
+        p = pattern.lower()
+        cond = {"exact": text == F.lit(p), "prefix": text.startswith(p), "keyword": text.contains(p)}[kind]
+        label = F.when(F.coalesce(cond, F.lit(False)), F.lit(name)).otherwise(label)
+    return df.withColumn(out, label)

@@ -540,3 +540,28 @@ def qq_points(df: DataFrame, by: list[str], value: str, points: int = 99) -> Dat
     out = long.select(*keyed, "p", F.try_divide(F.col("_x") - F.col("_m"), F.col("_s")).alias("sample_quantile"),
                       "normal_quantile")
     return out.drop("_all") if not by else out
+
+
+def histogram(df: DataFrame, by: list[str], x: str, bins: int = 10, y: str | None = None,
+              y_bins: int = 10) -> DataFrame:
+    """Counts in equal-width bins of ``x`` (and of ``y`` for a two-way table) over
+    each group's range, the last bin closed; with their bin edges.  Nulls are
+    left out.  The ranges are one aggregate joined back per group."""
+    cols = [x] + ([y] if y else [])
+    rows = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+    keyed = by or ["_all"]
+    if not by:
+        rows = rows.withColumn("_all", F.lit(1))
+    span = rows.groupBy(*keyed).agg(*[agg for c in cols for agg in (F.min(c).alias(f"_lo_{c}"),
+                                                                     F.max(c).alias(f"_hi_{c}"))])
+    j = rows.join(span, keyed)
+    out_cols = []
+    for c, n, tag in [(x, bins, "x")] + ([(y, y_bins, "y")] if y else []):
+        lo, hi = F.col(f"_lo_{c}"), F.col(f"_hi_{c}")
+        w = (hi - lo) / n
+        idx = F.when(hi > lo, F.least(F.floor((F.col(c) - lo) / w), F.lit(n - 1))).otherwise(F.lit(0)).cast("int")
+        j = j.withColumn(f"{tag}_bin", idx).withColumn(f"{tag}_low", lo + F.col(f"{tag}_bin") * w).withColumn(
+            f"{tag}_high", F.when(hi > lo, lo + (F.col(f"{tag}_bin") + 1) * w).otherwise(hi))
+        out_cols += [f"{tag}_bin", f"{tag}_low", f"{tag}_high"]
+    out = j.groupBy(*keyed, *out_cols).agg(F.count("*").alias("count"))
+    return out.drop("_all") if not by else out

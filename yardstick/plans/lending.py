@@ -765,3 +765,50 @@ def rate_tukey_by_grade(spark: SparkSession, base: str) -> DataFrame:
     loans = clean_loan_book(spark, base).select(F.element_at(letters, F.col("grade_enc") + 1).alias("grade"),
                                                 "int_rate")
     return ST.tukey_hsd(loans, "grade", "int_rate")
+
+
+# Job-title rules, first match wins: (kind, pattern, sector).  Patterns are matched
+# against the trimmed, lower-cased title.
+SECTOR_RULES = [
+    ("exact", "rn", "Healthcare"),
+    ("keyword", "nurse", "Healthcare"),
+    ("keyword", "doctor", "Healthcare"),
+    ("keyword", "teacher", "Education"),
+    ("keyword", "professor", "Education"),
+    ("keyword", "driver", "Transport"),
+    ("keyword", "engineer", "Engineering"),
+    ("keyword", "ingénieur", "Engineering"),
+    ("keyword", "técnico", "Engineering"),
+    ("keyword", "electrician", "Trades"),
+    ("keyword", "chef", "Hospitality"),
+    ("keyword", "cashier", "Retail and sales"),
+    ("keyword", "sales", "Retail and sales"),
+    ("keyword", "police", "Public safety"),
+    ("keyword", "accountant", "Finance"),
+    ("keyword", "president", "Management"),
+    ("keyword", "manager", "Management"),
+    ("exact", "owner", "Management"),
+    ("keyword", "lagerist", "Logistics"),
+]
+
+
+def job_sector_default_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Default rate of resolved loans per job sector, the sector taken from the
+    employment title by ordered keyword rules (no title: Unknown; no rule:
+    Other), with Wilson 95% intervals."""
+    typed = FE.typed_loans(loans_raw(spark, base)).where("resolved")
+    titled = FE.map_categories(typed, "emp_title", SECTOR_RULES, "sector").withColumn(
+        "sector", F.when(F.col("emp_title").isNull() | (F.trim("emp_title") == ""), F.lit("Unknown"))
+        .otherwise(F.col("sector")))
+    per = titled.groupBy("sector").agg(F.count("*").alias("loans"), F.sum("defaulted").alias("defaults"))
+    low, high = S.wilson_interval(F.col("defaults"), F.col("loans"))
+    return per.select("sector", "loans", F.col("defaults").cast("bigint").alias("defaults"),
+                      (F.col("defaults") / F.col("loans")).alias("default_rate"), low.alias("ci_low"),
+                      high.alias("ci_high"))
+
+
+def amount_income_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Two-way histogram of loan amount against annual income over resolved loans:
+    counts in a 10 x 10 grid of equal-width bins with their edges."""
+    loans = clean_loan_book(spark, base)
+    return ST.histogram(loans, [], "loan_amnt", 10, "annual_inc", 10)

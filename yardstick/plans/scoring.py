@@ -512,3 +512,14 @@ SELECT model_version, CAST(len(list_filter(edges, lambda x: x <= default_prob))
        AVG(CAST(actual_default AS DOUBLE)) AS observed_rate
 FROM l JOIN e USING (model_version) GROUP BY 1, 2
 """
+
+
+def feature_drift_psi_equal_width(spark: SparkSession, base: str) -> DataFrame:
+    """PSI of every model input, first 30 days against the last 30, over ten
+    equal-width bins of the pooled range (a second binning next to the
+    reference-decile PSI), flagged above 0.2."""
+    long = feature_long(_scored_with_features(spark, base))
+    ref = long.where(F.col("created_at") < F.lit(REFERENCE_END).cast("timestamp"))
+    cur = long.where(F.col("created_at") >= F.lit(CURRENT_START).cast("timestamp"))
+    psi = DR.psi_equal_width(ref, cur, ["feature"], "value", 10)
+    return psi.withColumn("drifted", F.col("psi") > 0.2)
