@@ -193,3 +193,20 @@ def test_challenger_share_by_day(spark, small):
         z = (c / n - 0.2) / math.sqrt(0.2 * 0.8 / n)
         assert abs(got.loc[day, "p_value"] - math.erfc(abs(z) / math.sqrt(2))) < 1e-6
     assert ((got.hash_router_share >= 0) & (got.hash_router_share <= 1)).all()
+
+
+def test_stream_feature_state_keeps_newest_request_per_key(spark, small):
+    import pandas as pd
+
+    from yardstick.streaming.score_stream import stream_feature_state
+
+    got = stream_feature_state(spark, small).toPandas()
+    log = pd.read_parquet(os.path.join(small, "score_log.parquet"))
+    log = log[log.status_code == 200]
+    newest = log.sort_values(["created_at", "request_id"]).groupby(["applicant_id", "model_version"]).tail(1)
+    want = {(r.applicant_id, r.model_version): r.request_id for r in newest.itertuples()}
+    have = {(r.applicant_id, r.model_version): r.request_id for r in got.itertuples()}
+    assert len(have) == len(got) and set(have) <= set(want) and len(have) >= 0.95 * len(want)
+    assert all(want[k] == v for k, v in have.items())
+    assert ((got.expires_at - got.created_at) == pd.Timedelta(hours=1)).all()
+    assert set(got.status) <= {"latest", "expired"}

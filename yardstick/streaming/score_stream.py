@@ -221,3 +221,81 @@ def stream_window_drift(spark: SparkSession, base: str) -> DataFrame:
     out = os.path.join(root, "drift")
     _await(run_window_drift(spark, base, out, os.path.join(root, "_checkpoints")))
     return window_psi(spark, out)
+
+
+FEATURE_STATE_SCHEMA = ("applicant_id string, model_version string, request_id string, created_at timestamp, "
+                        "features_json string, expires_at timestamp, status string")
+
+
+def _keep_latest(ttl_seconds: int):
+    """State function: the newest request per (applicant, model version), kept until
+    ``ttl_seconds`` after its creation in event time, then emitted as expired."""
+    import pandas as pd
+
+    ttl_ms = ttl_seconds * 1000
+
+    def out(key, rid, ts, features, status):
+        expires = pd.Timestamp(ts) + pd.Timedelta(milliseconds=ttl_ms)
+        return pd.DataFrame([{"applicant_id": key[0], "model_version": key[1], "request_id": rid,
+                              "created_at": pd.Timestamp(ts), "features_json": features,
+                              "expires_at": expires, "status": status}])
+
+    def step(key, batches, state):
+        if state.hasTimedOut:
+            rid, ts, features = state.get
+            state.remove()
+            yield out(key, rid, ts, features, "expired")
+            return
+        best = state.get if state.exists else None
+        for pdf in batches:
+            for rid, ts, features in zip(pdf["request_id"], pdf["created_at"], pdf["features_json"]):
+                if best is None or (pd.Timestamp(ts), rid) > (pd.Timestamp(best[1]), best[0]):
+                    best = (rid, pd.Timestamp(ts).to_pydatetime(), features)
+        if best is None:
+            return
+        expires_ms = int(pd.Timestamp(best[1]).value // 1_000_000) + ttl_ms
+        if expires_ms <= state.getCurrentWatermarkMs():
+            if state.exists:
+                state.remove()
+            yield out(key, best[0], best[1], best[2], "expired")
+            return
+        state.update(best)
+        state.setTimeoutTimestamp(expires_ms)
+        yield out(key, best[0], best[1], best[2], "latest")
+
+    return step
+
+
+def run_feature_state(spark: SparkSession, base: str, out_path: str, checkpoint: str, ttl_seconds: int = 3600,
+                      late: str = "1 hour", available_now: bool = True):
+    """The newest scored feature vector per (applicant, model version) as keyed
+    streaming state with an event-time time-to-live: every change and every
+    expiry is appended to ``out_path``.  State lives in the checkpoint, so a
+    restarted query resumes with the same keys."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    log = reader(spark, base, "score_log").where(F.col("status_code") == 200)
+    rows = log.select("applicant_id", "model_version", "request_id", "created_at",
+                      F.to_json("features").alias("features_json")).withWatermark("created_at", late)
+    state = rows.groupBy("applicant_id", "model_version").applyInPandasWithState(
+        _keep_latest(ttl_seconds), FEATURE_STATE_SCHEMA, "request_id string, created_at timestamp, features_json string",
+        "append", GroupStateTimeout.EventTimeTimeout)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
+    return (state.writeStream.format("parquet").option("path", out_path)
+            .option("checkpointLocation", os.path.join(checkpoint, "feature_state")).trigger(**trigger).start())
+
+
+def stream_feature_state(spark: SparkSession, base: str, ttl_seconds: int = 3600) -> DataFrame:
+    """Run the keyed feature-state stream to completion and return, per applicant
+    and model version, its last emitted record: the newest request with its
+    expiry time and whether it is still live (``latest``) or ``expired``."""
+    root = run_folder(spark, "stream-feature-state")
+    out = os.path.join(root, "state")
+    _await(run_feature_state(spark, base, out, os.path.join(root, "_checkpoints"), ttl_seconds))
+    events = spark.read.parquet(out)
+    last = events.groupBy("applicant_id", "model_version").agg(F.max_by(
+        F.struct("request_id", "created_at", "features_json", "expires_at", "status"),
+        F.struct("created_at", F.col("status") == "expired", "request_id")).alias("r"))
+    return last.select("applicant_id", "model_version", "r.request_id", "r.created_at",
+                       F.from_json("r.features_json", "map<string, double>").alias("features"), "r.expires_at",
+                       "r.status")
