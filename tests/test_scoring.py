@@ -49,7 +49,7 @@ def test_service_metrics_counts_exact_and_percentiles_close(spark, medium):
     assert len(got) == len(want)
     merged = got.set_index(["window_start", "model_role"]).join(want.rename("n"))
     assert (merged.requests == merged.n).all()
-    err = g.apply(lambda x: (x.status_code != 200).mean())
+    err = g.status_code.apply(lambda s: (s != 200).mean())
     assert np.allclose(merged.error_rate.to_numpy(), err.reindex(merged.index).to_numpy())
     med = g.latency_ms.median().reindex(merged.index)
     lo = g.latency_ms.min().reindex(merged.index)
