@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardstick.llm.decontaminate import find_contained
 from yardstick.llm.language import fit_language, predict_language
+from yardstick.llm.sharding import balanced_shards
+from yardstick.llm.simhash import near_duplicates
+from yardstick.llm.token_files import read_tokens, write_tokens
 from yardstick.llm.toxicity import fit_toxicity, toxicity_score
 from yardstick.sources.tables import read_table
 
@@ -33,3 +39,34 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     found = documents.select("doc_id", held_out.alias("held_out"),
                              predict_language(documents, model, "text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the share of the item found in it."""
+    documents = read_table(spark, tables, "documents").select("doc_id", "text")
+    found = find_contained(documents, "doc_id", "text", read_table(spark, tables, "benchmark"))
+    return found.select("doc_id", F.col("item").alias("item_id"), F.col("share").alias("containment"))
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents in eight contiguous shards of nearly equal bytes."""
+    documents = read_table(spark, tables, "documents").select(
+        "doc_id", "text", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"))
+    return balanced_shards(documents, "doc_id", "size", 8).select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by SimHash fingerprints."""
+    documents = read_table(spark, tables, "documents").select("doc_id", "text")
+    return near_duplicates(documents, "doc_id", "text", words=3, distance=2)
+
+
+def document_tokens(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """Checksums of every document's token ids, as read back from the compressed token files."""
+    documents = read_table(spark, tables, "documents").select("doc_id", "text")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    index = write_tokens(documents, "doc_id", "text", path, end_id=2)
+    return read_tokens(index).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                                     F.crc32("ids").alias("ids_crc32"))

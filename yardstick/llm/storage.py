@@ -77,3 +77,21 @@ def labelled_sample(rows: DataFrame, key: str, label: str, per_label: int, seed:
 def hash_share(key: Column, seed: int) -> Column:
     """A number in [0, 1) that depends on the key alone."""
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 31)) / float(1 << 31)
+
+
+def add_earlier_totals(stored: DataFrame, part: str, sums: dict[str, str]) -> DataFrame:
+    """Turn running sums within a partition into running sums over the whole table.
+
+    ``sums`` maps a column that holds the sum before each row, within its partition, to the column
+    that holds the sum after it. ``part`` numbers the partitions in their global order. Only one
+    row of totals per partition passes the driver. ``stored`` must be a stored table, as a second
+    run of the same plan may partition its rows otherwise."""
+    totals = stored.groupBy(part).agg(*[F.max(after).alias(before) for before, after in sums.items()]).orderBy(part).collect()
+    offsets, so_far = [], [0] * len(sums)
+    for row in totals:
+        offsets.append((row[part], *so_far))
+        so_far = [a + b for a, b in zip(so_far, row[1:], strict=True)]
+    names = [f"_{i}" for i in range(len(sums))]
+    earlier = stored.sparkSession.createDataFrame(offsets, f"{part} int, " + ", ".join(f"{n} long" for n in names))
+    joined = stored.join(F.broadcast(earlier), part)
+    return joined.withColumns({c: F.col(c) + F.col(n) for c, n in zip(sums, names, strict=True)}).drop(*names)
