@@ -19,6 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     sides of each join are stored tables, so that adaptive execution splits a node with very many links."""
     edges = store(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
                   "links")
+    if not edges.head(1):
+        return edges.toDF("node", "root")
     state = None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -36,6 +38,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def least_keys(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(``node``, ``first``): the least value of ``low`` among all nodes in reach of each node.
+
+    ``nodes`` is a stored table of all nodes, once each, with their value ``low``; nodes without
+    links keep their own."""
+    roots = connected_components(links)
+    linked = store(roots.join(nodes, "node").select("node", "root", "low"), "linked")
+    groups = store(linked.groupBy("root").agg(F.min("low").alias("first")), "groups")
+    moved = linked.join(groups, "root").select("node", "first")
+    return store(nodes.select("node", "low").join(moved, "node", "left").select("node", F.coalesce("first", "low").alias("first")),
+                 "components")
+
+
 def local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes 0 to ``size - 1`` with links between ``a`` and ``b``: the least node of each one's component."""
     root = np.arange(size)

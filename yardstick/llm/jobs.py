@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardstick.llm.decontaminate import find_contained
+from yardstick.llm.html_text import visible_text
 from yardstick.llm.language import fit_language, predict_language
+from yardstick.llm.pieces import best_segmentations, decoded_text
 from yardstick.llm.sharding import balanced_shards
 from yardstick.llm.simhash import near_duplicates
+from yardstick.llm.storage import small_batches
 from yardstick.llm.token_files import read_tokens, write_tokens
 from yardstick.llm.toxicity import fit_toxicity, toxicity_score
+from yardstick.llm.vectors import near_vectors
+from yardstick.llm.warc import read_archives, write_archives
 from yardstick.sources.tables import read_table
 
 
@@ -70,3 +75,32 @@ def document_tokens(spark: SparkSession, tables: str, tokenizer: str | None = No
     index = write_tokens(documents, "doc_id", "text", path, end_id=2)
     return read_tokens(index).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                                      F.crc32("ids").alias("ids_crc32"))
+
+
+def page_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """What the WARC archives of all pages hold of each page, as read back from them."""
+    archives = write_archives(read_table(spark, tables, "pages"), "page_id", "url", "html")
+    return read_archives(archives, payload=False).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), "target_uri", "digest_ok")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The visible text of every page, in its layout."""
+    small_batches(spark, 200)
+    return read_table(spark, tables, "pages").select("page_id", visible_text("html").alias("text"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The number of near copies of every embedding, and its group."""
+    return near_vectors(read_table(spark, tables, "embeddings"), "vec_id", "embedding", cosine=0.95)
+
+
+def document_pieces(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
+    """The two best segmentations of every document into pieces, and whether the best decodes to the text."""
+    small_batches(spark, 500)
+    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = read_table(spark, tables, "documents").select("doc_id", "text")
+    found = documents.withColumn("segmentations", best_segmentations(spark, "text", path, n=2))
+    decoded = decoded_text(spark, F.col("segmentations")[0]["ids"], path)
+    return found.select("doc_id", "segmentations", (decoded == F.coalesce("text", F.lit(""))).alias("decodes"))

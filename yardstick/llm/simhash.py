@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from yardstick.llm.components import connected_components
+from yardstick.llm.components import least_keys
 from yardstick.llm.storage import small_batches, store
 
 SEED = 42
@@ -83,13 +83,9 @@ def near_duplicates(documents: DataFrame, key: str, text: str, words: int = 3, d
     not null; if there is none, it is null."""
     small_batches(documents.sparkSession)
     rows = store(documents.select(F.col(key).alias("key"), fingerprint(text, words).alias("fingerprint")), "fingerprints")
-    least = store(rows.groupBy("fingerprint").agg(F.min("key").alias("low")), "least-keys")
-    roots = connected_components(near_fingerprints(least, distance)).withColumnRenamed("node", "fingerprint")
-    linked = store(roots.join(least, "fingerprint"), "linked")
-    groups = store(linked.groupBy("root").agg(F.min("low").alias("first")), "groups")
-    moved = linked.join(groups, "root").select("fingerprint", "first")
-    final = store(least.join(moved, "fingerprint", "left").select("fingerprint", F.coalesce("first", "low").alias("first")),
-                  "components")
+    nodes = store(rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min("key").alias("low")), "distinct-fingerprints")
+    links = near_fingerprints(nodes.select(F.col("node").alias("fingerprint")), distance)
+    final = least_keys(nodes, links).withColumnRenamed("node", "fingerprint")
     return rows.join(final, "fingerprint").select(
         F.col("key").alias(key), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("first").alias("component_id"))

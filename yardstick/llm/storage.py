@@ -46,7 +46,7 @@ def new_file(folder: str, name: str) -> Iterator[tuple[str, fs.FileSystem]]:
     address = posixpath.join(folder, f"{uuid.uuid4().hex[:12]}-{name}")
     system, path = _file_system(address)
     system.create_dir(posixpath.dirname(path), recursive=True)
-    with system.open_output_stream(path) as stream:
+    with system.open_output_stream(path, compression=None) as stream:
         yield address, stream
 
 
