@@ -9,7 +9,7 @@ The stretches of a text are independent, which gives the best ones of the whole
 from __future__ import annotations
 
 from functools import cached_property
-from heapq import heappop, heappush, nsmallest
+from heapq import heappop, heappush, nlargest, nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +31,10 @@ class PieceModel:
         return {"model": self.model, "most_stretches": self.most_stretches}
 
     @cached_property
-    def _known(self) -> tuple[dict[str, tuple[float, bytes]], list[bytes], int, float]:
-        """Pieces with score and id; the id of each byte; the length of the longest piece; the score of
-        a character that no piece has: 10 below the worst of any piece, as in unigram models."""
+    def _known(self) -> tuple[dict[str, tuple], list[bytes], float]:
+        """A tree of the pieces by character, each node the characters that can follow and the (score, id) of
+        the piece that ends there; the id of each byte; the score of a character that no piece has: 10 below
+        the worst of any piece, as in unigram models."""
         model = sentencepiece.SentencePieceProcessor(model_proto=self.model)
         pieces, data = {}, [np.array([model.unk_id()], "<i4").tobytes()] * 256
         for i in range(model.vocab_size()):
@@ -43,12 +44,24 @@ class PieceModel:
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 pieces[name] = model.get_score(i), number
         usual = [s for s, _ in pieces.values() if s > -1e8]
-        return pieces, data, max(map(len, pieces)), min(usual, default=0.0) - 10
+        tree: dict[str, tuple] = {}
+        for piece in sorted(pieces):  # beginnings come before what continues them
+            node = tree
+            for character in piece[:-1]:
+                node = node.setdefault(character, ({}, None))[0]
+            node[piece[-1]] = ({}, pieces[piece])
+        return tree, data, min(usual, default=0.0) - 10
+
+    @cached_property
+    def _names(self) -> list[str]:
+        model = sentencepiece.SentencePieceProcessor(model_proto=self.model)
+        return [model.id_to_piece(i) for i in range(model.vocab_size())
+                if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
 
     @cached_property
     def _stretch(self) -> regex.Pattern:
         """Where to cut: before the space ahead of a word, and around line ends, if no piece spans those."""
-        pieces = self._known[0]
+        pieces = self._names
         if any(SPACE in p.lstrip(SPACE) for p in pieces):
             return regex.compile(r"(?s).+")
         if any("\n" in p and len(p) > 1 for p in pieces):
@@ -56,21 +69,39 @@ class PieceModel:
         return regex.compile(rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 
     @cached_property
-    def _met(self) -> dict:
+    def _pairs(self) -> set[str]:
+        """Neighbouring characters that some piece has; no piece crosses a place between others."""
+        return {p[i:i + 2] for p in self._names for i in range(len(p) - 1)}
+
+    @cached_property
+    def _met(self) -> dict[str, tuple]:
+        return {}
+
+    @cached_property
+    def _parts(self) -> dict[str, tuple]:
         return {}
 
     def segment(self, stretch: str, n: int) -> tuple[tuple[float, bytes], ...]:
         """The ``n`` best segmentations (all, if there are fewer) as (score, ids), best first."""
-        pieces, data, longest, unknown = self._known
-        best, ending = [0.0], [[]]
-        for end in range(1, len(stretch) + 1):
-            edges = [(start, *hit) for start in range(max(0, end - longest), end) if (hit := pieces.get(stretch[start:end]))]
-            if stretch[end - 1] not in pieces:
-                edges.append((end - 1, unknown, b"".join(data[b] for b in stretch[end - 1].encode("utf-8", "surrogatepass"))))
-            ending.append(edges)
-            best.append(max([best[start] + score for start, score, _ in edges]))
+        tree, data, unknown = self._known
+        size = len(stretch)
+        best, ending = [0.0] + [-np.inf] * size, [[] for _ in range(size + 1)]
+        for start in range(size):
+            so_far, (further, hit) = best[start], tree.get(stretch[start]) or ({}, None)
+            if not hit:
+                hit = unknown, b"".join([data[b] for b in stretch[start].encode("utf-8", "surrogatepass")])
+            end = start + 1
+            while True:
+                if hit:
+                    ending[end].append((start, hit))
+                    if so_far + hit[0] > best[end]:
+                        best[end] = so_far + hit[0]
+                if end == size or not (node := further.get(stretch[end])):
+                    break
+                further, hit = node
+                end += 1
         found, order = [], 0
-        agenda = [(-best[-1], 0, len(stretch), 0.0, None)]
+        agenda = [(-best[-1], 0, size, 0.0, None)]
         while agenda and len(found) < n:
             _, _, end, behind, path = heappop(agenda)
             if not end:
@@ -80,7 +111,7 @@ class PieceModel:
                     path = path[1]
                 found.append((behind, b"".join(ids)))
                 continue
-            for start, score, ids in ending[end]:
+            for start, (score, ids) in ending[end]:
                 order -= 1  # of equal scores the latest goes first, which leads to a complete one soonest
                 heappush(agenda, (-(behind + score + best[start]), order, start, behind + score, (ids, path)))
         return tuple(found)
@@ -101,30 +132,39 @@ class PieceModel:
             met[stretch] = self._summary(stretch, n)
         parts = [met[s] for s in stretches]
         ids, total = [p[1] for p in parts], sum([p[0] for p in parts])
-        out = [(total, b"".join(ids))]
+        whole = b"".join(ids)
+        out = [(total, whole)]
         if n > 1:
             # Only the n - 1 stretches that lose least by a change can be changed in the n best.
-            gaps = np.array([p[2] for p in parts])
-            places = np.argsort(gaps, kind="stable")[:n - 1] if len(gaps) < 4 * n else self._least(gaps, n - 1)
+            gaps = [p[2] for p in parts]
+            places = [gaps.index(min(gaps))] if n == 2 else sorted(nsmallest(n - 1, range(len(gaps)), key=gaps.__getitem__))
             choices = [(0.0, ())]
             for at in places:
-                more = met[stretches[at]][3]
-                choices = nsmallest(n, choices + [(lost + gap, (*changes, (int(at), other)))
-                                                  for lost, changes in choices for gap, other in more], key=lambda c: c[0])
+                choices = nsmallest(n, choices + [(lost + gap, (*changes, (at, other))) for lost, changes in choices
+                                                  for gap, other in met[stretches[at]][3]], key=lambda c: c[0])
             for lost, changes in choices[1:]:
-                changed = dict(changes)
-                out.append((total - lost, b"".join([changed.get(i, x) for i, x in enumerate(ids)] if len(changed) > 1 else
-                                                   [*ids[:changes[0][0]], changes[0][1], *ids[changes[0][0] + 1:]])))
+                changed, done = [], 0
+                for at, other in changes:
+                    begin = len(b"".join(ids[:at]))
+                    changed += [whole[done:begin], other]
+                    done = begin + len(ids[at])
+                out.append((total - lost, b"".join([*changed, whole[done:]])))
         return out
 
-    @staticmethod
-    def _least(gaps: np.ndarray, n: int) -> np.ndarray:
-        limit = np.partition(gaps, n - 1)[n - 1]
-        return np.concatenate([np.flatnonzero(gaps < limit), np.flatnonzero(gaps == limit)])[:n]
-
     def _summary(self, stretch: str, n: int) -> tuple:
         """Score and ids of the best segmentation, the loss of the second, and (loss, ids) of all others."""
-        (score, ids), *others = self.segment(stretch, n)
+        pairs, parts, start = self._pairs, self._parts, 0
+        if len(parts) > self.most_stretches:
+            parts.clear()
+        found = [(0.0, b"")]
+        for end in [i for i in range(1, len(stretch)) if stretch[i - 1:i + 1] not in pairs] + [len(stretch)]:
+            if (best := parts.get(part := stretch[start:end])) is None:
+                best = parts[part] = self.segment(part, n)
+            found = [(a + b, x + y) for a, x in found for b, y in best]
+            if len(found) > n:
+                found = nlargest(n, found, key=lambda f: f[0])
+            start = end
+        (score, ids), *others = found
         return score, ids, score - others[0][0] if others else np.inf, [(score - s, x) for s, x in others]
 
     @cached_property
