@@ -8,6 +8,7 @@ The stretches of a text are independent, which gives the best ones of the whole
 
 from __future__ import annotations
 
+import gc
 from functools import cached_property
 from heapq import heappop, heappush, nlargest, nsmallest
 
@@ -195,6 +196,7 @@ def best_segmentations(spark: SparkSession, text: str, model: str, n: int = 1) -
     @F.arrow_udf("array<struct<score: double, ids: array<int>>>")
     def encode(texts: pa.Array) -> pa.Array:
         found = [shared.value.encode(t.as_py(), n) for t in texts]
+        gc.freeze()  # spares the collector from scanning the kept segmentations, which hold no cycles
         flat = [x for several in found for x in several]
         each = pa.StructArray.from_arrays([pa.array([s for s, _ in flat], pa.float64()), _lists([x for _, x in flat])],
                                           ["score", "ids"])
