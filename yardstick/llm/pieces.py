@@ -9,23 +9,25 @@ The stretches of a text are independent, which gives the best ones of the whole
 from __future__ import annotations
 
 import gc
+import re
 from functools import cached_property
 from heapq import heappop, heappush, nlargest, nsmallest
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+_NO_PIECE = ({}, None)
 
 
 class PieceModel:
     """``model``: the bytes of a model file whose normaliser leaves text as it is."""
 
-    def __init__(self, model: bytes, most_stretches: int = 250_000):
+    def __init__(self, model: bytes, most_stretches: int = 200_000):
         self.model, self.most_stretches = model, most_stretches
 
     def __getstate__(self):
@@ -60,14 +62,14 @@ class PieceModel:
                 if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
 
     @cached_property
-    def _stretch(self) -> regex.Pattern:
+    def _stretch(self) -> re.Pattern:
         """Where to cut: before the space ahead of a word, and around line ends, if no piece spans those."""
         pieces = self._names
         if any(SPACE in p.lstrip(SPACE) for p in pieces):
-            return regex.compile(r"(?s).+")
+            return re.compile(r"(?s).+")
         if any("\n" in p and len(p) > 1 for p in pieces):
-            return regex.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        return regex.compile(rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+            return re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        return re.compile(rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 
     @cached_property
     def _pairs(self) -> set[str]:
@@ -79,16 +81,17 @@ class PieceModel:
         return {}
 
     @cached_property
-    def _parts(self) -> dict[str, tuple]:
+    def _met_parts(self) -> dict[str, tuple]:
         return {}
 
-    def segment(self, stretch: str, n: int) -> tuple[tuple[float, bytes], ...]:
-        """The ``n`` best segmentations (all, if there are fewer) as (score, ids), best first."""
+    def segment(self, stretch: str, n: int) -> tuple[list[tuple[float, bytes]], float]:
+        """The ``n`` best segmentations (all, if there are fewer) as (score, ids), best first, and the
+        score of the next one, which the search knows before it has walked it."""
         tree, data, unknown = self._known
         size = len(stretch)
         best, ending = [0.0] + [-np.inf] * size, [[] for _ in range(size + 1)]
         for start in range(size):
-            so_far, (further, hit) = best[start], tree.get(stretch[start]) or ({}, None)
+            so_far, (further, hit) = best[start], tree.get(stretch[start], _NO_PIECE)
             if not hit:
                 hit = unknown, b"".join([data[b] for b in stretch[start].encode("utf-8", "surrogatepass")])
             end = start + 1
@@ -115,7 +118,32 @@ class PieceModel:
             for start, (score, ids) in ending[end]:
                 order -= 1  # of equal scores the latest goes first, which leads to a complete one soonest
                 heappush(agenda, (-(behind + score + best[start]), order, start, behind + score, (ids, path)))
-        return tuple(found)
+        return found, -agenda[0][0] if agenda else -np.inf
+
+    def _parts(self, stretch: str) -> list[str]:
+        """The stretch cut where no piece has the characters on both sides."""
+        pairs = self._pairs
+        cuts = [i for i in range(1, len(stretch)) if stretch[i - 1:i + 1] not in pairs]
+        return [stretch[a:b] for a, b in zip([0, *cuts], [*cuts, len(stretch)], strict=True)] if cuts else [stretch]
+
+    def _best(self, stretch: str) -> tuple[float, bytes, float]:
+        """Score and ids of the best segmentation, and what the second loses against it."""
+        met, score, ids, gap = self._met_parts, 0.0, b"", np.inf
+        for part in self._parts(stretch):
+            if (known := met.get(part)) is None:
+                if len(met) > self.most_stretches // 2:
+                    met.clear()
+                [(own, pieces)], following = self.segment(part, 1)
+                known = met[part] = own, pieces, own - following
+            score, ids, gap = score + known[0], ids + known[1], min(gap, known[2])
+        return score, ids, gap
+
+    def _changes(self, stretch: str, n: int) -> list[tuple[float, bytes]]:
+        """(loss, ids) of the second to the ``n``-th best segmentation."""
+        found = [(0.0, b"")]
+        for part in self._parts(stretch):
+            found = nlargest(n, [(a + b, x + y) for a, x in found for b, y in self.segment(part, n)[0]], key=lambda f: f[0])
+        return [(found[0][0] - score, ids) for score, ids in found[1:]]
 
     def encode(self, text: str | None, n: int = 1) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of the whole text: (score, ids as little-endian 32-bit integers).
@@ -130,7 +158,7 @@ class PieceModel:
             met.clear()
             missing = set(stretches)
         for stretch in missing:
-            met[stretch] = self._summary(stretch, n)
+            met[stretch] = self._best(stretch)
         parts = [met[s] for s in stretches]
         ids, total = [p[1] for p in parts], sum([p[0] for p in parts])
         whole = b"".join(ids)
@@ -142,7 +170,7 @@ class PieceModel:
             choices = [(0.0, ())]
             for at in places:
                 choices = nsmallest(n, choices + [(lost + gap, (*changes, (at, other))) for lost, changes in choices
-                                                  for gap, other in met[stretches[at]][3]], key=lambda c: c[0])
+                                                  for gap, other in self._changes(stretches[at], n)], key=lambda c: c[0])
             for lost, changes in choices[1:]:
                 changed, done = [], 0
                 for at, other in changes:
@@ -152,34 +180,23 @@ class PieceModel:
                 out.append((total - lost, b"".join([*changed, whole[done:]])))
         return out
 
-    def _summary(self, stretch: str, n: int) -> tuple:
-        """Score and ids of the best segmentation, the loss of the second, and (loss, ids) of all others."""
-        pairs, parts, start = self._pairs, self._parts, 0
-        if len(parts) > self.most_stretches:
-            parts.clear()
-        found = [(0.0, b"")]
-        for end in [i for i in range(1, len(stretch)) if stretch[i - 1:i + 1] not in pairs] + [len(stretch)]:
-            if (best := parts.get(part := stretch[start:end])) is None:
-                best = parts[part] = self.segment(part, n)
-            found = [(a + b, x + y) for a, x in found for b, y in best]
-            if len(found) > n:
-                found = nlargest(n, found, key=lambda f: f[0])
-            start = end
-        (score, ids), *others = found
-        return score, ids, score - others[0][0] if others else np.inf, [(score - s, x) for s, x in others]
-
     @cached_property
-    def _texts(self) -> list[bytes]:
+    def _texts(self) -> pa.Array:
         model = sentencepiece.SentencePieceProcessor(model_proto=self.model)
-        return [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i)
-                else model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(model.vocab_size())]
+        return pa.array([bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i)
+                         else model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(model.vocab_size())], pa.binary())
 
-    def decode(self, ids: list[int] | np.ndarray) -> str:
-        """The text of piece ids; it equals the encoded one, but for U+2581, which becomes a space."""
-        return b"".join(map(self._texts.__getitem__, ids))[1:].decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of lists of piece ids; they equal the encoded ones, but for U+2581, which becomes a space."""
+        pieces = pa.ListArray.from_arrays(ids.offsets, self._texts.take(ids.values), mask=ids.is_null() if ids.null_count else None)
+        joined = pc.binary_replace_slice(pc.binary_join(pieces, b""), 0, 1, b"")
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:  # byte pieces that form no characters
+            return pa.array([None if x is None else x.decode("utf-8", "replace") for x in joined.to_pylist()], pa.string())
 
 
-def _shared(spark: SparkSession, path: str, most_stretches: int = 250_000):
+def _shared(spark: SparkSession, path: str, most_stretches: int = 200_000):
     with open(path, "rb") as file:
         return spark.sparkContext.broadcast(PieceModel(file.read(), most_stretches))  # the size of the model file
 
@@ -211,6 +228,6 @@ def decoded_text(spark: SparkSession, ids: Column, model: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else shared.value.decode(x) for x in lists.to_pylist()], pa.string())
+        return shared.value.decode(lists)
 
     return decode(ids)
