@@ -31,7 +31,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     documents = read_table(spark, tables, "documents").select("doc_id", "text")
     labels = read_table(spark, tables, "labels").select("doc_id", "toxic")
     held_out = _fold("doc_id", 5) == 0
-    model = fit_toxicity(documents.join(labels.where(~held_out), "doc_id"), "doc_id", "text", "toxic")
+    model = fit_toxicity(documents, labels.where(~held_out), "doc_id", "text", "toxic")
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity_score(model, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -40,22 +40,24 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(margin, -50, 50))))
 
 
-def fit_toxicity(rows: DataFrame, key: str, text: str, label: str, per_label: int = 10_000,
+def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_label: int = 10_000,
                  features: int = 3000, penalty: float = 1.0, seed: int = 11) -> ToxicityModel:
-    """Fit on at most about ``per_label`` labelled rows of each class, chosen by a hash of ``key``.
+    """Fit on the texts of at most about ``per_label`` keys of each class in ``labels``, chosen by a hash.
 
     ``label`` is 1 for toxic, 0 for clean; rows with a null label are left out and null texts
     count as empty. The ``features`` n-grams whose document shares differ most between the classes
     are used. With only one class (or none) every text gets that class's label (or 0) as score."""
-    small_batches(rows.sparkSession)
-    rows = rows.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"),
-                       F.col(label).cast("int").alias("label"))
-    sample, totals = labelled_sample(rows, "key", "label", per_label, seed)
+    small_batches(documents.sparkSession)
+    labels = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+    chosen, totals = labelled_sample(labels, "key", "label", per_label, seed)
     if len(totals) < 2:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 50.0 if 1 in totals else -50.0)
-    sample = store(sample.select("text", "label"), "toxicity-sample")
+    texts = documents.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    sample = store(texts.join(F.broadcast(chosen), "key").select("text", "label"), "toxicity-sample")  # 2 x per_label keys
     sizes = {r[0]: r[1] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+    if not (toxic and clean):
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 50.0 if toxic else -50.0)
     grams, ratios = _informative_grams(sample, toxic, clean, features)
     table = GramTable(grams, ORDERS, BITS)
 
