@@ -27,7 +27,7 @@ _NO_PIECE = ({}, None)
 class PieceModel:
     """``model``: the bytes of a model file whose normaliser leaves text as it is."""
 
-    def __init__(self, model: bytes, most_stretches: int = 200_000):
+    def __init__(self, model: bytes, most_stretches: int = 600_000):
         self.model, self.most_stretches = model, most_stretches
 
     def __getstate__(self):
@@ -196,7 +196,7 @@ class PieceModel:
             return pa.array([None if x is None else x.decode("utf-8", "replace") for x in joined.to_pylist()], pa.string())
 
 
-def _shared(spark: SparkSession, path: str, most_stretches: int = 200_000):
+def _shared(spark: SparkSession, path: str, most_stretches: int = 600_000):
     with open(path, "rb") as file:
         return spark.sparkContext.broadcast(PieceModel(file.read(), most_stretches))  # the size of the model file
 
