@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -24,10 +24,11 @@ from tokenizers import Tokenizer
 
 from yardstick.llm.storage import add_earlier_totals, hash_share, new_file, new_folder, open_file, small_batches, store
 
-# How a byte-level tokenizer splits text into words before it merges bytes within each.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Characters whose class no version of Unicode has changed: ASCII, Latin, Greek and Cyrillic letters.
-PLAIN = r"[\t-\r -~À-ÖØ-öø-ɏΑ-ΡΣ-ώА-я]*"
+# Letters whose class no version of Unicode has changed: Latin, Greek and Cyrillic.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώА-я"
+PLAIN = rf"[\t-\r -~{LETTERS}]*"
+# How a byte-level tokenizer splits plain text into words before it merges bytes within each.
+SPLIT = rf" ?[{LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\s0-9{LETTERS}]+|\s+(?!\S)|\s+"
 
 
 class WordEncoder:
@@ -37,7 +38,7 @@ class WordEncoder:
     with other than plain characters, and all texts of other kinds of tokenizer, go to the
     tokenizer whole."""
 
-    def __init__(self, definition: str, most_words: int = 300_000):
+    def __init__(self, definition: str, most_words: int = 600_000):
         self.definition, self.most_words = definition, most_words
 
     def __getstate__(self):
@@ -50,7 +51,7 @@ class WordEncoder:
         split = known["pre_tokenizer"] or {}
         apart = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
                  and not known["normalizer"] and not known["truncation"] and not known["padding"])
-        return tokenizer, regex.compile(SPLIT), regex.compile(PLAIN) if apart else None
+        return tokenizer, re.compile(SPLIT), re.compile(PLAIN) if apart else None
 
     @cached_property
     def _words(self) -> dict[str, bytes]:
@@ -60,6 +61,26 @@ class WordEncoder:
         found = self._tools[0].encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    @cached_property
+    def _sizes(self) -> np.ndarray:
+        """Bytes of text behind each id."""
+        sizes = np.ones(self._tools[0].get_vocab_size(), np.int64)
+        for token, i in self._tools[0].get_vocab(with_added_tokens=False).items():
+            sizes[i] = len(token)  # a byte-level vocabulary writes each byte as one character
+        return sizes
+
+    def _one_by_one(self, words: list[str]) -> list[bytes]:
+        """The ids of each word of letters, from one call of the tokenizer for all: line ends keep the words
+        apart, and the bytes behind the ids tell where each word ends."""
+        if not words:
+            return []
+        joined = self._tools[0].encode_batch_fast(["\n" + "\n".join(words)], add_special_tokens=False)[0]
+        ids = np.array(joined.ids, "<u4")
+        ends = np.cumsum([1 + len(w.encode()) for w in words])
+        after = (4 * (np.searchsorted(np.cumsum(self._sizes[ids]), ends) + 1)).tolist()
+        data = ids.tobytes()
+        return [data[a + 4:b] for a, b in zip([0, *after], after, strict=False)]
+
     def encode(self, text: str) -> bytes:
         """The ids of the whole text as little-endian unsigned 32-bit integers."""
         _, split, plain = self._tools
@@ -70,7 +91,10 @@ class WordEncoder:
             if len(known) > self.most_words:
                 known.clear()
                 missing = list(set(words))
-            known.update(zip(missing, self._whole(missing), strict=True))
+            letters = [w for w in missing if w.lstrip(" ").isalpha()]
+            known.update(zip(letters, self._one_by_one(letters), strict=True))
+            others = [w for w in missing if w not in known]
+            known.update(zip(others, self._whole(others), strict=True))
         return b"".join(map(known.__getitem__, words))
 
 
