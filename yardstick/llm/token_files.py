@@ -116,10 +116,10 @@ def _dictionary(documents: DataFrame, encoder, width: str, size: int, samples: i
 
 
 @lru_cache(4)
-def _read_dictionary(address: str) -> zstandard.ZstdCompressionDict | None:
-    with open_file(address) as file:
+def _unpacker(dictionary: str) -> zstandard.ZstdDecompressor:
+    with open_file(dictionary) as file:
         data = file.read()
-    return zstandard.ZstdCompressionDict(data) if data else None
+    return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data) if data else None)
 
 
 def write_tokens(documents: DataFrame, key: str, text: str, tokenizer: str, end_id: int,
@@ -146,6 +146,8 @@ def write_tokens(documents: DataFrame, key: str, text: str, tokenizer: str, end_
     def write(batches):
         part, offset, before = TaskContext.get().partitionId(), 0, 0
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+        if shared:
+            shared.precompute_compress(level=3)  # else every document would prepare it anew
         packer = zstandard.ZstdCompressor(level=3, dict_data=shared)
         with new_file(folder, f"{part:06d}.tokens") as (address, stream):
             for batch in batches:
@@ -185,8 +187,7 @@ def read_tokens(index: DataFrame) -> DataFrame:
             if file != now:
                 opened, now = open_file(file), file
             opened.seek(offset)
-            unpack = zstandard.ZstdDecompressor(dict_data=_read_dictionary(dictionary))
-            out.append(np.frombuffer(unpack.decompress(opened.read(length)), width).astype("<u4").tobytes())
+            out.append(np.frombuffer(_unpacker(dictionary).decompress(opened.read(length)), width).astype("<u4").tobytes())
         return pa.array(out, pa.binary())
 
     return index.withColumn("ids", read("file", "offset", "length", "width", "dictionary"))
