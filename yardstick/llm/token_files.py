@@ -38,7 +38,7 @@ class WordEncoder:
     with other than plain characters, and all texts of other kinds of tokenizer, go to the
     tokenizer whole."""
 
-    def __init__(self, definition: str, most_words: int = 600_000):
+    def __init__(self, definition: str, most_words: int = 900_000):
         self.definition, self.most_words = definition, most_words
 
     def __getstate__(self):
@@ -81,21 +81,19 @@ class WordEncoder:
         data = ids.tobytes()
         return [data[a + 4:b] for a, b in zip([0, *after], after, strict=False)]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of the whole text as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each whole text as little-endian unsigned 32-bit integers."""
         _, split, plain = self._tools
-        if plain is None or not plain.fullmatch(text):
-            return self._whole([text])[0]
-        words, known = split.findall(text), self._words
-        if missing := list(set(words).difference(known)):
-            if len(known) > self.most_words:
-                known.clear()
-                missing = list(set(words))
-            letters = [w for w in missing if w.lstrip(" ").isalpha()]
-            known.update(zip(letters, self._one_by_one(letters), strict=True))
-            others = [w for w in missing if w not in known]
-            known.update(zip(others, self._whole(others), strict=True))
-        return b"".join(map(known.__getitem__, words))
+        words = [split.findall(t) if plain and plain.fullmatch(t) else None for t in texts]
+        distinct, known = set().union(*filter(None, words)), self._words
+        if len(known) > self.most_words:
+            known.clear()
+        missing = distinct.difference(known)
+        letters = [w for w in missing if w.lstrip(" ").isalpha()]
+        known.update(zip(letters, self._one_by_one(letters), strict=True))
+        others = list(missing.difference(letters))
+        known.update(zip(others, self._whole(others), strict=True))
+        return [self._whole([t])[0] if w is None else b"".join(map(known.__getitem__, w)) for t, w in zip(texts, words, strict=True)]
 
 
 def _dictionary(documents: DataFrame, encoder, width: str, size: int, samples: int) -> bytes:
@@ -104,7 +102,7 @@ def _dictionary(documents: DataFrame, encoder, width: str, size: int, samples: i
 
     @F.arrow_udf("binary")
     def serialise(texts: pa.Array) -> pa.Array:
-        return pa.array([np.frombuffer(encoder.value.encode(t), "<u4").astype(width).tobytes() for t in texts.to_pylist()],
+        return pa.array([np.frombuffer(x, "<u4").astype(width).tobytes() for x in encoder.value.encode(texts.to_pylist())],
                         pa.binary())
 
     short = documents.where((F.octet_length("text") <= 8000) & (hash_share(F.struct("key", "text"), 9) < share))
@@ -152,8 +150,8 @@ def write_tokens(documents: DataFrame, key: str, text: str, tokenizer: str, end_
         with new_file(folder, f"{part:06d}.tokens") as (address, stream):
             for batch in batches:
                 places = []
-                for value in batch.column("text"):
-                    ids = np.frombuffer(encoder.value.encode(value.as_py()) + end, "<u4")
+                for data in encoder.value.encode(batch.column("text").to_pylist()):
+                    ids = np.frombuffer(data + end, "<u4")
                     frame = packer.compress(ids.astype(width).tobytes())
                     stream.write(frame)
                     places.append((offset, len(frame), before, len(ids), before + len(ids)))
