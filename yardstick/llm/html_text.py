@@ -34,7 +34,7 @@ class _Box:
 
     def __init__(self, tag: str, attributes: dict):
         self.tag, self.attributes, self.lines, self.line = tag, attributes, [], []
-        self.rows, self.spans, self.number = [], {}, 0
+        self.rows, self.spans, self.number = [], {}, None
 
 
 class PageRenderer(HTMLParser):
