@@ -29,8 +29,7 @@ def test_matches_sql(spark, job, sql, scale):
 def test_ingest_restart_adds_no_duplicates(spark, medium, tmp_path):
     out, q, ck = str(tmp_path / "out"), str(tmp_path / "q"), str(tmp_path / "ck")
     for _ in range(2):
-        for query in SS.run_ingest(spark, medium, out, q, ck):
-            query.awaitTermination()
+        SS.run_ingest(spark, medium, out, q, ck).awaitTermination()
     df = spark.read.parquet(out)
     assert df.count() == df.select("request_id").distinct().count()
     failed = spark.read.parquet(q)
@@ -206,7 +205,6 @@ def test_stream_feature_state_keeps_newest_request_per_key(spark, small):
     newest = log.sort_values(["created_at", "request_id"]).groupby(["applicant_id", "model_version"]).tail(1)
     want = {(r.applicant_id, r.model_version): r.request_id for r in newest.itertuples()}
     have = {(r.applicant_id, r.model_version): r.request_id for r in got.itertuples()}
-    assert len(have) == len(got) and set(have) <= set(want) and len(have) >= 0.95 * len(want)
-    assert all(want[k] == v for k, v in have.items())
+    assert len(have) == len(got) and have == want
     assert ((got.expires_at - got.created_at) == pd.Timedelta(hours=1)).all()
     assert set(got.status) <= {"latest", "expired"}

@@ -1,11 +1,10 @@
 """Streaming ingestion and monitoring of the lending service's scoring log.
 
-Each job reads its source table as a file stream (one micro-batch per new
-file; Kafka or another source can be swapped in through ``reader``), keeps
-its progress in a checkpoint folder, and writes through sinks that are
-exactly-once: the file sink's commit log, or ``foreachBatch`` writers that
-replace whole partitions so replaying a batch after a restart changes
-nothing.
+Each job reads its source table as a file stream (Kafka or another source can be swapped in through
+``reader``), keeps its progress in a checkpoint folder, and writes each micro-batch to a folder of its own,
+so replaying a batch after a restart changes nothing. Requests are told apart by their id against what is
+stored of the same day, not by a watermark: no row is lost however late it comes, and the result does not
+depend on how the source is cut into files.
 
 ``run_*`` functions take explicit output and checkpoint paths and can be
 stopped and restarted at any point.  The query functions at the bottom run
@@ -17,156 +16,136 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardstick.operators import drift as DR
-from yardstick.plans.scoring import (CURRENT_START, PREDICTION_COLUMNS, REFERENCE_END, _scored_with_features,
-                                     feature_long, is_scored, with_prediction_columns)
+from yardstick.plans.scoring import (PREDICTION_COLUMNS, REFERENCE_END, _scored_with_features, feature_long, is_scored,
+                                     with_prediction_columns)
 from yardstick.session import run_folder
+from yardstick.sources.batches import append_new, is_folder, newest_versions, read_batches, write_batch
 from yardstick.sources.schemas import DDL
 from yardstick.sources.tables import table_path
 
-DEDUPE_DELAY = "7 days"
+FILES_PER_BATCH = 1000
 
 
-def reader(spark: SparkSession, base: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def reader(spark: SparkSession, base: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A file stream over table ``name`` with its declared schema."""
     path = table_path(base, name)
-    stream = spark.readStream.schema(DDL[name]).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path):
+    stream = spark.readStream.schema(DDL[name]).option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, path):
         return stream.parquet(path)
     # A table stored as a single file: stream the matching file of its folder.
     return stream.option("basePath", base).option("pathGlobFilter", os.path.basename(path)).parquet(base)
 
 
-def deduplicated_log(log: DataFrame) -> DataFrame:
-    """Each request once: copies share a request_id and a created_at, so they fall in
-    one watermark interval.  The delay is wide enough to keep rows logged out of order."""
-    return log.withWatermark("created_at", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["request_id"])
+def _start(rows: DataFrame, each, checkpoint: str, name: str, available_now: bool = True):
+    trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
+    return (rows.writeStream.foreachBatch(each).option("checkpointLocation", os.path.join(checkpoint, name))
+            .trigger(**trigger).start())
 
 
 def run_ingest(spark: SparkSession, base: str, out_path: str, quarantine_path: str, checkpoint: str,
-               available_now: bool = True):
-    """Scored requests to ``out_path`` (partitioned by created_day) and failed requests to
-    ``quarantine_path``, each request once.  Returns the two started queries."""
-    log = with_prediction_columns(deduplicated_log(reader(spark, base, "score_log")))
-    good = log.where(is_scored()).select(*PREDICTION_COLUMNS)
-    bad = log.where(~is_scored()).select(*PREDICTION_COLUMNS, "status_code")
-    trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    q1 = (good.writeStream.format("parquet").partitionBy("created_day").option("path", out_path)
-          .option("checkpointLocation", os.path.join(checkpoint, "scored")).trigger(**trigger).start())
-    q2 = (bad.writeStream.format("parquet").partitionBy("created_day").option("path", quarantine_path)
-          .option("checkpointLocation", os.path.join(checkpoint, "quarantine")).trigger(**trigger).start())
-    return q1, q2
-
-
-def _merge_latest(spark: SparkSession, batch: DataFrame, table: str, key: str, order: str, buckets: int) -> None:
-    """Upsert ``batch`` into ``table`` keeping the row with the largest ``order`` per key.
-
-    The table is partitioned by a hash bucket of the key; only buckets touched
-    by the batch are rewritten (dynamic overwrite), so a replayed batch gives
-    the same table.
-    """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    batch = batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    touched = batch.select("bucket").distinct()
-    try:
-        existing = spark.read.parquet(table).join(touched, "bucket", "left_semi")
-        combined = existing.unionByName(batch)
-    except Exception:
-        combined = batch
-    latest = Window.partitionBy(key).orderBy(F.col(order).desc())
-    merged = combined.withColumn("_rk", F.row_number().over(latest)).where("_rk = 1").drop("_rk")
-    # The merge reads the buckets it rewrites, so it is materialised first.
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(table)
-
-
-def run_label_join(spark: SparkSession, base: str, predictions_path: str, labels_path: str, checkpoint: str,
-                   buckets: int = 16):
-    """Outcomes as a stream, joined to the logged predictions, latest correction
-    winning per request; outcomes for unknown requests are dropped."""
-    outcomes = reader(spark, base, "outcome_log")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        preds = spark.read.parquet(predictions_path).select("request_id", "model_version", "default_prob",
-                                                             "decision", "created_at")
-        joined = batch.join(preds, "request_id")
-        per = joined.groupBy("request_id").agg(F.max_by(F.struct(*joined.columns), "observed_at").alias("r")).select("r.*")
-        _merge_latest(spark, per, labels_path, "request_id", "observed_at", buckets)
-
-    return (outcomes.writeStream.foreachBatch(upsert).option("checkpointLocation", os.path.join(checkpoint, "labels"))
-            .trigger(availableNow=True).start())
+               available_now: bool = True, files_per_batch: int = FILES_PER_BATCH):
+    """Scored requests to ``out_path`` and failed requests to ``quarantine_path``, each request
+    once, partitioned by created_day within each batch."""
+    scored = F.coalesce(is_scored(), F.lit(False))
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        append_new(batch.where(scored).select(*PREDICTION_COLUMNS), out_path, batch_id, "request_id", "created_day")
+        append_new(batch.where(~scored).select(*PREDICTION_COLUMNS, "status_code"), quarantine_path, batch_id,
+                   "request_id", "created_day")
+        batch.unpersist()
+
+    log = with_prediction_columns(reader(spark, base, "score_log", files_per_batch))
+    return _start(log, split, checkpoint, "ingest", available_now)
+
+
+def logged_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """The scored requests that ``run_ingest`` has written."""
+    log = with_prediction_columns(spark.createDataFrame([], DDL["score_log"])).select(*PREDICTION_COLUMNS)
+    return read_batches(spark, path, log.schema).select(*PREDICTION_COLUMNS)
+
+
+def run_label_join(spark: SparkSession, base: str, labels_path: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH):
+    """The latest outcome per request of each batch of outcomes, to ``labels_path``."""
+    def latest(batch: DataFrame, batch_id: int) -> None:
+        write_batch(_latest_outcome(batch), labels_path, batch_id)
+
+    return _start(reader(spark, base, "outcome_log", files_per_batch), latest, checkpoint, "labels")
+
+
+def _latest_outcome(outcomes: DataFrame) -> DataFrame:
+    return outcomes.groupBy("request_id").agg(
+        F.max_by(F.struct("actual_default", "observed_at"), F.struct("observed_at", "actual_default")).alias("o")).select(
+        "request_id", "o.actual_default", "o.observed_at")
+
+
+def labelled_stream(spark: SparkSession, predictions_path: str, labels_path: str) -> DataFrame:
+    """Logged predictions with their latest outcome so far, whichever of the two came first; outcomes for
+    unknown requests are left out."""
+    outcomes = read_batches(spark, labels_path, spark.createDataFrame([], DDL["outcome_log"]).schema)
+    return logged_predictions(spark, predictions_path).join(_latest_outcome(outcomes), "request_id")
+
+
+def _run_daily(requests: DataFrame, out_path: str, checkpoint: str, name: str, summarise):
+    """Keep each request once and write ``summarise`` of all requests of every day that a batch touches."""
+    store = os.path.join(out_path, "_requests")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        if days := append_new(batch, store, batch_id, "request_id", "created_day"):
+            known = read_batches(batch.sparkSession, store, batch.schema, batch_id)
+            write_batch(summarise(known.where(F.col("created_day").isin(days))), os.path.join(out_path, "daily"), batch_id)
+
+    return _start(requests, refresh, checkpoint, name)
 
 
 def run_service_metrics(spark: SparkSession, base: str, out_path: str, checkpoint: str, minutes: int = 5,
-                        buckets: int = 16):
-    """Tumbling windows of request rate, error rate, latency percentiles and deny share per role.
-
-    Update mode emits each window's current values; ``foreachBatch`` replaces
-    those windows in the output table, so the table holds the final value of
-    every window once the stream has caught up.
-    """
-    log = deduplicated_log(reader(spark, base, "score_log"))
-    agg = log.groupBy(F.window("created_at", f"{minutes} minutes").alias("w"), "model_role").agg(
-        F.count("*").alias("requests"),
-        F.avg((F.col("status_code") != 200).cast("double")).alias("error_rate"),
-        F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], 10000).alias("q"),
-        F.avg(F.when(F.col("decision").isNotNull(), (F.col("decision") == "deny").cast("double"))).alias("deny_share"))
-    out = agg.select(F.col("w.start").alias("window_start"), "model_role", "requests", "error_rate",
-                     F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms"), F.col("q")[2].alias("p99_ms"), "deny_share")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("_key", F.concat_ws("|", F.col("window_start").cast("string"), "model_role")) \
-            .withColumn("_order", F.lit(batch_id))
-        _merge_latest(spark, keyed, out_path, "_key", "_order", buckets)
-
-    return (out.writeStream.outputMode("update").foreachBatch(upsert)
-            .option("checkpointLocation", os.path.join(checkpoint, "service")).trigger(availableNow=True).start())
-
-
-def run_window_drift(spark: SparkSession, base: str, out_path: str, checkpoint: str, late: str = "6 hours",
-                     buckets: int = 16):
-    """Per daily window and feature, binned counts of the current stream against the
-    reference deciles; rows more than ``late`` behind the latest time seen are dropped.
-
-    Bin edges come from the static reference (the first 30 days) and are
-    joined to the stream; counts per (window, feature, bin) are kept in
-    streaming state and upserted, and PSI is computed from the final counts.
-    """
+                        files_per_batch: int = FILES_PER_BATCH):
+    """Tumbling windows of request rate, error rate, latency percentiles and deny share per role."""
+    def windows(requests: DataFrame) -> DataFrame:
+        found = requests.groupBy(F.window("created_at", f"{minutes} minutes").alias("w"), "model_role").agg(
+            F.count("*").alias("requests"),
+            F.avg((F.col("status_code") != 200).cast("double")).alias("error_rate"),
+            F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], 10000).alias("q"),
+            F.avg(F.when(F.col("decision").isNotNull(), (F.col("decision") == "deny").cast("double"))).alias("deny_share"))
+        return found.select(F.col("w.start").alias("window_start"), "model_role", "requests", "error_rate",
+                            F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms"), F.col("q")[2].alias("p99_ms"),
+                            "deny_share")
+
+    log = reader(spark, base, "score_log", files_per_batch).select(
+        "request_id", "created_at", "model_role", "status_code", "latency_ms", "decision", F.to_date("created_at").alias("created_day"))
+    return _run_daily(log, out_path, checkpoint, "service", windows)
+
+
+def run_window_drift(spark: SparkSession, base: str, out_path: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH):
+    """Per daily window and feature, binned counts of the current stream against the reference deciles.
+
+    Bin edges come from the static reference (the first 30 days) and are joined to each batch; PSI is
+    computed from the final counts."""
     ref = feature_long(_scored_with_features(spark, base)).where(
         F.col("created_at") < F.lit(REFERENCE_END).cast("timestamp")).where(F.col("value").isNotNull())
-    edges = DR.decile_edges(ref, ["feature"])
     edges_path = os.path.join(out_path, "_reference_edges")
-    edges.write.mode("overwrite").parquet(edges_path)
-    ref_counts = DR.binned_counts(ref, spark.read.parquet(edges_path), ["feature"])
-    ref_counts.write.mode("overwrite").parquet(os.path.join(out_path, "_reference_counts"))
-    # One watermark serves both the per-request dedupe and the daily windows:
-    # copies share created_at, and rows later than ``late`` are dropped anyway.
-    stream = reader(spark, base, "score_log").withWatermark("created_at", late).dropDuplicatesWithinWatermark(["request_id"])
-    scored = stream.where(is_scored()).select("created_at", F.explode("features").alias("feature", "value")) \
-        .where(F.col("value").isNotNull())
-    tagged = scored.join(spark.read.parquet(edges_path), "feature").withColumn(
-        "bin", DR.bin_index(F.col("value"), F.col("edges")))
-    counts = tagged.groupBy(F.window("created_at", "1 day").alias("w"), "feature").agg(
-        F.count("*").alias("n"),
-        F.count(F.col("bin")).alias("n_in"),
-        *[F.count_if(F.col("bin") == b).alias(f"b{b}") for b in range(10)])
-    flat = counts.select(F.col("w.start").alias("window_start"), "feature", "n", "n_in", *[f"b{b}" for b in range(10)])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("_key", F.concat_ws("|", F.col("window_start").cast("string"), "feature")) \
-            .withColumn("_order", F.lit(batch_id))
-        _merge_latest(spark, keyed, os.path.join(out_path, "counts"), "_key", "_order", buckets)
-
-    return (flat.writeStream.outputMode("update").foreachBatch(upsert)
-            .option("checkpointLocation", os.path.join(checkpoint, "drift")).trigger(availableNow=True).start())
+    DR.decile_edges(ref, ["feature"]).write.mode("overwrite").parquet(edges_path)
+    edges = spark.read.parquet(edges_path)
+    DR.binned_counts(ref, edges, ["feature"]).write.mode("overwrite").parquet(os.path.join(out_path, "_reference_counts"))
+
+    def counts(requests: DataFrame) -> DataFrame:
+        values = requests.select("created_day", F.explode("features").alias("feature", "value")).where(F.col("value").isNotNull())
+        tagged = values.join(edges, "feature").withColumn("bin", DR.bin_index(F.col("value"), F.col("edges")))
+        return tagged.groupBy(F.col("created_day").cast("timestamp").alias("window_start"), "feature").agg(
+            F.count("*").alias("n"), *[F.count_if(F.col("bin") == b).alias(f"b{b}") for b in range(10)])
+
+    log = reader(spark, base, "score_log", files_per_batch).where(is_scored()).select(
+        "request_id", "features", F.to_date("created_at").alias("created_day"))
+    return _run_daily(log, out_path, checkpoint, "drift", counts)
 
 
 def window_psi(spark: SparkSession, out_path: str, min_rows: int = 50) -> DataFrame:
     """PSI per (window, feature) from the saved stream counts and reference counts."""
-    counts = spark.read.parquet(os.path.join(out_path, "counts"))
+    counts = newest_versions(spark, os.path.join(out_path, "daily"), ["window_start", "feature"])
     edges = spark.read.parquet(os.path.join(out_path, "_reference_edges"))
     ref = spark.read.parquet(os.path.join(out_path, "_reference_counts"))
     cur = counts.where(F.col("n") >= min_rows).select(
@@ -182,120 +161,69 @@ def window_psi(spark: SparkSession, out_path: str, min_rows: int = 50) -> DataFr
         "window_start", "feature", "n", F.coalesce("psi", F.lit(0.0)).alias("psi"))
 
 
-def _await(*queries) -> None:
-    for q in queries:
-        q.awaitTermination()
-
-
-def ingest_score_stream(spark: SparkSession, base: str) -> DataFrame:
+def ingest_score_stream(spark: SparkSession, base: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the ingest stream to completion in a fresh folder and return the logged predictions."""
     root = run_folder(spark, "ingest-score-stream")
-    out, quarantine = os.path.join(root, "scored"), os.path.join(root, "quarantine")
-    _await(*run_ingest(spark, base, out, quarantine, os.path.join(root, "_checkpoints")))
-    return spark.read.parquet(out).select(*PREDICTION_COLUMNS)
+    out = os.path.join(root, "scored")
+    run_ingest(spark, base, out, os.path.join(root, "quarantine"), os.path.join(root, "_checkpoints"),
+               files_per_batch=files_per_batch).awaitTermination()
+    return logged_predictions(spark, out)
 
 
-def stream_label_join(spark: SparkSession, base: str) -> DataFrame:
+def stream_label_join(spark: SparkSession, base: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run ingest and the label stream, returning predictions with their latest outcome."""
     root = run_folder(spark, "stream-label-join")
-    preds, labels = os.path.join(root, "scored"), os.path.join(root, "labels")
-    _await(*run_ingest(spark, base, preds, os.path.join(root, "quarantine"), os.path.join(root, "_checkpoints")))
-    _await(run_label_join(spark, base, preds, labels, os.path.join(root, "_checkpoints")))
-    lab = spark.read.parquet(labels)
-    return lab.select("request_id", "model_version", "default_prob", "decision", "actual_default", "observed_at",
-                      ((F.col("observed_at").cast("double") - F.col("created_at").cast("double")) / 86400.0).alias("label_delay_days"))
+    predictions, labels, progress = (os.path.join(root, n) for n in ("scored", "labels", "_checkpoints"))
+    running = [run_ingest(spark, base, predictions, os.path.join(root, "quarantine"), progress, files_per_batch=files_per_batch),
+               run_label_join(spark, base, labels, progress, files_per_batch)]
+    for query in running:
+        query.awaitTermination()
+    return labelled_stream(spark, predictions, labels).select(
+        "request_id", "model_version", "default_prob", "decision", "actual_default", "observed_at",
+        ((F.col("observed_at").cast("double") - F.col("created_at").cast("double")) / 86400.0).alias("label_delay_days"))
 
 
-def stream_service_metrics(spark: SparkSession, base: str) -> DataFrame:
+def stream_service_metrics(spark: SparkSession, base: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the service-metrics stream to completion and return the final windows."""
     root = run_folder(spark, "stream-service-metrics")
     out = os.path.join(root, "metrics")
-    _await(run_service_metrics(spark, base, out, os.path.join(root, "_checkpoints")))
-    return spark.read.parquet(out).select("window_start", "model_role", "requests", "error_rate", "p50_ms", "p95_ms",
-                                          "p99_ms", "deny_share")
+    run_service_metrics(spark, base, out, os.path.join(root, "_checkpoints"), files_per_batch=files_per_batch).awaitTermination()
+    return newest_versions(spark, os.path.join(out, "daily"), ["window_start", "model_role"])
 
 
-def stream_window_drift(spark: SparkSession, base: str) -> DataFrame:
+def stream_window_drift(spark: SparkSession, base: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the daily drift stream to completion and return PSI per window and feature."""
     root = run_folder(spark, "stream-window-drift")
     out = os.path.join(root, "drift")
-    _await(run_window_drift(spark, base, out, os.path.join(root, "_checkpoints")))
+    run_window_drift(spark, base, out, os.path.join(root, "_checkpoints"), files_per_batch).awaitTermination()
     return window_psi(spark, out)
 
 
-FEATURE_STATE_SCHEMA = ("applicant_id string, model_version string, request_id string, created_at timestamp, "
-                        "features_json string, expires_at timestamp, status string")
-
-
-def _keep_latest(ttl_seconds: int):
-    """State function: the newest request per (applicant, model version), kept until
-    ``ttl_seconds`` after its creation in event time, then emitted as expired."""
-    import pandas as pd
-
-    ttl_ms = ttl_seconds * 1000
-
-    def out(key, rid, ts, features, status):
-        expires = pd.Timestamp(ts) + pd.Timedelta(milliseconds=ttl_ms)
-        return pd.DataFrame([{"applicant_id": key[0], "model_version": key[1], "request_id": rid,
-                              "created_at": pd.Timestamp(ts), "features_json": features,
-                              "expires_at": expires, "status": status}])
-
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            rid, ts, features = state.get
-            state.remove()
-            yield out(key, rid, ts, features, "expired")
-            return
-        best = state.get if state.exists else None
-        for pdf in batches:
-            for rid, ts, features in zip(pdf["request_id"], pdf["created_at"], pdf["features_json"]):
-                if best is None or (pd.Timestamp(ts), rid) > (pd.Timestamp(best[1]), best[0]):
-                    best = (rid, pd.Timestamp(ts).to_pydatetime(), features)
-        if best is None:
-            return
-        expires_ms = int(pd.Timestamp(best[1]).value // 1_000_000) + ttl_ms
-        if expires_ms <= state.getCurrentWatermarkMs():
-            if state.exists:
-                state.remove()
-            yield out(key, best[0], best[1], best[2], "expired")
-            return
-        state.update(best)
-        state.setTimeoutTimestamp(expires_ms)
-        yield out(key, best[0], best[1], best[2], "latest")
-
-    return step
-
-
-def run_feature_state(spark: SparkSession, base: str, out_path: str, checkpoint: str, ttl_seconds: int = 3600,
-                      late: str = "1 hour", available_now: bool = True):
-    """The newest scored feature vector per (applicant, model version) as keyed
-    streaming state with an event-time time-to-live: every change and every
-    expiry is appended to ``out_path``.  State lives in the checkpoint, so a
-    restarted query resumes with the same keys."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    log = reader(spark, base, "score_log").where(F.col("status_code") == 200)
-    rows = log.select("applicant_id", "model_version", "request_id", "created_at",
-                      F.to_json("features").alias("features_json")).withWatermark("created_at", late)
-    state = rows.groupBy("applicant_id", "model_version").applyInPandasWithState(
-        _keep_latest(ttl_seconds), FEATURE_STATE_SCHEMA, "request_id string, created_at timestamp, features_json string",
-        "append", GroupStateTimeout.EventTimeTimeout)
-    trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    return (state.writeStream.format("parquet").option("path", out_path)
-            .option("checkpointLocation", os.path.join(checkpoint, "feature_state")).trigger(**trigger).start())
+def _newest_features(rows: DataFrame) -> DataFrame:
+    keys, values = ["applicant_id", "model_version"], ["request_id", "created_at", "features"]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct("created_at", "request_id")).alias("r")).select(*keys, "r.*")
+
+
+def run_feature_state(spark: SparkSession, base: str, out_path: str, checkpoint: str, available_now: bool = True,
+                      files_per_batch: int = FILES_PER_BATCH):
+    """The newest scored feature vector per (applicant, model version) of each batch, to ``out_path``."""
+    def newest(batch: DataFrame, batch_id: int) -> None:
+        write_batch(_newest_features(batch), out_path, batch_id)
+
+    log = reader(spark, base, "score_log", files_per_batch).where(F.col("status_code") == 200)
+    return _start(log, newest, checkpoint, "feature_state", available_now)
 
 
-def stream_feature_state(spark: SparkSession, base: str, ttl_seconds: int = 3600) -> DataFrame:
-    """Run the keyed feature-state stream to completion and return, per applicant
-    and model version, its last emitted record: the newest request with its
-    expiry time and whether it is still live (``latest``) or ``expired``."""
+def stream_feature_state(spark: SparkSession, base: str, ttl_seconds: int = 3600, late_seconds: int = 3600,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Run the feature stream to completion and return, per applicant and model version, the newest
+    request with its expiry time, ``ttl_seconds`` after it was made, and whether it is still live
+    (``latest``) or ``expired``: the clock is the newest request of all, less ``late_seconds`` for stragglers."""
     root = run_folder(spark, "stream-feature-state")
     out = os.path.join(root, "state")
-    _await(run_feature_state(spark, base, out, os.path.join(root, "_checkpoints"), ttl_seconds))
-    events = spark.read.parquet(out)
-    last = events.groupBy("applicant_id", "model_version").agg(F.max_by(
-        F.struct("request_id", "created_at", "features_json", "expires_at", "status"),
-        F.struct("created_at", F.col("status") == "expired", "request_id")).alias("r"))
-    return last.select("applicant_id", "model_version", "r.request_id", "r.created_at",
-                       F.from_json("r.features_json", "map<string, double>").alias("features"), "r.expires_at",
-                       "r.status")
+    run_feature_state(spark, base, out, os.path.join(root, "_checkpoints"), files_per_batch=files_per_batch).awaitTermination()
+    newest = _newest_features(spark.read.parquet(out))
+    expires = F.col("created_at") + F.make_dt_interval(secs=F.lit(ttl_seconds))
+    clock = newest.agg((F.max("created_at") - F.make_dt_interval(secs=F.lit(late_seconds))).alias("clock")).first()[0]
+    return newest.select("applicant_id", "model_version", "request_id", "created_at", "features", expires.alias("expires_at"),
+                         F.when(expires <= F.lit(clock), "expired").otherwise("latest").alias("status"))
