@@ -44,15 +44,15 @@ def test_dunn_and_kruskal_match_numpy(spark, medium):
         assert np.isclose(r.p_adj, min(1.0, 2 * D.norm_sf(abs(z)) * pairs))
 
 
-def test_latency_bootstrap_interval_is_near_normal_theory(spark, medium):
+def test_latency_interval_is_that_of_resampling(spark, medium):
     s = duck(medium).execute("SELECT region, cdn, request_latency_ms AS y FROM device_sessions").fetchdf()
+    rng = np.random.default_rng(1)
     for r in devices.device_latency_bootstrap(spark, medium).collect():
-        a = s[(s.region == r.region) & (s.cdn == "edge-a")].y
-        b = s[(s.region == r.region) & (s.cdn == "edge-b")].y
-        se = np.sqrt(a.var(ddof=0) / len(a) + b.var(ddof=0) / len(b))
-        assert np.isclose(r.diff, a.mean() - b.mean())
-        width = r.ci_high - r.ci_low
-        assert abs(width - 2 * 1.959964 * se) < 0.15 * width
+        a, b = (s[(s.region == r.region) & (s.cdn == cdn)].y.to_numpy() for cdn in ("edge-a", "edge-b"))
+        draws = [[rng.choice(x, len(x)).mean() for _ in range(20_000)] for x in (a, b)]
+        low, high = np.quantile(np.subtract(*draws), [0.025, 0.975])
+        assert np.isclose(r["diff"], a.mean() - b.mean())
+        assert max(abs(r.ci_low - low), abs(r.ci_high - high)) < 0.02 * (high - low)
 
 
 def test_spot_lift_recovers_a_planted_spike(spark):

@@ -108,7 +108,7 @@ def test_bootstrap_null_close_to_normal_theory(spark, medium, tel):
         n0 = len(y) - n1
         se = y.std(ddof=0) * np.sqrt(1 / n1 + 1 / n0)
         expected = 2 * D.norm_sf(abs(r.observed) / se)
-        assert abs(r.p_value - expected) < 0.03
+        assert abs(r.p_value - expected) < 0.01
 
 
 def test_novelty_recovers_planted_decay(spark):

@@ -112,12 +112,12 @@ def weighted_mean_var(prefix: str) -> tuple[Column, Column, Column]:
     return n, mean, var
 
 
-# Poisson(1) cumulative probabilities P(X ≤ j) for j = 0..14; a uniform above
-# P(X ≤ j) means the draw exceeds j.
+# Poisson(1) cumulative probabilities P(X ≤ j); a uniform above P(X ≤ j) means the draw exceeds j.
+# No double below 1 lies above the last one, so every possible draw is covered.
 _POISSON1_CDF = []
 _p = math.exp(-1.0)
 _c = 0.0
-for _j in range(15):
+for _j in range(20):
     _c += _p
     _POISSON1_CDF.append(_c)
     _p /= (_j + 1)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from yardstick.functions import bootstrap as B
 from yardstick.functions import resample as R
 from yardstick.functions import stats as S
 
@@ -277,31 +278,15 @@ def _fit_novelty(by, period):
     return fit
 
 
-def bootstrap_null_test(df: DataFrame, by: list[str], arm: str, y: str, replicates: int = 5000,
-                        seed: int = 7) -> DataFrame:
-    """Bootstrap p-value of the mean difference under the null of one pooled distribution.
-
-    Both arms are resampled from the pooled rows at their own sizes, as
-    Poisson weights with means n_arm / N.  Equal values are merged first
-    (their counts add, and a sum of Poisson counts is Poisson), so a
-    zero-heavy metric collapses to few rows.  p = share of replicates whose
-    absolute difference is at least the observed one.
-    """
-    rows = df.where(F.col(y).isNotNull())
-    a = F.col(arm)
-    sizes = rows.groupBy(*by).agg(
-        F.count_if(a == 1).alias("n1"), F.count_if(a == 0).alias("n0"), F.avg(y).alias("_c"),
-        (F.avg(F.when(a == 1, F.col(y))) - F.avg(F.when(a == 0, F.col(y)))).alias("observed"))
-    values = rows.groupBy(*by, y).agg(F.count("*").alias("c")).join(sizes, by)
-    total = F.col("n1") + F.col("n0")
-    values = values.withColumns({"_l1": F.col("c") * F.col("n1") / total, "_l0": F.col("c") * F.col("n0") / total})
-    sums = R.replicate_sums(values, by, [y], {"t": ("_l1", y), "c": ("_l0", y)}, replicates, seed, "_c")
-    _, m1, _ = R.weighted_mean_var("t")
-    _, m0, _ = R.weighted_mean_var("c")
-    diffs = sums.select(*by, (m1 - m0).alias("d")).join(sizes.select(*by, "observed"), by)
-    return diffs.groupBy(*by).agg(
-        F.first("observed").alias("observed"),
-        F.avg(F.when(F.abs(F.col("d")) >= F.abs(F.col("observed")), 1.0).otherwise(0.0)).alias("p_value"))
+def bootstrap_null_test(df: DataFrame, by: list[str], arm: str, y: str) -> DataFrame:
+    """Bootstrap p-value of the mean difference under the null of one pooled distribution: the share
+    of resamples, both arms drawn from all rows at their own sizes, that differ at least as much as observed."""
+    a, value = F.col(arm), F.col(y)
+    found = df.where(value.isNotNull() & a.isin(0, 1)).groupBy(*by).agg(
+        F.count_if(a == 1).cast("double").alias("n1"), F.count_if(a == 0).cast("double").alias("n0"),
+        (F.avg(F.when(a == 1, value)) - F.avg(F.when(a == 0, value))).alias("observed"), *B.moments(value, "all"))
+    shape = B.difference(B.mean_cumulants("all", F.col("n1")), B.mean_cumulants("all", F.col("n0")))
+    return found.select(*by, "observed", B.two_sided_share(F.col("observed"), *shape).alias("p_value"))
 
 
 def minimum_detectable_effect(values: DataFrame, by: list[str], y: str, sizes=(1000, 5000, 10000, 50000, 100000),

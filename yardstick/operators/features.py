@@ -42,7 +42,7 @@ def emp_years(col: str = "emp_length"):
 
 def status_core(col: str = "loan_status"):
     s = F.col(col)
-    return F.when(s.startswith(POLICY_PREFIX), F.substring(s, len(POLICY_PREFIX) + 1, 1000)).otherwise(s)
+    return F.when(s.startswith(POLICY_PREFIX), F.substr(s, F.lit(len(POLICY_PREFIX) + 1))).otherwise(s)
 
 
 def typed_loans(raw: DataFrame) -> DataFrame:

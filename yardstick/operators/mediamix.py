@@ -18,16 +18,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def adstock(panel: DataFrame, keys: list[str], time: str, value: str, alpha: float, max_lag: int = 8,
+def adstock(panel: DataFrame, keys: list[str], time: str, value: str, alpha: float, max_lag: int | None = None,
             out: str | None = None) -> DataFrame:
-    """Geometric carry-over a[t] = x[t] + α·a[t−1], truncated at ``max_lag``
-    periods: a[t] = Σ_{k=0..max_lag} α^k·x[t−k].  The series must be dense
-    (one row per period, zeros where nothing was spent)."""
-    w = Window.partitionBy(*keys).orderBy(time)
-    total = F.col(value).cast("double")
-    for k in range(1, max_lag + 1):
-        total = total + F.coalesce(F.lag(value, k).over(w).cast("double"), F.lit(0.0)) * (alpha ** k)
-    return panel.withColumn(out or f"{value}_adstock", total)
+    """Geometric carry-over a[t] = x[t] + α·a[t−1].  The series must be dense
+    (one row per period, zeros where nothing was spent).
+
+    By default it reaches back as far as a double can tell; ``max_lag`` cuts it
+    after that many periods."""
+    if max_lag is None and 0 <= alpha < 1:
+        max_lag = math.ceil(math.log(1e-17) / math.log(alpha)) if alpha else 0
+    first = Window.unboundedPreceding if max_lag is None else -max_lag
+    past = F.collect_list(F.coalesce(F.col(value).cast("double"), F.lit(0.0))).over(
+        Window.partitionBy(*keys).orderBy(time).rowsBetween(first, 0))
+    return panel.withColumn(out or f"{value}_adstock", F.aggregate(past, F.lit(0.0), lambda so_far, x: so_far * alpha + x))
 
 
 def hill(x: Column, half: Column, shape: float = 1.0) -> Column:

@@ -119,7 +119,7 @@ def clean_and_dedupe(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFra
     def title(c):
         words = F.split(F.regexp_replace(F.trim(F.col(c)), r"\s+", " "), " ")
         cased = F.array_join(F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)),
-                                                                  F.lower(F.substring(w, 2, 1 << 20)))), " ")
+                                                                  F.lower(F.substr(w, F.lit(2))))), " ")
         return F.when(F.col(c).isNull(), F.lit(None).cast("string")).otherwise(cased).alias(c)
 
     cleaned = df.select(*[title(c) if c in cols else F.col(c) for c in df.columns]).distinct()

@@ -554,7 +554,7 @@ def histogram(df: DataFrame, by: list[str], x: str, bins: int = 10, y: str | Non
         rows = rows.withColumn("_all", F.lit(1))
     span = rows.groupBy(*keyed).agg(*[agg for c in cols for agg in (F.min(c).alias(f"_lo_{c}"),
                                                                      F.max(c).alias(f"_hi_{c}"))])
-    j = rows.join(span, keyed)
+    j = rows.join(span if by else F.broadcast(span), keyed)  # one row without groups
     out_cols = []
     for c, n, tag in [(x, bins, "x")] + ([(y, y_bins, "y")] if y else []):
         lo, hi = F.col(f"_lo_{c}"), F.col(f"_hi_{c}")

@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yardstick.functions import resample as R
+from yardstick.functions import bootstrap as B
 from yardstick.functions import stats as S
 from yardstick.operators import concentration as C
 from yardstick.operators import statistics as ST
-from yardstick.sources.sinks import write_partitions
+from yardstick.session import run_folder
 from yardstick.sources.tables import read_table
+from yardstick.sources.versions import read_days, write_days
 
 COLUMNS = ["session_id", "device_id", "device_type", "firmware_version", "region", "cdn", "started_at", "day",
            "playback_ms", "buffer_ms", "request_latency_ms", "bytes_transferred", "error_category"]
@@ -33,18 +34,25 @@ def checked_sessions(spark: SparkSession, base: str) -> DataFrame:
     return sessions.withColumn("failed_rules", failed)
 
 
-def ingest_device_sessions(spark: SparkSession, base: str) -> DataFrame:
+def valid_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Valid playback sessions with their UTC day."""
     return checked_sessions(spark, base).where(F.size("failed_rules") == 0).select(*COLUMNS)
 
 
-def write_device_sessions(spark: SparkSession, base: str, table_path: str, quarantine_path: str) -> dict[str, int]:
-    """Write valid sessions partitioned by day and invalid ones, with reasons, to quarantine.
-    Rerunning replaces the days present, never doubles them."""
-    checked = checked_sessions(spark, base)
-    write_partitions(checked.where(F.size("failed_rules") == 0).select(*COLUMNS), table_path, ["day"])
-    write_partitions(checked.where(F.size("failed_rules") > 0), quarantine_path, ["day"])
-    return {"valid": spark.read.parquet(table_path).count(), "quarantined": spark.read.parquet(quarantine_path).count()}
+def write_device_sessions(checked: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Write valid sessions by day, and invalid ones with their failed rules to quarantine; returns the table.
+
+    ``checked`` comes from ``checked_sessions``. A rerun replaces every day that it has sessions of."""
+    valid = checked.where(F.size("failed_rules") == 0).select(*COLUMNS)
+    write_days(checked.where(F.size("failed_rules") > 0), checked.select("day"), quarantine, "day")
+    write_days(valid, checked.select("day"), table, "day")
+    return read_days(checked.sparkSession, table, "day", valid)
+
+
+def ingest_device_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Load all sessions into a new table of valid sessions by day and return it as written."""
+    folder = run_folder(spark, "device-sessions")
+    return write_device_sessions(checked_sessions(spark, base), f"{folder}/sessions", f"{folder}/quarantine")
 
 
 INGEST_DEVICE_SESSIONS_SQL = """
@@ -56,7 +64,7 @@ FROM device_sessions WHERE playback_ms IS NOT NULL AND playback_ms >= 0 AND buff
 
 def buffering_ratio(spark: SparkSession, base: str) -> DataFrame:
     """Mean per-session buffering ratio by device type and firmware."""
-    valid = ingest_device_sessions(spark, base)
+    valid = valid_sessions(spark, base)
     return valid.groupBy("device_type", "firmware_version").agg(
         F.count("*").alias("sessions"),
         F.avg(F.col("buffer_ms") / (F.col("playback_ms") + 1e-6)).alias("buffering_ratio"))
@@ -89,27 +97,15 @@ FROM g
 """
 
 
-def device_latency_bootstrap(spark: SparkSession, base: str, replicates: int = 1000, seed: int = 23) -> DataFrame:
-    """Per region, mean latency on edge-a minus edge-b with a percentile bootstrap 95% interval.
-
-    Each CDN's rows are resampled within the region (Poisson(1) weights over
-    a histogram of equal latencies), 1000 replicates.
-    """
-    s = read_table(spark, base, "device_sessions").where(F.col("cdn").isin("edge-a", "edge-b"))
-    lat = F.col("request_latency_ms")
-    obs = s.groupBy("region").agg(
-        (F.avg(F.when(F.col("cdn") == "edge-a", lat)) - F.avg(F.when(F.col("cdn") == "edge-b", lat))).alias("diff"),
-        F.avg(lat).alias("_c"))
-    hist = s.groupBy("region", "cdn", "request_latency_ms").agg(F.count("*").alias("c")).join(obs.select("region", "_c"), "region")
-    hist = hist.withColumns({"_la": F.when(F.col("cdn") == "edge-a", F.col("c").cast("double")).otherwise(0.0),
-                             "_lb": F.when(F.col("cdn") == "edge-b", F.col("c").cast("double")).otherwise(0.0)})
-    sums = R.replicate_sums(hist, ["region"], ["cdn", "request_latency_ms"],
-                            {"a": ("_la", "request_latency_ms"), "b": ("_lb", "request_latency_ms")}, replicates, seed, "_c")
-    _, ma, _ = R.weighted_mean_var("a")
-    _, mb, _ = R.weighted_mean_var("b")
-    ci = sums.select("region", (ma - mb).alias("d")).groupBy("region").agg(
-        F.percentile("d", 0.025).alias("ci_low"), F.percentile("d", 0.975).alias("ci_high"))
-    out = obs.join(ci, "region")
+def device_latency_bootstrap(spark: SparkSession, base: str) -> DataFrame:
+    """Per region, mean latency on edge-a minus edge-b with the 95% interval that resampling each CDN's
+    rows within the region would give."""
+    sessions = read_table(spark, base, "device_sessions").where(F.col("cdn").isin("edge-a", "edge-b"))
+    a, b = (F.when(F.col("cdn") == cdn, F.col("request_latency_ms")) for cdn in ("edge-a", "edge-b"))
+    out = sessions.groupBy("region").agg((F.avg(a) - F.avg(b)).alias("diff"), *B.moments(a, "a"), *B.moments(b, "b"))
+    shape = B.difference(B.mean_cumulants("a"), B.mean_cumulants("b"))
+    out = out.withColumns({"ci_low": F.col("diff") + B.offset_quantile(-S.Z975, *shape),
+                           "ci_high": F.col("diff") + B.offset_quantile(S.Z975, *shape)})
     return out.select("region", "diff", "ci_low", "ci_high",
                       ((F.col("ci_low") > 0) | (F.col("ci_high") < 0)).alias("significant"))
 
@@ -161,14 +157,14 @@ def bytes_theil_by_region(spark: SparkSession, base: str) -> DataFrame:
 def cdn_latency_rank_sum(spark: SparkSession, base: str) -> DataFrame:
     """Mann-Whitney test of request latency on edge-a against edge-b per region
     (valid sessions), with the common-language effect size P(a > b)."""
-    valid = ingest_device_sessions(spark, base)
+    valid = valid_sessions(spark, base)
     return ST.rank_sum_test(valid, ["region"], "cdn", "request_latency_ms", "edge-a", "edge-b")
 
 
 def buffering_levene_by_region(spark: SparkSession, base: str) -> DataFrame:
     """Levene (median-centred) test that the per-session buffering ratio has the
     same spread across device types, per region (valid sessions)."""
-    valid = ingest_device_sessions(spark, base).withColumn(
+    valid = valid_sessions(spark, base).withColumn(
         "buffering_ratio", F.col("buffer_ms") / (F.col("playback_ms") + 1e-6))
     return ST.levene_test(valid, ["region"], "device_type", "buffering_ratio")
 

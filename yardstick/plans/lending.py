@@ -14,6 +14,7 @@ from yardstick.operators import modelling as M
 from yardstick.operators import quality as Q
 from yardstick.operators import statistics as ST
 from yardstick.operators.ranks import average_ranks, exact_quantiles
+from yardstick.session import checkpoint_dir
 from yardstick.sources.tables import read_table
 
 
@@ -139,7 +140,8 @@ def model_table(spark: SparkSession, base: str) -> DataFrame:
 
 def train_and_score(spark: SparkSession, base: str, model_path: str | None = None) -> tuple[DataFrame, M.StackedEnsemble]:
     table = model_table(spark, base).select("id", "defaulted", "is_train", *[F.col(c).cast("double") for c in MODEL_NUMERIC])
-    table = table.checkpoint() if spark.sparkContext.getCheckpointDir() else table.cache()
+    checkpoint_dir(spark)
+    table = table.checkpoint()
     model = M.StackedEnsemble.fit(table.where("is_train"), MODEL_NUMERIC, "defaulted", "id")
     if model_path:
         model.save(model_path)
@@ -151,7 +153,6 @@ def train_and_score(spark: SparkSession, base: str, model_path: str | None = Non
 
 def train_default_model(spark: SparkSession, base: str) -> DataFrame:
     """Stacked default model trained on the earliest 85% of loans; scores of the later 15%."""
-    from yardstick.session import checkpoint_dir
     checkpoint_dir(spark)
     scored, _ = train_and_score(spark, base)
     return scored
@@ -159,7 +160,6 @@ def train_default_model(spark: SparkSession, base: str) -> DataFrame:
 
 def run_default_model(spark: SparkSession, base: str, out_dir: str) -> dict:
     """Train, save the model under ``out_dir``/model, write test scores and test metrics."""
-    from yardstick.session import checkpoint_dir
     checkpoint_dir(spark)
     scored, _ = train_and_score(spark, base, os.path.join(out_dir, "model"))
     scored.write.mode("overwrite").parquet(os.path.join(out_dir, "test_scores"))
@@ -214,7 +214,7 @@ def cross_validate_models(spark: SparkSession, base: str) -> DataFrame:
 
 def _title(col):
     words = F.split(F.regexp_replace(F.trim(F.col(col)), r"\s+", " "), " ")
-    return F.array_join(F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 10000)))), " ")
+    return F.array_join(F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substr(w, F.lit(2))))), " ")
 
 
 def clean_job_titles(spark: SparkSession, base: str, min_loans: int = 200) -> DataFrame:

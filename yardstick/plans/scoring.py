@@ -9,13 +9,12 @@ prediction and label tables incrementally.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardstick.functions import stats as S
 from yardstick.operators import drift as DR
 from yardstick.operators import evaluation as EV
-from yardstick.operators.modelling import global_position
 from yardstick.operators.ranks import binary_auc
 from yardstick.sources.tables import read_table
 
@@ -207,14 +206,15 @@ def feature_drift_psi(spark: SparkSession, base: str) -> DataFrame:
 def concept_drift(spark: SparkSession, base: str, window: int = 500, min_rows: int = 50, limit: float = 0.03) -> DataFrame:
     """AUC of each version on its first and latest ``window`` labelled requests; drift when the drop exceeds ``limit``."""
     lab = labelled_predictions(spark, base).select("request_id", "model_version", "created_at", "default_prob", "actual_default")
-    pos = global_position(lab, ["created_at", "request_id"], ["model_version"])
-    first = pos.where(F.col("position") < window)
-    last = pos.where(F.col("position") >= F.col("group_rows") - window)
+    # Spark keeps only the first rows of each version before the shuffle, as the row number is limited.
+    order, by = ["created_at", "request_id"], Window.partitionBy("model_version")
+    first = lab.withColumn("_n", F.row_number().over(by.orderBy(*order))).where(F.col("_n") <= window)
+    last = lab.withColumn("_n", F.row_number().over(by.orderBy(*[F.col(c).desc() for c in order]))).where(F.col("_n") <= window)
     base_auc = binary_auc(first, ["model_version"], "actual_default", "default_prob").withColumnRenamed("auc", "baseline_auc")
     cur_auc = binary_auc(last, ["model_version"], "actual_default", "default_prob").withColumnRenamed("auc", "current_auc")
     counts = lab.groupBy("model_version").agg(F.count("*").alias("labelled"))
     out = counts.join(base_auc, "model_version", "left").join(cur_auc, "model_version", "left")
-    enough = F.col("labelled") >= min_rows
+    enough = (F.col("labelled") >= min_rows) & F.col("baseline_auc").isNotNull() & F.col("current_auc").isNotNull()
     out = out.select("model_version", "labelled", F.when(enough, F.col("baseline_auc")).alias("baseline_auc"),
                      F.when(enough, F.col("current_auc")).alias("current_auc"))
     out = out.withColumn("drop", F.col("baseline_auc") - F.col("current_auc"))
@@ -272,14 +272,14 @@ def _surrogate(spark: SparkSession, base: str):
     p = F.least(F.greatest(F.col("default_prob"), F.lit(1e-7)), F.lit(1 - 1e-7))
     wide = log.select("request_id", "applicant_id", "model_version", "decision", "created_at",
                       F.log(p / (1 - p)).alias("logit"), *[F.col("features")[k].alias(k) for k in keys])
-    means = wide.groupBy("model_version").agg(*[F.avg(k).alias(f"m_{k}") for k in keys])
+    means = wide.groupBy("model_version").agg(*[F.coalesce(F.avg(k), F.lit(0.0)).alias(f"m_{k}") for k in keys])
     filled = wide.join(means, "model_version").select(
         "*", *[F.coalesce(F.col(k), F.col(f"m_{k}")).alias(f"f_{k}") for k in keys])
     # One surrogate per model version: the version list is model-sized.
     versions = [r[0] for r in means.select("model_version").collect()]
     coef_rows = []
     for v in versions:
-        data = VectorAssembler(inputCols=[f"f_{k}" for k in keys], outputCol="x", handleInvalid="skip").transform(
+        data = VectorAssembler(inputCols=[f"f_{k}" for k in keys], outputCol="x", handleInvalid="error").transform(
             filled.where(F.col("model_version") == v))
         model = LinearRegression(featuresCol="x", labelCol="logit", regParam=0.0, solver="normal").fit(data)
         coef_rows += [(v, k, float(c)) for k, c in zip(keys, model.coefficients)]
@@ -304,7 +304,7 @@ def reason_codes(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
         F.struct(F.lit(k).alias("feature"), F.col(k).alias("value"), (F.col(f"f_{k}") - F.col(f"m_{k}")).alias("dev"))
         for k in keys])).alias("f")).select("applicant_id", "request_id", "model_version", "f.*")
     contrib = long.join(coefs, ["model_version", "feature"]).withColumn("contribution", F.col("coef") * F.col("dev"))
-    from pyspark.sql import Window
+
     rank = Window.partitionBy("applicant_id").orderBy(F.abs("contribution").desc(), "feature")
     ranked = contrib.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= top)
     text = F.create_map(*[x for k, t in REASON_TEXT.items() for x in (F.lit(k), F.lit(t))])

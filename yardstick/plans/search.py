@@ -130,7 +130,7 @@ SELECT experiment_id, cumulative_lift, last_week_lift, cumulative_lift - last_we
 
 def bootstrap_null_test(spark: SparkSession, base: str) -> DataFrame:
     """Bootstrap p-value of the dwell-time difference under a pooled null (5000 replicates)."""
-    res = E.bootstrap_null_test(telemetry(spark, base), EXP, "treatment", "dwell_time_seconds", 5000)
+    res = E.bootstrap_null_test(telemetry(spark, base), EXP, "treatment", "dwell_time_seconds")
     return res.select("experiment_id", "observed", "p_value")
 
 

@@ -9,6 +9,7 @@ from yardstick.operators import concentration as C
 from yardstick.operators import product as P
 from yardstick.operators import quality as Q
 from yardstick.functions.dates import month_start, week_start
+from yardstick.session import run_folder
 from yardstick.sources import web_export as W
 from yardstick.sources.tables import read_table
 
@@ -373,9 +374,9 @@ SELECT event_ts, event_name, user_pseudo_id, transaction_id, it.item_id AS item_
 
 
 def ingest_web_export(spark: SparkSession, base: str) -> DataFrame:
-    """The flat, deduplicated event table (rows with a user), as the ingest job writes it."""
-    clean, _ = W.ingest_frames(read_table(spark, base, "web_events"))
-    return clean.select(*W.FLAT_ORDER)
+    """Load all export days into a new flat event table and return it as written."""
+    folder = run_folder(spark, "web-export")
+    return W.ingest(read_table(spark, base, "web_events"), f"{folder}/events", f"{folder}/quarantine")
 
 
 INGEST_WEB_EXPORT_SQL = """

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from yardstick.functions.dates import utc_date_from_micros
 from yardstick.functions.fingerprint import FP_COLS, with_fingerprint
+from yardstick.sources.versions import read_days, write_days
 
 COMMERCE_EVENTS = ("view_item", "add_to_cart", "begin_checkout", "purchase")
 
@@ -109,22 +110,17 @@ def ingest_frames(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def ingest(export: DataFrame, table_path: str, quarantine_path: str) -> dict[str, int]:
-    """Write the flat table partitioned by ``event_day`` (then ``export_date``).
-
-    Each export day's rows sit in their own sub-partition under every event
-    day they touch.  With dynamic partition overwrite a run replaces exactly
-    the (event day, export day) partitions present in its input, so
-    rerunning a late export day rewrites that export's rows and never
-    appends a second copy, and a run that stopped midway is repaired by
-    running it again.  Returns row counts of both outputs.
-    """
-    spark = export.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    clean, quarantine = ingest_frames(export)
-    (clean.select(*FLAT_ORDER).repartition("event_day", "export_date")
-     .write.mode("overwrite").partitionBy("event_day", "export_date").parquet(table_path))
-    (quarantine.repartition("event_day", "export_date")
-     .write.mode("overwrite").partitionBy("event_day", "export_date").parquet(quarantine_path))
-    return {"rows": spark.read.parquet(table_path).count(),
-            "quarantined": spark.read.parquet(quarantine_path).count()}
+def ingest(export: DataFrame, table: str, quarantine: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Write the flat table and the quarantined rows, by export day and then event day; returns the table.
+
+    Only export days from ``start`` to ``end`` (``YYYYMMDD``, both included) are read, all by default.
+    A rerun replaces everything that came from the export days it reads, under whatever event day it lay."""
+    if start:
+        export = export.where(F.col("event_date") >= start)
+    if end:
+        export = export.where(F.col("event_date") <= end)
+    clean, rejected = ingest_frames(export)
+    days = export.select(flat_columns()["export_date"].alias("export_date"))
+    write_days(rejected, days, quarantine, "export_date", ("event_day",))
+    write_days(clean.select(*FLAT_ORDER), days, table, "export_date", ("event_day",))
+    return read_days(export.sparkSession, table, "export_date", clean.select(*FLAT_ORDER))
