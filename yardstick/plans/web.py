@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardstick.operators import concentration as C
@@ -310,6 +310,35 @@ def _purchase_lines(spark, base):
     return lines.withColumn("line_value", F.coalesce(F.col("price_in_usd") * F.col("quantity"), F.lit(0.0)))
 
 
+def category_item_ranks(spark: SparkSession, base: str) -> DataFrame:
+    """Shop items ranked by monthly revenue within their category, with each one's move since the month before."""
+    hits = W.flatten_events(read_table(spark, base, "web_events").where(F.col("event_name") == "purchase"),
+                            columns=["event_day"], extra={"items": F.col("items")})
+    lines = hits.select(month_start("event_day").alias("month"), F.inline("items"))
+    revenue = F.round(F.sum(F.col("price_in_usd") * F.col("quantity")), 2)
+    items = (lines.where("item_category != '' AND item_id != ''").groupBy("month", "item_category", "item_id")
+             .agg(revenue.alias("revenue")).where("revenue > 0"))
+    group = Window.partitionBy("month", "item_category")
+    ranked = items.withColumns({"share": F.col("revenue") / F.sum("revenue").over(group),
+                                "rank": F.rank().over(group.orderBy(F.col("revenue").desc()))})
+    before = ranked.select(F.add_months("month", 1).alias("month"), "item_category", "item_id", F.col("rank").alias("previous_rank"))
+    return ranked.join(before, ["month", "item_category", "item_id"], "left").select(
+        "month", "item_category", "item_id", "revenue", "share", "rank", "previous_rank",
+        (F.col("previous_rank") - F.col("rank")).alias("rank_change"), (F.col("rank") == 1).alias("leader"))
+
+
+CATEGORY_ITEM_RANKS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM web_events WHERE event_name = 'purchase'),
+l AS (SELECT CAST(date_trunc('month', make_timestamp(event_timestamp)) AS DATE) AS month, unnest(items) AS i FROM e),
+s AS (SELECT month, i.item_category AS item_category, i.item_id AS item_id, round(SUM(i.price_in_usd * i.quantity), 2) AS revenue
+      FROM l WHERE i.item_category <> '' AND i.item_id <> '' GROUP BY 1, 2, 3),
+r AS (SELECT *, revenue / SUM(revenue) OVER (PARTITION BY month, item_category) AS share,
+             CAST(rank() OVER (PARTITION BY month, item_category ORDER BY revenue DESC) AS INTEGER) AS rank FROM s WHERE revenue > 0)
+SELECT r.*, p.rank AS previous_rank, p.rank - r.rank AS rank_change, r.rank = 1 AS leader
+FROM r LEFT JOIN r p ON p.month = r.month - INTERVAL 1 MONTH AND p.item_category = r.item_category AND p.item_id = r.item_id
+"""
+
+
 def item_revenue_concentration(spark: SparkSession, base: str) -> DataFrame:
     """Monthly top-10 share, HHI and Gini of purchase revenue across items."""
     from yardstick.session import checkpoint_dir
