@@ -8,7 +8,7 @@ from yardstick.session import build_session, checkpoint_dir
 
 TABLES = ["web_events", "web_users", "experiments", "assignments", "search_telemetry",
           "loan_applications", "macro_series", "score_log", "outcome_log", "tv_airings",
-          "tv_traffic", "device_sessions"]
+          "tv_traffic", "device_sessions", "campaign_traffic"]
 
 
 def data_dir(scale: str) -> str:

@@ -70,3 +70,22 @@ def test_spot_lift_recovers_a_planted_spike(spark):
     assert row.baseline_points == 20 and row.post_points == 16 and abs(row.lift - 550) < 1e-6
     curve = response_curve(airings, traffic).collect()[0]
     assert curve.peak > 0 and 0 < curve.tau <= 15
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_campaign_impact_matches_sql(spark, scale):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(tv.campaign_impact(spark, base), tv.CAMPAIGN_IMPACT_SQL, base)
+
+
+def test_campaign_summary_finds_a_made_up_lift(spark, tmp_path):
+    rng, rows = np.random.default_rng(3), []
+    start, campaign = pd.Timestamp("2025-01-06"), pd.Timestamp("2025-01-20")
+    for slot in pd.date_range(start, periods=24 * 21, freq="h"):
+        level = 100 + 20 * np.sin(slot.hour / 4)
+        rows.append(("plain", slot.to_pydatetime(), int(level + rng.normal(0, 3)), None, None))
+        rows.append(("treated", slot.to_pydatetime(), int(2 * level + rng.normal(0, 3) + 30 * (slot >= campaign)), "plain", campaign.to_pydatetime()))
+    spark.createDataFrame(rows, "market string, slot_start timestamp, sessions bigint, control_market string, campaign_start timestamp"
+                          ).write.parquet(str(tmp_path / "campaign_traffic.parquet"))
+    [r] = tv.campaign_summary(spark, str(tmp_path)).collect()
+    assert r.hours == 168 and r.ci_low < 30 * 168 < r.ci_high and r.ci_high - r.ci_low < 0.2 * r.lift

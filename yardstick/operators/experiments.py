@@ -353,17 +353,24 @@ def empirical_power(df: DataFrame, by: list[str], y: str, n: int = 10000, lift:
 
 
 def aa_calibration(control: DataFrame, by: list[str], key: str, y: str, iterations: int = 1000,
-                   alpha: float = 0.05, seed: int = 5) -> DataFrame:
+                   alpha: float = 0.05, seed: int = 5, blocks: int = 1000) -> DataFrame:
     """False-positive rate of the Welch test over random halvings of a control group.
 
-    Each iteration splits the rows in two by a hash of (seed, row key,
-    iteration); calibrated when the rate lies within [0.03, 0.07].
+    Rows are dealt once into ``blocks`` random blocks by a hash of their key; each iteration halves
+    the blocks, so its work does not grow with the rows. Calibrated when the rate lies within [0.03, 0.07].
     """
-    rows = control.where(F.col(y).isNotNull()).select(*by, key, y)
-    reps = rows.withColumn("iteration", R.replicate_ids(iterations))
-    half = (R.uniform(seed, F.col(key), F.col("iteration")) < 0.5).cast("int")
-    split = reps.withColumn("_half", half)
-    tested = welch_test(split, [*by, "iteration"], "_half", y, alpha)
+    rows = control.where(F.col(y).isNotNull()).select(*by, key, F.col(y).cast("double").alias("_y"))
+    centre = rows.groupBy(*by).agg(F.avg("_y").alias("_c"))
+    d = F.col("_y") - F.col("_c")
+    dealt = rows.join(centre, by).groupBy(*by, F.floor(R.uniform(seed, F.col(key)) * blocks).alias("_block")).agg(
+        F.count("*").cast("double").alias("_n"), F.sum(d).alias("_s1"), F.sum(d * d).alias("_s2"))
+    reps = dealt.withColumn("iteration", R.replicate_ids(iterations))
+    first = R.uniform(seed + 1, F.col("_block"), F.col("iteration")) < 0.5
+    halves = reps.groupBy(*by, "iteration").agg(*[F.sum(F.when(side, F.col(f"_{v}")).otherwise(0.0)).alias(f"{tag}_{w}")
+                                                  for tag, side in (("t", first), ("c", ~first))
+                                                  for v, w in (("n", "w"), ("s1", "s1"), ("s2", "s2"))])
+    sides = [c.alias(f"{name}{arm}") for arm, tag in ((1, "t"), (0, "c")) for name, c in zip("nmv", R.weighted_mean_var(tag), strict=True)]
+    tested = welch_from_moments(halves.select(*by, "iteration", *sides), alpha)
     return tested.groupBy(*by).agg(
         F.count("*").alias("iterations"),
         F.avg(F.when(F.col("p_value") < alpha, 1.0).otherwise(0.0)).alias("false_positive_rate"),

@@ -14,8 +14,12 @@ from yardstick.sources import web_export as W
 from yardstick.sources.tables import read_table
 
 
-def _events(spark, base, columns, dedupe=True, extra=None):
-    return W.flatten_events(read_table(spark, base, "web_events"), columns=columns, dedupe=dedupe, extra=extra)
+def _events(spark, base, columns, dedupe=True, extra=None, event_name=None):
+    """Flat events; copies share their event name, so choosing one first spares the other rows the shuffle."""
+    raw = read_table(spark, base, "web_events")
+    if event_name:
+        raw = raw.where(F.col("event_name") == event_name)
+    return W.flatten_events(raw, columns=columns, dedupe=dedupe, extra=extra)
 
 
 def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
@@ -518,8 +522,8 @@ def daily_revenue_zscore(spark: SparkSession, base: str) -> DataFrame:
     that uses no future data."""
     from yardstick.operators.timeseries import expanding_zscore
 
-    events = _events(spark, base, ["event_day", "event_name", "purchase_revenue"])
-    daily = events.where(F.col("event_name") == "purchase").groupBy("event_day").agg(
+    events = _events(spark, base, ["event_day", "purchase_revenue"], event_name="purchase")
+    daily = events.groupBy("event_day").agg(
         F.sum(F.coalesce(F.col("purchase_revenue"), F.lit(0.0))).alias("revenue"))
     return expanding_zscore(daily, [], "event_day", "revenue")
 
@@ -535,12 +539,11 @@ PAGE_ORDER = ["event_ts", "page", "_tie"]
 
 
 def _page_views(spark: SparkSession, base: str) -> DataFrame:
-    raw = read_table(spark, base, "web_events")
+    raw = read_table(spark, base, "web_events").where((F.col("event_name") == "page_view") & F.col("user_pseudo_id").isNotNull())
     tie = F.xxhash64(*[F.col(f"`{c}`") for c in raw.columns])
-    events = W.flatten_events(raw, columns=["user_pseudo_id", "session_id", "event_name", "event_ts", "page_location"],
+    events = W.flatten_events(raw, columns=["user_pseudo_id", "session_id", "event_ts", "page_location"],
                               extra={"_tie": tie})
-    return events.where((F.col("event_name") == "page_view") & F.col("user_pseudo_id").isNotNull()
-                        & F.col("session_id").isNotNull()).select(
+    return events.where(F.col("session_id").isNotNull()).select(
         "user_pseudo_id", "session_id", "event_ts", _page_path("page_location").alias("page"), "_tie")
 
 
