@@ -523,22 +523,34 @@ def tukey_hsd(df: DataFrame, group: str, y: str, alpha: float = 0.05) -> DataFra
 def qq_points(df: DataFrame, by: list[str], value: str, points: int = 99) -> DataFrame:
     """Normal Q-Q points per group: at p = 1/(points+1) .. points/(points+1), the
     exact sample quantile of the standardised values (sample mean and
-    deviation) against the standard normal quantile.  Quantiles come from
-    the distributed order statistics; the normal quantiles are constants."""
+    deviation) against the standard normal quantile.  Each distinct value knows
+    which positions it fills, so only the points themselves are gathered."""
     from statistics import NormalDist
 
-    rows = df.where(F.col(value).isNotNull())
+    rows = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
     keyed = by or ["_all"]
     if not by:
         rows = rows.withColumn("_all", F.lit(1))
-    probs = {f"_q{i}": i / (points + 1) for i in range(1, points + 1)}
-    q = exact_quantiles(rows, keyed, value, probs)
-    mom = rows.groupBy(*keyed).agg(F.avg(value).alias("_m"), F.stddev_samp(value).alias("_s"))
-    normal = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(NormalDist().inv_cdf(p)).alias("normal_quantile"),
-                                F.col(n).alias("_x")) for n, p in probs.items()])
-    long = q.join(mom, keyed).select(*keyed, "_m", "_s", F.inline(normal))
-    out = long.select(*keyed, "p", F.try_divide(F.col("_x") - F.col("_m"), F.col("_s")).alias("sample_quantile"),
-                      "normal_quantile")
+    mom = rows.groupBy(*keyed).agg(F.count("*").alias("_n"), F.avg("_v").alias("_m"), F.stddev_samp("_v").alias("_s"))
+    counts = rows.groupBy(*keyed, "_v").agg(F.count("*").alias("c"))
+    filled = weight_below(counts, keyed, "_v", ["c"]).join(mom, keyed)
+
+    def place(i):
+        return i / F.lit(float(points + 1)) * (F.col("_n") - 1)
+
+    def holds(position):
+        return (position >= F.col("c_below")) & (position < F.col("c_below") + F.col("c"))
+
+    asked = F.filter(F.sequence(F.lit(1), F.lit(points)), lambda i: holds(F.floor(place(i))) | holds(F.ceil(place(i))))
+    ends = filled.select("*", F.explode(asked).alias("_i"))
+    ends = ends.groupBy(*keyed, "_i").agg(F.min("_v").alias("_low"), F.max("_v").alias("_high"),
+                                          *[F.first(c).alias(c) for c in ("_n", "_m", "_s")])
+    at = place(F.col("_i"))
+    quantile = F.col("_low") + (F.col("_high") - F.col("_low")) * (at - F.floor(at))
+    normal = F.array(*[F.lit(NormalDist().inv_cdf(i / (points + 1))) for i in range(1, points + 1)])
+    out = ends.select(*keyed, (F.col("_i") / F.lit(float(points + 1))).alias("p"),
+                      F.try_divide(quantile - F.col("_m"), F.col("_s")).alias("sample_quantile"),
+                      F.element_at(normal, F.col("_i")).alias("normal_quantile"))
     return out.drop("_all") if not by else out
 
 
