@@ -241,7 +241,8 @@ FROM g LEFT JOIN dev USING (user_pseudo_id) LEFT JOIN ctry USING (user_pseudo_id
 
 
 def _user_items(spark, base):
-    items = W.flatten_events(read_table(spark, base, "web_events"), columns=["user_pseudo_id"],
+    # Only distinct categories are counted, so repeated hits may stay and nothing is shuffled here.
+    items = W.flatten_events(read_table(spark, base, "web_events"), columns=["user_pseudo_id"], dedupe=False,
                              extra={"items": F.col("items")})
     return items.select("user_pseudo_id", F.explode("items.item_category").alias("item_category"))
 
