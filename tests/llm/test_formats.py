@@ -114,3 +114,13 @@ def test_odd_pages(spark):
     got = [r[0] for r in spark.createDataFrame([(p,) for p in pages], "html string").select(visible_text("html")).collect()]
     assert got[:4] == ["", "", "plain", "cell"] and got[4].startswith("a") and got[5].split() == ["x", "y"]
     assert got[6] == "- one\ntwo"
+
+
+def test_inline_styles_hide_only_what_they_name():
+    for style in ("backface-visibility: hidden", "background: url(a;display:none)", "display: none; display: block", "--display:none"):
+        assert render(f'a <b style="{style}">b</b> c') == "a b c"
+    for style in ("color: red; DISPLAY : None", "visibility:hidden !important; visibility: visible", "display/**/:none"):
+        assert render(f'a <b style="{style}">b</b> c') == "a c"
+    assert render("""<div style="visibility: hidden">no <p style="visibility: visible">yes <i>too</i></p> no</div>end""") == "yes too\n\nend"
+    assert render("""<div style="display: none">no <p style="visibility: visible">no</p></div>end""") == "end"
+    assert render("""<ol><li style="visibility: hidden">no<li>b</ol><table><tr><td style="visibility: hidden">no<td>x""") == "2. b\n\nx"

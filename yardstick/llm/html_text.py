@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,15 +26,28 @@ IMPLIED_ENDS = {
 }
 IMPLIED_ENDS = {k: (set(a.split()), set(b.split())) for k, (a, b) in IMPLIED_ENDS.items()}
 _PARAGRAPH = ({"p"}, set("table td th caption button".split()))
-_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+# Comments, strings and arguments in styles, where colons and semicolons separate nothing.
+_OPAQUE = re.compile(r"""/\*.*?(?:\*/|$)|"[^"]*"|'[^']*'|\([^()]*\)""", re.S)
 _SPACES, WIDEST = re.compile(r"[ \t\n\r\f]+"), 60
 
 
+class _Element(NamedTuple):
+    """An open element. Its own text shows if it is ``visible``."""
+
+    tag: str = ""
+    hides: bool = False
+    box: bool = False
+    visible: bool = True
+
+
+_PAGE = _Element()
+
+
 class _Box:
     """Text lines of one element that is laid out for itself; None stands for a blank line to keep."""
 
-    def __init__(self, tag: str, attributes: dict):
-        self.tag, self.attributes, self.lines, self.line = tag, attributes, [], []
+    def __init__(self, tag: str, attributes: dict, visible: bool = True):
+        self.tag, self.attributes, self.visible, self.lines, self.line = tag, attributes, visible, [], []
         self.rows, self.spans, self.number = [], {}, None
 
 
@@ -53,14 +67,18 @@ class PageRenderer(HTMLParser):
             self._end_within(*_PARAGRAPH)
             self._break(self._is_spaced(tag))
         if tag in VOID:
-            if tag == "br" and not self.hidden:
+            if tag == "br" and self._shows():
                 self._break(False, always=True)
             elif tag == "input" and attributes.get("type", "text").lower() in ("submit", "button", "reset", "text"):
                 self.handle_data(f" {attributes.get('value') or ''} ")
             return
-        hides = tag in UNSEEN or "hidden" in attributes or bool(_HIDING.search(attributes.get("style") or ""))
+        parent = self._innermost()
+        display, visibility = _shown_by_style(attributes.get("style") or "")
+        hides = (tag in UNSEEN or "hidden" in attributes or display == "none"
+                 or visibility == "collapse" and tag in ("tr", "tbody", "thead", "tfoot"))
         box = tag in OWN_BOX and not (self.hidden or hides)
-        self.open.append((tag, hides, box))
+        visible = visibility in ("visible", "initial") or parent.visible and visibility not in ("hidden", "collapse")
+        self.open.append(_Element(tag, hides, box, visible))
         self.counts[tag] += 1
         self.hidden += hides
         self.kept += tag in ("pre", "textarea")
@@ -70,7 +88,7 @@ class PageRenderer(HTMLParser):
         if tag == "tr" and self.boxes[-1].tag == "table":
             self._new_row(self.boxes[-1])
         if box:
-            self.boxes.append(_Box(tag, attributes))
+            self.boxes.append(_Box(tag, attributes, visible))
 
     def handle_endtag(self, tag):
         if tag == "p" and not self.counts["p"]:
@@ -83,7 +101,7 @@ class PageRenderer(HTMLParser):
         self.handle_starttag(tag, attrs)  # a slash closes nothing in HTML
 
     def handle_data(self, data):
-        if self.hidden:
+        if not self._shows():
             return
         if self.kept:
             first, *rest = data.replace("\r\n", "\n").split("\n")
@@ -101,6 +119,13 @@ class PageRenderer(HTMLParser):
         self._break(False)
         return "\n".join(_settled(self.boxes[0].lines))
 
+    def _innermost(self) -> _Element:
+        return self.open[-1] if self.open else _PAGE
+
+    def _shows(self) -> bool:
+        """Whether text at this place can be seen."""
+        return not self.hidden and self._innermost().visible
+
     def _is_spaced(self, tag: str) -> bool:
         """Whether blank lines surround the element; lists within list items have none."""
         return tag in SPACED and not (tag in ("ul", "ol") and self.boxes[-1].tag == "li")
@@ -121,7 +146,7 @@ class PageRenderer(HTMLParser):
             self._end_last()
 
     def _end_last(self) -> None:
-        tag, hides, box = self.open.pop()
+        tag, hides, box, _ = self.open.pop()
         self.counts[tag] -= 1
         if tag in BLOCKS:
             self._break(self._is_spaced(tag))
@@ -154,6 +179,8 @@ class PageRenderer(HTMLParser):
                 value = box.attributes.get("value") or ""
                 into.number = int(value) if re.fullmatch(r"-?\d{1,9}", value) else into.number + 1
                 mark = f"{into.number}. "
+            if not box.visible:
+                mark = " " * len(mark)
             into.lines += [(mark if i == 0 else " " * len(mark)) + x if x or i == 0 else x for i, x in enumerate(lines)]
         else:
             indent = "  " if box.tag in ("dd", "blockquote") else ""
@@ -179,6 +206,20 @@ class PageRenderer(HTMLParser):
                 table.spans[c] = down - 1
 
 
+def _shown_by_style(style: str) -> tuple[str, str]:
+    """The values of ``display`` and ``visibility`` that an element states for itself, empty where it states none.
+
+    Of several declarations the last counts, but important ones come first."""
+    found = {"display": ("", False), "visibility": ("", False)}
+    for declaration in _OPAQUE.sub(" ", style).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        value, _, rank = value.partition("!")
+        name, value, important = name.strip(), value.strip(), rank.strip() == "important"
+        if name in found and value and important >= found[name][1]:
+            found[name] = value, important
+    return found["display"][0], found["visibility"][0]
+
+
 def _settled(lines: list[str | None]) -> list[str]:
     """Lines with each wish for blank lines as one blank line, and none at either end."""
     out: list[str] = []
