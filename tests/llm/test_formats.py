@@ -124,3 +124,13 @@ def test_inline_styles_hide_only_what_they_name():
     assert render("""<div style="visibility: hidden">no <p style="visibility: visible">yes <i>too</i></p> no</div>end""") == "yes too\n\nend"
     assert render("""<div style="display: none">no <p style="visibility: visible">no</p></div>end""") == "end"
     assert render("""<ol><li style="visibility: hidden">no<li>b</ol><table><tr><td style="visibility: hidden">no<td>x""") == "2. b\n\nx"
+
+
+def test_drawings_show_their_labels_and_end_in_time():
+    assert render('a<svg class="icon"/> b<p>c') == "a b\n\nc"
+    assert render('a <svg><title>no</title><defs><text>no</text></defs><g>no<path d="M0"/><text x=1>one<tspan>s</tspan>'
+                  '</text><text>two</text></g><text display="none">no</text></svg> b') == "a ones two b"
+    assert render("<svg><path><circle><p>after") == "after"
+    assert render("<svg><g/><foreignObject><div/>in <b>it</b></foreignObject></svg>") == "in it"
+    assert render('<math><mi style="display: none"/><mi>x</mi></math> y') == "x y"
+    assert render("<div hidden/>no</div>yes") == "yes"

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("script style template noscript title iframe object canvas svg audio video datalist".split())
+UNSEEN = set("script style template noscript title iframe object canvas audio video datalist".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = SPACED | set("""address article aside body caption center dd details dialog div dt fieldset figcaption footer form
     header html legend li main menu nav optgroup option section summary tbody td tfoot th thead tr""".split())
@@ -28,15 +28,25 @@ IMPLIED_ENDS = {k: (set(a.split()), set(b.split())) for k, (a, b) in IMPLIED_END
 _PARAGRAPH = ({"p"}, set("table td th caption button".split()))
 # Comments, strings and arguments in styles, where colons and semicolons separate nothing.
 _OPAQUE = re.compile(r"""/\*.*?(?:\*/|$)|"[^"]*"|'[^']*'|\([^()]*\)""", re.S)
+# Parts of SVG that are not drawn where they stand, and those of SVG and MathML that contain HTML.
+UNDRAWN = set("defs symbol desc metadata clippath mask marker pattern".split())
+HTML_WITHIN = {"svg": set("foreignobject desc title".split()), "math": set("mi mo mn ms mtext".split())}
+# Start tags that end all open elements of SVG and MathML around them.
+LEAVING = set("""b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu
+    meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var""".split())
 _SPACES, WIDEST = re.compile(r"[ \t\n\r\f]+"), 60
 
 
 class _Element(NamedTuple):
-    """An open element. Its own text shows if it is ``visible``."""
+    """An open element. ``kind`` and ``within`` are "svg", "math" or, for HTML, empty: what the element is
+    and what it contains. Its own text shows if it is ``drawn`` and ``visible``."""
 
     tag: str = ""
     hides: bool = False
     box: bool = False
+    kind: str = ""
+    within: str = ""
+    drawn: bool = True
     visible: bool = True
 
 
@@ -61,6 +71,9 @@ class PageRenderer(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         attributes = dict(attrs)
+        if tag in LEAVING or tag == "font" and attributes.keys() & {"color", "face", "size"}:
+            while self._innermost().within:
+                self._end_last()
         if tag in IMPLIED_ENDS:
             self._end_within(*IMPLIED_ENDS[tag])
         if tag in BLOCKS and tag not in ("html", "body"):
@@ -73,12 +86,18 @@ class PageRenderer(HTMLParser):
                 self.handle_data(f" {attributes.get('value') or ''} ")
             return
         parent = self._innermost()
-        display, visibility = _shown_by_style(attributes.get("style") or "")
-        hides = (tag in UNSEEN or "hidden" in attributes or display == "none"
+        kind = tag if tag in ("svg", "math") else parent.within
+        display, visibility = _shown_by_style(attributes, kind)
+        hides = (tag in UNSEEN or "hidden" in attributes or display == "none" or kind == "svg" and tag in UNDRAWN
                  or visibility == "collapse" and tag in ("tr", "tbody", "thead", "tfoot"))
         box = tag in OWN_BOX and not (self.hidden or hides)
+        within = "" if tag in HTML_WITHIN.get(kind, ()) or tag == "annotation-xml" and "html" in (
+            attributes.get("encoding") or "").lower() else kind
+        drawn = kind != "svg" or tag in ("text", "foreignobject") or tag != "svg" and parent.kind == "svg" and parent.drawn
         visible = visibility in ("visible", "initial") or parent.visible and visibility not in ("hidden", "collapse")
-        self.open.append(_Element(tag, hides, box, visible))
+        if kind == "svg" and (tag == "text" or tag == "tspan" and attributes.keys() & {"x", "y"}):
+            self._space()  # it has a place of its own
+        self.open.append(_Element(tag, hides, box, kind, within, drawn, visible))
         self.counts[tag] += 1
         self.hidden += hides
         self.kept += tag in ("pre", "textarea")
@@ -98,7 +117,9 @@ class PageRenderer(HTMLParser):
             self._end_within({tag}, barrier - {tag}, once=True)
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)  # a slash closes nothing in HTML
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID and self._innermost().kind:  # a slash closes nothing in HTML
+            self._end_last()
 
     def handle_data(self, data):
         if not self._shows():
@@ -124,7 +145,12 @@ class PageRenderer(HTMLParser):
 
     def _shows(self) -> bool:
         """Whether text at this place can be seen."""
-        return not self.hidden and self._innermost().visible
+        element = self._innermost()
+        return not self.hidden and element.drawn and element.visible
+
+    def _space(self) -> None:
+        if not self.hidden:
+            self.boxes[-1].line.append(" ")
 
     def _is_spaced(self, tag: str) -> bool:
         """Whether blank lines surround the element; lists within list items have none."""
@@ -146,8 +172,10 @@ class PageRenderer(HTMLParser):
             self._end_last()
 
     def _end_last(self) -> None:
-        tag, hides, box, _ = self.open.pop()
+        tag, hides, box, kind, *_ = self.open.pop()
         self.counts[tag] -= 1
+        if kind == "svg" and tag == "text":
+            self._space()
         if tag in BLOCKS:
             self._break(self._is_spaced(tag))
         self.kept -= tag in ("pre", "textarea")
@@ -206,17 +234,18 @@ class PageRenderer(HTMLParser):
                 table.spans[c] = down - 1
 
 
-def _shown_by_style(style: str) -> tuple[str, str]:
+def _shown_by_style(attributes: dict, kind: str) -> tuple[str, str]:
     """The values of ``display`` and ``visibility`` that an element states for itself, empty where it states none.
 
-    Of several declarations the last counts, but important ones come first."""
-    found = {"display": ("", False), "visibility": ("", False)}
-    for declaration in _OPAQUE.sub(" ", style).lower().split(";"):
-        name, _, value = declaration.partition(":")
-        value, _, rank = value.partition("!")
-        name, value, important = name.strip(), value.strip(), rank.strip() == "important"
-        if name in found and value and important >= found[name][1]:
-            found[name] = value, important
+    Of several declarations the last counts, but important ones come first. SVG also has both as attributes."""
+    found = {k: ((attributes.get(k) or "").strip().lower() if kind == "svg" else "", False) for k in ("display", "visibility")}
+    if style := attributes.get("style"):
+        for declaration in _OPAQUE.sub(" ", style).lower().split(";"):
+            name, _, value = declaration.partition(":")
+            value, _, rank = value.partition("!")
+            name, value, important = name.strip(), value.strip(), rank.strip() == "important"
+            if name in found and value and important >= found[name][1]:
+                found[name] = value, important
     return found["display"][0], found["visibility"][0]
 
 
