@@ -444,7 +444,8 @@ def default_feature_importance(spark: SparkSession, base: str) -> DataFrame:
     return table.withColumn("rank", F.row_number().over(rank))
 
 
-ROBUSTNESS_SHIFTS = ["gaussian", "scale_shift", "lognormal", "mask", "drop_minority"]
+ROBUSTNESS_SHIFTS = ["gaussian", "scale_shift", "lognormal", "mask", "mask_above_median", "remove_features",
+                     "drop_minority", "redraw_and_flip"]
 ROBUSTNESS_INTENSITIES = [0.0, 0.1, 0.2, 0.3, 0.4, 0.5]
 
 
@@ -477,12 +478,15 @@ def default_model_robustness(spark: SparkSession, base: str) -> DataFrame:
     """How default models trained on the earliest 85% of resolved loans hold up
     on the later 15% when its inputs are shifted: AUC and accuracy of a
     logistic model and a random forest per shift and intensity, the AUC
-    retained against the unshifted hold-out, and its area over intensity."""
+    retained against the unshifted hold-out, and its area over intensity.
+    Removed and redrawn are the five inputs that matter most to the forest."""
     from yardstick.operators import robustness as RB
 
     models, test, sd = _robustness_setup(spark, base)
+    weights = models["random_forest"].stages[-1].featureImportances.toArray()
+    ranked = [c for _, c in sorted(zip(-weights, MODEL_COLUMNS, strict=True))][:5]
     stacked = RB.scenarios(test, "id", "defaulted", MODEL_COLUMNS, ROBUSTNESS_SHIFTS, ROBUSTNESS_INTENSITIES, sd,
-                           minority=1)
+                           minority=1, ranked=ranked)
     return RB.rank_robustness(RB.robustness_sweep(models, stacked, "defaulted"), "auc")
 
 
