@@ -64,7 +64,8 @@ def test_language_on_texts_that_were_not_learned(spark):
 
 
 def brute_share(item, text):
-    own, other = Words(item).shingles(), Words(text).shingles()
+    size = count if (count := len(Words(item).starts)) in (3, 4) else 5
+    own, other = Words(item).shingles(size), Words(text).shingles(size)
     return len(own & other) / len(own)
 
 
@@ -88,6 +89,10 @@ def test_items_in_documents_match_brute_force(spark):
     want = {(d, i): s for d, text in docs for i, item in items if item and Words(item).shingles()
             if (s := brute_share(item, text)) >= 0.8}
     assert got == want and (500, 0) in want and (None, 20) in want
+    short = spark.createDataFrame([(1, "Kalo, mitu re"), (2, "re san pel dor"), (3, "san pel"), (4, "san")], "item_id long, text string")
+    texts = [(1, "a b kalo mitu re san pel dor c"), (2, "kalo mitu x re san pel"), (3, "san pel"), (4, "re san pel dor")]
+    found = find_contained(spark.createDataFrame(texts, "id long, text string"), "id", "text", short).collect()
+    assert sorted((r.id, r.item) for r in found) == [(1, 1), (1, 2), (3, 3), (4, 2)]
     kept = drop_contaminated(documents, "text", benchmark)
     assert kept.columns == documents.columns
     assert sorted(r.id for r in kept.collect()) == sorted(d for d, _ in docs if d is not None and all(k != d for k, _ in want))

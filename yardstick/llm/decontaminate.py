@@ -1,6 +1,7 @@
 """Find test items of a benchmark inside documents, however long the documents are.
 
-An item is found where a document has at least ``share`` of the item's five-word shingles. Documents
+An item is found where a document has at least ``share`` of the item's five-word shingles; an item of
+three or four words, where the document has these words in a row. Documents
 are cut into overlapping windows whose length suits the items of one size class, so a short item
 fills a good part of some window; windows and items that agree in any of 64 MinHash values are
 candidates, and each candidate is verified on the words themselves, over the whole document.
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from yardstick.llm.storage import hash_share, small_batches, store
 
-WORDS, HASHES, FINEST = 5, 64, 16
+WORDS, FEWEST, HASHES, FINEST = 5, 3, 64, 16
 _BASE, _JOIN = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 _random = np.random.default_rng(2718)
 _FACTORS = _random.integers(0, 1 << 31, HASHES, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -54,23 +55,27 @@ class Words:
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.starts, self.ends = edges[::2], edges[1::2]
 
-    def shingle_hashes(self) -> np.ndarray:
-        """A 32-bit hash of every run of five words; of the whole sequence if there are fewer."""
+    def run_length(self) -> int:
+        """How many words in a row to compare if this text is an item."""
+        return len(self.starts) if FEWEST <= len(self.starts) < WORDS else WORDS
+
+    def shingle_hashes(self, size: int = WORDS) -> np.ndarray:
+        """A 32-bit hash of every run of ``size`` words; of the whole sequence if there are fewer."""
         if not len(self.starts):
             return np.zeros(0, np.uint32)
         up, down = _power_tables(len(self.codes))
         sums = np.concatenate([[np.uint64(0)], np.cumsum((self.codes + np.uint64(1)) * up[:len(self.codes)])])
         words = (sums[self.ends] - sums[self.starts]) * down[self.starts]
         words = (words ^ (words >> np.uint64(29))) * _JOIN
-        size = min(WORDS, len(words))
+        size = min(size, len(words))
         joined = np.full(len(words) - size + 1, size, np.uint64)
         for k in range(size):
             joined = joined * _JOIN + words[k:len(words) - size + 1 + k]
         return ((joined ^ (joined >> np.uint64(31))) * _JOIN >> np.uint64(32)).astype(np.uint32)
 
-    def shingles(self) -> set[tuple[str, ...]]:
+    def shingles(self, size: int = WORDS) -> set[tuple[str, ...]]:
         words = [self.text[a:b] for a, b in zip(self.starts, self.ends, strict=True)]
-        size = min(WORDS, len(words))
+        size = min(size, len(words))
         return set(zip(*(words[k:] for k in range(size)), strict=False)) if size else set()
 
 
@@ -85,7 +90,7 @@ def _block_minima(hashes: np.ndarray, part: int = 1 << 14) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """A bounded number of benchmark items, by size class.
+    """A bounded number of benchmark items, by run length and size class.
 
     ``stride`` 1 holds items of fewer than eight shingles, which are looked up shingle by shingle;
     others have the least stride (16, 32, 64 ...) that is 1.25 times their size or more, and
@@ -104,9 +109,13 @@ class ItemIndex:
         return [Words(t).shingles() for t in self.texts]
 
     @cached_property
-    def classes(self) -> dict[int, tuple[np.ndarray, dict]]:
-        """By stride: a table of which hash values occur at all, and the items of each value."""
-        found: dict[int, dict] = {}
+    def run_lengths(self) -> list[int]:
+        return [Words(t).run_length() for t in self.texts]
+
+    @cached_property
+    def classes(self) -> dict[tuple[int, int], tuple[np.ndarray, dict]]:
+        """By stride and run length: a table of which hash values occur at all, and the items of each value."""
+        found: dict[tuple[int, int], dict] = {}
         for i, text in enumerate(self.texts):
             hashes, stride = np.unique(Words(text).shingle_hashes()), 1
             if len(hashes) >= 8:
@@ -115,12 +124,12 @@ class ItemIndex:
                     stride *= 2
             values = enumerate((hashes * _FACTORS + _OFFSETS).min(axis=1)) if stride > 1 else ((0, h) for h in hashes)
             for k, value in values:
-                found.setdefault(stride, {}).setdefault((k, int(value)), []).append(i)
+                found.setdefault((stride, self.run_lengths[i]), {}).setdefault((k, int(value)), []).append(i)
         out = {}
-        for stride, items in found.items():
+        for kind, items in found.items():
             table = np.zeros(1 << 22, bool)
             table[[self._cell(np.uint32(v), k) for k, v in items]] = True
-            out[stride] = table, items
+            out[kind] = table, items
         return out
 
     @staticmethod
@@ -134,11 +143,11 @@ class ItemIndex:
         if not len(hashes) or not self.classes:
             return []
         near: set[int] = set()
-        minima = _block_minima(hashes) if max(self.classes) > 1 else None
-        for stride in sorted(self.classes):
-            table, items = self.classes[stride]
+        minima = _block_minima(hashes) if max(self.classes)[0] > 1 else None
+        for stride, size in sorted(self.classes):
+            table, items = self.classes[stride, size]
             if stride == 1:
-                values = hashes[None, :]
+                values = (hashes if size == WORDS else words.shingle_hashes(size))[None, :]
             else:
                 steps = np.arange(0, minima.shape[1], stride // FINEST)
                 parts = np.minimum.reduceat(minima, steps, axis=1)
@@ -148,8 +157,8 @@ class ItemIndex:
                 near.update(items.get((int(k), int(values[k, at])), ()))
         if not near:
             return []
-        own = words.shingles()
-        shares = [(i, len(self.shingles[i] & own) / len(self.shingles[i])) for i in sorted(near)]
+        own = {size: words.shingles(size) for size in {self.run_lengths[i] for i in near}}
+        shares = [(i, len(self.shingles[i] & own[self.run_lengths[i]]) / len(self.shingles[i])) for i in sorted(near)]
         return [(self.ids[i], share) for i, share in shares if share >= self.share]
 
 
@@ -185,8 +194,8 @@ def find_contained(documents: DataFrame, key: str, text: str, items: DataFrame,
                    item_text: str = "text", share: float = 0.8) -> DataFrame:
     """One row (``key``, ``item``, ``share``) for each document and item that it contains.
 
-    Null and empty texts contain nothing. An item of fewer than five words is found only in a text
-    that has exactly its words. Equal items are all reported, repeated documents once each."""
+    Null and empty texts contain nothing. An item of one or two words, which ordinary texts
+    have by chance, is found only in a text that has exactly its words. Equal items are all reported, repeated documents once each."""
     small_batches(documents.sparkSession)
     found = None
     for index in item_blocks(items, item, item_text, share):
