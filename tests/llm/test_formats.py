@@ -52,7 +52,7 @@ def test_archives_read_back(spark):
         revisit = key in (1, 2)
         assert (r.payload_bytes, r.payload_digest) == (len(data), hashlib.sha1(data).hexdigest())
         assert (r.record_type, r.refers_to) == (("revisit", "8") if revisit else ("response", None))
-        assert r.payload == (None if revisit else data) and r.digest_ok == (None if revisit else True)
+        assert r.payload == (None if revisit else data) and r.digest_ok
     assert got["3"].target_uri is None and len(got) == len(rows)
     assert read_archives(write_archives(table.limit(0), "id", "url", "html")).count() == 0
 
@@ -69,6 +69,22 @@ def test_damaged_archives():
     assert not next(read_records(io.BytesIO(zlib.compress(changed, wbits=31))))["digest_ok"]
 
 
+def test_block_digests_are_checked():
+    def ok(record, *changes):
+        data = zlib.decompress(record, 31)
+        for old, new in changes:
+            assert old in data
+            data = data.replace(old, new)
+        return next(read_records(io.BytesIO(zlib.compress(data, wbits=31))))["digest_ok"]
+
+    page, revisit = pack_record(1, "u", b"payload", None, "d"), pack_record(2, "u", b"payload", 1, "d")
+    no_block, no_payload = (b"WARC-Block-Digest", b"X-B"), (b"WARC-Payload-Digest", b"X-P")
+    damage = (b"200 OK", b"200 KO")
+    assert ok(page) is ok(revisit) is ok(page, no_payload) is ok(page, no_block) is True
+    assert ok(page, damage) is ok(revisit, damage) is ok(page, no_payload, damage) is False
+    assert ok(page, no_block, no_payload) is ok(revisit, no_block) is None
+
+
 def scores(text, known):
     """The scores of all segmentations, by trying every piece at the start."""
     return [0.0] if not text else [known[text[:k]] + s for k in range(1, len(text) + 1) if text[:k] in known

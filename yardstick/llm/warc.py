@@ -85,8 +85,8 @@ def read_records(stream) -> Iterator[dict]:
     """The records of an archive, in order, holding one at a time.
 
     ``payload_digest`` is the hexadecimal SHA-1 that the record states, or that of the payload if it
-    states none; ``digest_ok`` tells whether payload and statement agree (null without a payload of
-    its own, as in revisits). Raises EOFError where the archive is cut off, ValueError where a member is no
+    states none; ``digest_ok`` tells whether the digests that the record states of its block and of a
+    payload of its own are right (null if it states none that can be checked). Raises EOFError where the archive is cut off, ValueError where a member is no
     record."""
     data = stream.read(CHUNK)
     while data:
@@ -97,20 +97,34 @@ def read_records(stream) -> Iterator[dict]:
         block, http = member.take(int(fields["content-length"])), {}
         if member.take(len(END)) != END:
             raise ValueError("a record does not end where its length says")
+        checks = [_agrees(fields.get("warc-block-digest"), block)]
         if fields.get("content-type", "").startswith("application/http"):
             head, _, block = block.partition(END)
             http = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("latin-1").split("\r\n")[1:])}
         revisit, stated = fields.get("warc-type") == "revisit", fields.get("warc-payload-digest", "").removeprefix("sha1:")
         stated = base64.b32decode(stated).hex() if len(stated) == 32 else stated.lower()
         own = None if revisit else hashlib.sha1(block).hexdigest()
+        if not revisit:
+            checks.append(_agrees(fields.get("warc-payload-digest"), block))
+        checks = [c for c in checks if c is not None]
         yield {"record_id": _plain(fields.get("warc-record-id")), "record_type": fields.get("warc-type"),
                "target_uri": fields.get("warc-target-uri"), "refers_to": _plain(fields.get("warc-refers-to")),
                "payload_bytes": int(http.get("content-length", 0)) if revisit else len(block),
-               "payload_digest": stated or own, "digest_ok": None if revisit else own == (stated or own),
+               "payload_digest": stated or own, "digest_ok": all(checks) if checks else None,
                "payload": None if revisit else block}
         data = member.rest() or stream.read(CHUNK)
 
 
+def _agrees(stated: str | None, data: bytes) -> bool | None:
+    """Whether ``data`` has the digest ``stated``, in base 32 or hexadecimal; null without one of a known kind."""
+    kind, _, value = (stated or "").rpartition(":")
+    kind = kind.lower().replace("-", "") or "sha1"
+    if not value or kind not in ("md5", "sha1", "sha224", "sha256", "sha384", "sha512"):
+        return None
+    own = hashlib.new(kind, data).digest()
+    return value.lower().rstrip("=") in (own.hex(), base64.b32encode(own).decode().lower().rstrip("="))
+
+
 def _plain(identity: str | None) -> str | None:
     return unquote(identity.strip("<>").removeprefix(_ID)) if identity else None
 
