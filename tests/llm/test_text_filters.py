@@ -63,6 +63,18 @@ def test_language_on_texts_that_were_not_learned(spark):
     assert fit_language(table.limit(0), "id", "text", "lang").predict(["kalo"])[0] == ["und"]
 
 
+def test_languages_of_rare_scripts_keep_their_letters(spark):
+    """Many languages share a large set of characters; one has a script of its own."""
+    rng, rows = random.Random(4), []
+    for n in range(12):
+        letters = [chr(0x4E00 + rng.randrange(6000)) for _ in range(3000)]
+        rows += [(len(rows) + i, "".join(rng.choices(letters, k=1500)), f"a{n:02}") for i in range(4)]
+    rows += [(1000 + i, "".join(rng.choices("ႠႡႢႣႤႥႦ", k=30)), "zz") for i in range(4)]
+    model = fit_language(spark.createDataFrame(rows, "id long, text string, lang string"), "id", "text", "lang", landmarks=40)
+    assert len(model.kernel.grams) > 16_384
+    assert model.predict(["ႠႡႢႣ", "ႥႦႠ ႤႡ"])[0] == ["zz", "zz"]
+
+
 def brute_share(item, text):
     size = count if (count := len(Words(item).starts)) in (3, 4) else 5
     own, other = Words(item).shingles(size), Words(text).shingles(size)

@@ -7,7 +7,6 @@ regression per language is fitted; texts are scored in batches by matrix product
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,7 +24,7 @@ UNKNOWN = "und"
 
 @dataclass
 class LandmarkKernel:
-    """``grams``: hashes of the n-grams that count; ``has``: whether each landmark has each of them."""
+    """``grams``: hashes of all n-grams of the landmarks; ``has``: whether each landmark has each of them."""
 
     grams: np.ndarray
     has: np.ndarray
@@ -38,22 +37,27 @@ class LandmarkKernel:
         return GramTable(self.grams, ORDERS, BITS)
 
     @cached_property
-    def scaled(self) -> np.ndarray:
-        sizes = np.sqrt(np.maximum(self.has.sum(axis=0), 1))
-        return (self.has / sizes).astype(np.float32)
+    def sizes(self) -> np.ndarray:
+        return np.sqrt(np.maximum(self.has.sum(axis=0), 1)).astype(np.float32)
 
-    def compare(self, texts: list[str], batch: int = 64) -> np.ndarray:
-        """Normalised kernel of every text with every landmark."""
+    def compare(self, texts: list[str], cells: int = 1 << 20) -> np.ndarray:
+        """Normalised kernel of every text with every landmark, ``cells`` n-grams of texts at a time."""
         out = np.zeros((len(texts), self.has.shape[1]), np.float32)
+        batch = max(1, cells // max(1, len(self.grams)))
         for at in range(0, len(texts), batch):
-            part = texts[at:at + batch]
-            rows = np.zeros((len(part), len(self.grams)), np.float32)
-            for i, text in enumerate(part):
-                found = self.table.present(text)
-                rows[i, found] = 1 / np.sqrt(max(len(found), 1))
-            out[at:at + batch] = rows @ self.scaled
+            part = [self.table.present(t) for t in texts[at:at + batch]]
+            used = np.unique(np.concatenate(part))
+            rows = np.zeros((len(part), len(used)), np.float32)
+            for row, found in zip(rows, part, strict=True):
+                row[np.searchsorted(used, found)] = 1 / np.sqrt(max(len(found), 1))
+            out[at:at + batch] = rows @ self.has[used].astype(np.float32) / self.sizes
         return out
 
+    def among(self, step: int = 1 << 16) -> np.ndarray:
+        """Normalised kernel of the landmarks with each other."""
+        parts = (self.has[at:at + step].astype(np.float32) for at in range(0, len(self.has), step))
+        return sum((p.T @ p).astype(float) for p in parts) / np.outer(self.sizes, self.sizes)
+
 
 @dataclass
 class LanguageModel:
@@ -76,11 +80,11 @@ class LanguageModel:
 
 
 def fit_language(rows: DataFrame, key: str, text: str, language: str, per_language: int = 1500,
-                 landmarks: int = 200, vocabulary: int = 16_384, ridge: float = 1e-3, seed: int = 7) -> LanguageModel:
+                 landmarks: int = 200, ridge: float = 1e-3, seed: int = 7) -> LanguageModel:
     """Fit on at most about ``per_language`` rows of each language, chosen by a hash of ``key``.
 
-    About ``landmarks`` of them, equally many of each language, serve as landmarks, and the
-    ``vocabulary`` n-grams that most landmarks have count in the kernel. Rows without language or
+    About ``landmarks`` of them, equally many of each language and one at least, serve as landmarks,
+    and all their n-grams count in the kernel, so that no script is left out. Rows without language or
     without a letter are left out. With one language every text with a letter gets it; with none,
     every text gets ``und``."""
     small_batches(rows.sparkSession)
@@ -90,8 +94,8 @@ def fit_language(rows: DataFrame, key: str, text: str, language: str, per_langua
     if len(languages) < 2:
         return LanguageModel(languages, None, None)
     sample = store(sample, "language-sample")
-    kernel = _choose_landmarks(sample, landmarks, {k: min(per_language, n) for k, n in totals.items()}, vocabulary)
-    shared = rows.sparkSession.sparkContext.broadcast(kernel)  # at most landmarks x vocabulary bytes
+    kernel = _choose_landmarks(sample, max(1, landmarks // len(languages)))
+    shared = rows.sparkSession.sparkContext.broadcast(kernel)  # a byte for each n-gram and landmark
 
     @F.arrow_udf("array<float>")
     def compare(texts: pa.Array) -> pa.Array:
@@ -99,8 +103,7 @@ def fit_language(rows: DataFrame, key: str, text: str, language: str, per_langua
 
     found = sample.select("language", compare("text").alias("near")).toPandas()  # bounded by the sample
     near = np.stack(found.near).astype(float)
-    among = kernel.scaled.T.astype(float) @ kernel.scaled
-    values, vectors = np.linalg.eigh(among)
+    values, vectors = np.linalg.eigh(kernel.among())
     strong = values > 1e-6 * values.max()
     root = vectors[:, strong] / np.sqrt(values[strong])
     mapped = near @ root
@@ -112,7 +115,7 @@ def fit_language(rows: DataFrame, key: str, text: str, language: str, per_langua
 
 def predict_language(rows: DataFrame, model: LanguageModel, text: str) -> Column:
     """A struct (``language``, ``score``) for the whole text in column ``text`` of ``rows``."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)  # at most landmarks x vocabulary bytes
+    shared = rows.sparkSession.sparkContext.broadcast(model)  # a byte for each n-gram and landmark
 
     @F.arrow_udf("language string, score double")
     def predict(texts: pa.Array) -> pa.Array:
@@ -122,20 +125,19 @@ def predict_language(rows: DataFrame, model: LanguageModel, text: str) -> Column
     return predict(F.col(text))
 
 
-def _choose_landmarks(sample: DataFrame, landmarks: int, sizes: dict, vocabulary: int) -> LandmarkKernel:
-    each = max(1, landmarks // len(sizes))
-    shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, each / n))])
+def _choose_landmarks(sample: DataFrame, each: int) -> LandmarkKernel:
+    """A kernel with ``each`` texts of every language (all, where there are fewer) as landmarks."""
+    draw = hash_share(F.struct("key", "text"), 3)
+    drawn = sample.groupBy("language").agg(F.sort_array(F.collect_set(draw)).alias("draws"))  # bounded by the sample
+    last = drawn.select("language", F.get("draws", F.least(F.size("draws"), F.lit(each)) - 1)).collect()
+    limits = F.create_map(*[F.lit(x) for row in last for x in row])
 
     @F.arrow_udf("array<int>")
     def distinct(texts: pa.Array) -> pa.Array:
         return pa.array([np.unique(np.concatenate(char_grams(t, ORDERS, BITS))).astype(np.int32)
                          for t in texts.to_pylist()], pa.list_(pa.int32()))
 
-    chosen = sample.where(hash_share(F.col("key"), 3) < shares[F.col("language")])
-    if not chosen.head(1):
-        chosen = sample
-    sets = [r[0] for r in chosen.select(distinct("text")).limit(2 * landmarks).collect()]
-    common = Counter(g for s in sets for g in s)
-    grams = np.array(sorted(sorted(common, key=lambda g: (-common[g], g))[:vocabulary]), np.int64)
-    has = np.stack([np.isin(grams, s) for s in sets], axis=1)
-    return LandmarkKernel(grams, has)
+    chosen = sample.where(draw <= limits[F.col("language")]).select("text").distinct()
+    sets = [np.array(r[0], np.int64) for r in chosen.select(distinct("text")).collect()]
+    grams = np.unique(np.concatenate(sets))
+    return LandmarkKernel(grams, np.stack([np.isin(grams, s) for s in sets], axis=1))
