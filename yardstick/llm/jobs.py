@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardstick.llm.decontaminate import find_contained
+from yardstick.llm.divergence import source_divergence
 from yardstick.llm.html_text import visible_text
 from yardstick.llm.language import fit_language, predict_language
+from yardstick.llm.licences import find_notices
 from yardstick.llm.pieces import best_segmentations, decoded_text
 from yardstick.llm.sharding import balanced_shards
 from yardstick.llm.simhash import near_duplicates
-from yardstick.llm.storage import small_batches
+from yardstick.llm.storage import small_batches, store
 from yardstick.llm.token_files import read_tokens, write_tokens
 from yardstick.llm.toxicity import fit_toxicity, toxicity_score
+from yardstick.llm.vector_codes import encode_vectors
 from yardstick.llm.vectors import near_vectors
 from yardstick.llm.warc import read_archives, write_archives
 from yardstick.sources.tables import read_table
@@ -104,3 +107,39 @@ def document_pieces(spark: SparkSession, tables: str, model: str | None = None)
     found = documents.withColumn("segmentations", best_segmentations(spark, "text", path, n=2))
     decoded = decoded_text(spark, F.col("segmentations")[0]["ids"], path)
     return found.select("doc_id", "segmentations", (decoded == F.coalesce("text", F.lit(""))).alias("decodes"))
+
+
+def embedding_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding as eight code numbers, with its own error and the error of its label."""
+    coded = encode_vectors(read_table(spark, tables, "embeddings").select("vec_id", "label", "embedding"), "vec_id", "embedding")
+    digits = F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0")))
+    rows = store(coded.rows.select("vec_id", "label", F.array_join(digits, "").alias("code"), "error"), "vector-codes")
+    labels = store(rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(coded.checksum()).alias("codebooks_sha256"))
+
+
+# Phrases by which a document names its own licence.
+STATED_LICENCES = ("under the mit license", "apache license version 2", "cc by nc")
+
+
+def document_licences(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence notices of every document: where the three common statements stand, and all licences found.
+
+    ``score`` is the largest share of a notice that stands in one place, 0 without a notice."""
+    found = find_notices(read_table(spark, tables, "documents").select("doc_id", "text"), "text")
+    stated = F.filter("licence_notices", lambda n: n["phrase"].isin(*STATED_LICENCES))
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(notices["label"])), ",")
+
+    found = found.select("doc_id", F.col("licence_words").alias("n_words"), "licence_notices", stated.alias("stated"))
+    return found.select("doc_id", "n_words", F.size("stated").cast("long").alias("n_base"),
+                        F.array_min("stated.start").alias("first_word"), F.array_max("stated.start").alias("last_word"),
+                        labels(F.col("stated")).alias("base_labels"), labels(F.col("licence_notices")).alias("labels"),
+                        F.coalesce(F.array_max("licence_notices.share"), F.lit(0.0)).alias("score"))
+
+
+def source_term_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each source's word use departs from other sources of its language, and the words behind it."""
+    return source_divergence(read_table(spark, tables, "documents"), "lang", "source", "text")
