@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar arithmetic and runtime re-planning.
 RECOMMENDED_CONF = {
@@ -71,3 +71,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named sub-folder of the checkpoint folder for one run."""
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a table in the checkpoint folder and read back.
+
+    Like ``DataFrame.checkpoint()`` it cuts the lineage and survives lost executors, but it runs the plan only once."""
+    path = os.path.join(run_folder(df.sparkSession, name), "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
