@@ -13,6 +13,7 @@ from yardstick.operators import features as FE
 from yardstick.operators import modelling as M
 from yardstick.operators import quality as Q
 from yardstick.operators import statistics as ST
+from yardstick.operators.oversampling import oversample_between_neighbours
 from yardstick.operators.ranks import average_ranks, exact_quantiles
 from yardstick.session import checkpoint_dir
 from yardstick.sources.tables import read_table
@@ -816,3 +817,14 @@ def amount_income_histogram(spark: SparkSession, base: str) -> DataFrame:
     counts in a 10 x 10 grid of equal-width bins with their edges."""
     loans = clean_loan_book(spark, base)
     return ST.histogram(loans, [], "loan_amnt", 10, "annual_inc", 10)
+
+
+def oversampled_loans(spark: SparkSession, base: str) -> DataFrame:
+    """Real loans without gaps in their numbers, and synthetic ones of the rarer class until both are equally many.
+
+    ``base_id`` and ``neighbour_id`` name the two similar loans between which a synthetic one lies."""
+    numbers = ["loan_amnt", "int_rate", "annual_inc", "dti", "fico_score"]
+    loans = clean_loan_book(spark, base).dropna(subset=numbers).select(
+        "id", *[F.col(c).cast("double").alias(c) for c in numbers], "home_ownership", "purpose", "defaulted")
+    return oversample_between_neighbours(loans, "id", "defaulted", numbers, ["home_ownership", "purpose"]).select(
+        F.col("id").alias("base_id"), "neighbour_id", *numbers, "home_ownership", "purpose", "defaulted")
