@@ -89,11 +89,13 @@ def source_divergence(rows: DataFrame, lang: str, source: str, text: str, least:
     blank = F.lit("")
     rows = rows.select(*[F.coalesce(F.col(c).cast("string"), blank).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))])
     partial = _collapsed(rows).mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
-    counts = store(partial.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "term-counts")
-    terms = store(counts.groupBy("lang", "term").agg(F.sum("n").alias("all_n"), F.sum("docs").alias("docs"))
-                  .where(F.col("docs") >= least).drop("docs"), "kept-terms")
-    counts = store(counts.drop("docs").join(terms, ["lang", "term"]), "kept-counts")
-    langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all_n").alias("lang_total"))
+    # One shuffle by term serves the sums of each source, those of the language and the choice of terms.
+    of_term = Window.partitionBy("lang", "term")
+    counts = partial.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    counts = counts.select("lang", "source", "term", "n", F.sum("n").over(of_term).alias("all_n"), F.sum("docs").over(of_term).alias("docs"),
+                           (F.min("source").over(of_term) == F.col("source")).alias("first"))
+    counts = store(counts.where(F.col("docs") >= least).drop("docs"), "kept-counts")
+    langs = counts.groupBy("lang").agg(F.count_if("first").alias("terms"), F.sum("n").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     zero = F.lit(0).cast("long")
     groups = (rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
