@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("script style template noscript title iframe object canvas audio video datalist".split())
+UNSEEN = set("script style template noscript noframes noembed title iframe object canvas audio video datalist".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = SPACED | set("""address article aside body caption center dd details dialog div dt fieldset figcaption footer form
     header html legend li main menu nav optgroup option section summary tbody td tfoot th thead tr""".split())
@@ -34,12 +35,15 @@ HTML_WITHIN = {"svg": set("foreignobject desc title".split()), "math": set("mi m
 # Start tags that end all open elements of SVG and MathML around them.
 LEAVING = set("""b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu
     meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var""".split())
-_SPACES, WIDEST = re.compile(r"[ \t\n\r\f]+"), 60
+_SPACES = re.compile(r"[ \t\n\r\f]+")
+WIDEST = 60  # characters in a line of a table cell, after which its words go on in the next line
+WIDEST_MARGIN = 1000  # spaces before a cell; columns further right are not aligned
+DEEPEST = 512  # open elements; browsers too add what is nested deeper to the page without nesting it further
 
 
 class _Element(NamedTuple):
     """An open element. ``kind`` and ``within`` are "svg", "math" or, for HTML, empty: what the element is
-    and what it contains. Its own text shows if it is ``drawn`` and ``visible``."""
+    and what it contains. Its own text shows if it is ``drawn`` and ``visible``; of a ``closed`` one only a summary shows."""
 
     tag: str = ""
     hides: bool = False
@@ -48,6 +52,7 @@ class _Element(NamedTuple):
     within: str = ""
     drawn: bool = True
     visible: bool = True
+    closed: bool = False
 
 
 _PAGE = _Element()
@@ -58,7 +63,7 @@ class _Box:
 
     def __init__(self, tag: str, attributes: dict, visible: bool = True):
         self.tag, self.attributes, self.visible, self.lines, self.line = tag, attributes, visible, [], []
-        self.rows, self.spans, self.number = [], {}, None
+        self.rows, self.spans, self.column, self.number = [], [], 0, None
 
 
 class PageRenderer(HTMLParser):
@@ -66,7 +71,8 @@ class PageRenderer(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open, self.counts, self.hidden, self.kept = [], Counter(), 0, 0
+        self.open, self.hidden, self.kept = [], 0, 0
+        self.places = defaultdict(list)  # where in ``open`` each tag stands, ascending
         self.boxes = [_Box("", {})]
 
     def handle_starttag(self, tag, attrs):
@@ -89,16 +95,18 @@ class PageRenderer(HTMLParser):
         kind = tag if tag in ("svg", "math") else parent.within
         display, visibility = _shown_by_style(attributes, kind)
         hides = (tag in UNSEEN or "hidden" in attributes or display == "none" or kind == "svg" and tag in UNDRAWN
-                 or visibility == "collapse" and tag in ("tr", "tbody", "thead", "tfoot"))
-        box = tag in OWN_BOX and not (self.hidden or hides)
+                 or visibility == "collapse" and tag in ("tr", "tbody", "thead", "tfoot")
+                 or tag == "dialog" and "open" not in attributes or parent.closed and tag != "summary")
+        box = tag in OWN_BOX and not (self.hidden or hides) and len(self.open) < DEEPEST
         within = "" if tag in HTML_WITHIN.get(kind, ()) or tag == "annotation-xml" and "html" in (
             attributes.get("encoding") or "").lower() else kind
         drawn = kind != "svg" or tag in ("text", "foreignobject") or tag != "svg" and parent.kind == "svg" and parent.drawn
         visible = visibility in ("visible", "initial") or parent.visible and visibility not in ("hidden", "collapse")
         if kind == "svg" and (tag == "text" or tag == "tspan" and attributes.keys() & {"x", "y"}):
             self._space()  # it has a place of its own
-        self.open.append(_Element(tag, hides, box, kind, within, drawn, visible))
-        self.counts[tag] += 1
+        closed = tag == "details" and "open" not in attributes
+        self.places[tag].append(len(self.open))
+        self.open.append(_Element(tag, hides, box, kind, within, drawn, visible, closed))
         self.hidden += hides
         self.kept += tag in ("pre", "textarea")
         if tag in ("ol", "ul", "menu"):
@@ -110,9 +118,9 @@ class PageRenderer(HTMLParser):
             self.boxes.append(_Box(tag, attributes, visible))
 
     def handle_endtag(self, tag):
-        if tag == "p" and not self.counts["p"]:
+        if tag == "p" and not self.places["p"]:
             self._break(True)
-        elif self.counts[tag] and tag not in VOID:
+        elif self.places[tag] and tag not in VOID:
             barrier = set() if tag in ("table", "html", "body", "td", "th", "tr") else {"td", "th", "table"}
             self._end_within({tag}, barrier - {tag}, once=True)
 
@@ -146,7 +154,7 @@ class PageRenderer(HTMLParser):
     def _shows(self) -> bool:
         """Whether text at this place can be seen."""
         element = self._innermost()
-        return not self.hidden and element.drawn and element.visible
+        return not self.hidden and element.drawn and element.visible and not element.closed
 
     def _space(self) -> None:
         if not self.hidden:
@@ -158,22 +166,16 @@ class PageRenderer(HTMLParser):
 
     def _end_within(self, ends: set[str], barrier: set[str], once: bool = False) -> None:
         """End the outermost open element (or the innermost, ``once``) of the kinds ``ends`` inside the barrier."""
-        if not any(self.counts[t] for t in ends):
-            return
-        found = None
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in ends:
-                found = at
-                if once:
-                    break
-            elif self.open[at][0] in barrier:
-                break
-        while found is not None and len(self.open) > found:
-            self._end_last()
+        floor = max((self.places[t][-1] for t in barrier - ends if self.places[t]), default=-1)
+        inside = [places for t in ends if (places := self.places[t]) and places[-1] > floor]
+        if inside:
+            last = max(p[-1] for p in inside) if once else min(p[bisect_right(p, floor)] for p in inside)
+            while len(self.open) > last:
+                self._end_last()
 
     def _end_last(self) -> None:
         tag, hides, box, kind, *_ = self.open.pop()
-        self.counts[tag] -= 1
+        self.places[tag].pop()
         if kind == "svg" and tag == "text":
             self._space()
         if tag in BLOCKS:
@@ -217,21 +219,28 @@ class PageRenderer(HTMLParser):
 
     @staticmethod
     def _new_row(table: _Box) -> None:
-        table.rows.append({c: [""] for c, left in table.spans.items() if left})
-        table.spans = {c: left - 1 for c, left in table.spans.items() if left > 1}
+        table.rows.append({})
+        table.column = 0
+        table.spans = [span for span in table.spans if span[2] >= len(table.rows)]
 
     def _add_cell(self, table: _Box, attributes: dict, lines: list[str]) -> None:
+        """Put the cell into the first free columns of its row. ``spans`` holds (first column, end, last row) of cells that
+        reach into later rows, neighbours that end together as one."""
         if not table.rows:
             self._new_row(table)
-        row, column = table.rows[-1], 0
-        while column in row:
-            column += 1
-        across, down = (min(int(v), 1000) if re.fullmatch(r"\d{1,9}", v := attributes.get(k) or "") else 1
-                        for k in ("colspan", "rowspan"))
-        for c in range(column, column + max(1, across)):
-            row[c] = lines if c == column else [""]
-            if down > 1:
-                table.spans[c] = down - 1
+        across, down = (max(1, min(int(v), most)) if re.fullmatch(r"\d{1,9}", v := attributes.get(k) or "") else 1
+                        for k, most in (("colspan", 1000), ("rowspan", 65534)))
+        number = len(table.rows)
+        for first, end, _ in table.spans:
+            if first <= table.column < end:
+                table.column = end
+        table.rows[-1][table.column] = lines
+        if down > 1:
+            first, end, until = table.column, table.column + across, number + down - 1
+            if table.spans and table.spans[-1][1:] == (first, until):
+                first = table.spans.pop()[0]
+            table.spans = sorted([*table.spans, (first, end, until)])
+        table.column += across
 
 
 def _shown_by_style(attributes: dict, kind: str) -> tuple[str, str]:
@@ -261,21 +270,45 @@ def _settled(lines: list[str | None]) -> list[str]:
 
 
 def _aligned(rows: list[dict[int, list[str]]]) -> list[str]:
-    """Table rows with cells of a column below each other; cells of over ``WIDEST`` characters stay whole and
-    widen only their own line."""
+    """Table rows (lines by first column) with the cells of a column below each other.
+
+    Words of long cells go on in further lines of the same column; only a single word of over ``WIDEST`` characters
+    pushes what follows in its line."""
+    rows = [{c: [part for line in lines for part in _wrapped(line)] for c, lines in row.items()} for row in rows]
     widths: dict[int, int] = {}
     for row in rows:
         for column, lines in row.items():
             widths[column] = max([widths.get(column, 0), *(min(len(x), WIDEST) for x in lines)])
+    places, at = {}, 0
+    for column in sorted(widths):
+        places[column] = min(at, WIDEST_MARGIN)
+        at += widths[column] + 2 if widths[column] else 0
     out = []
     for row in rows:
         for at in range(max([len(lines) for lines in row.values()], default=0)):
-            cells = [(row[c][at] if at < len(row[c]) else "").ljust(widths[c]) for c in sorted(row) if widths[c]]
-            if line := "  ".join(cells).rstrip():
-                out.append(line)
+            line = ""
+            for column in sorted(row):
+                if at < len(row[column]) and (text := row[column][at]):
+                    line = (line and line + "  ").ljust(places[column]) + text
+            if line:
+                out.append(line.rstrip())
     return out
 
 
+def _wrapped(line: str) -> list[str]:
+    """The line in parts of at most ``WIDEST`` characters, cut at spaces; longer words stay whole."""
+    parts = []
+    while len(line) > WIDEST:
+        cut = line.rfind(" ", 1, WIDEST + 1)
+        if cut < 1 or not line[:cut].strip():
+            cut = line.find(" ", WIDEST)
+            if cut < 0:
+                break
+        parts.append(line[:cut].rstrip())
+        line = line[cut + 1:]
+    return [*parts, line]
+
+
 def render(html: str | None) -> str:
     """All visible text of a page; empty for null. Broken markup is read as far as browsers would read it."""
     page = PageRenderer()
