@@ -1,9 +1,12 @@
 """Exact round trips of token files, archives and pieces, and the layout of pages. All rows are made up for the tests."""
 
+import gc
 import hashlib
 import io
 import os
 import random
+import time
+import weakref
 import zlib
 
 import numpy as np
@@ -13,6 +16,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from yardstick.llm.html_text import render, visible_text
+from yardstick.llm.jobs import document_pieces
 from yardstick.llm.pieces import PieceModel, best_segmentations, decoded_text
 from yardstick.llm.token_files import read_tokens, write_tokens
 from yardstick.llm.warc import pack_record, read_archives, read_records, write_archives
@@ -150,3 +154,57 @@ def test_drawings_show_their_labels_and_end_in_time():
     assert render("<svg><g/><foreignObject><div/>in <b>it</b></foreignObject></svg>") == "in it"
     assert render('<math><mi style="display: none"/><mi>x</mi></math> y') == "x y"
     assert render("<div hidden/>no</div>yes") == "yes"
+
+
+def test_piece_job_checks_the_round_trip(spark, tmp_path):
+    texts = [None, "", "two  words", "naïve 😀\nline", "U+2581 ▁ becomes a space"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in document_pieces(spark, str(tmp_path), PIECES).collect()}
+    model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    for i, text in enumerate(texts):
+        scores = [s.score for s in got[i].segmentations]
+        assert scores == sorted(scores, reverse=True) and got[i].decodes == (i != 4)
+        assert model.decode(got[i].segmentations[0].ids) == (text or "").replace("▁", " ")
+
+
+def test_long_cells_keep_their_columns():
+    words = " ".join(f"w{i}" for i in range(40))
+    lines = render(f"<table><tr><td>a<td>{words}<td>c<tr><td>long name<td>x<td>d<tr><td>e<td>{'y' * 70}<td>f").split("\n")
+    third = lines[0].index(" c") + 1
+    assert [x.split("  ")[0] for x in lines if x[0] != " "] == ["a", "long name", "e"]
+    assert all(x.index("w") == 11 for x in lines if "w1" in x or "w39" in x) and lines[-2].index(" d") + 1 == third
+    shown = " ".join(lines).split()
+    shown.remove("c")  # stands beside the first line of the long cell
+    assert shown == ["a", *words.split(), "long", "name", "x", "d", "e", "y" * 70, "f"]
+    spans = "<table><tr><td rowspan=3>a<td rowspan=3>b<td>c<tr><td>d<tr><td>e<tr><td>f"
+    assert render(spans) == "a  b  c\n      d\n      e\nf"
+
+
+def test_closed_parts_are_hidden():
+    page = "<details>no<summary>sum</summary><p>no</details><details open><summary>s</summary>yes</details><dialog>no</dialog>"
+    assert render(page + "<dialog open>shown</dialog><noembed>no</noembed><noframes>no</noframes>").split() == ["sum", "s", "yes", "shown"]
+
+
+@pytest.mark.parametrize("start,part", [("<table><tr>", "<td colspan=1000>x"), ("<ul>", "<li>x<ul>"), ("", "<div><p>a"), ("<p><table><td>", "<div>a"),
+                                        ("", "<blockquote>q"), ("<table><tr><td>" + "word " * 9000, "<td>b<tr><td>a")])
+def test_time_grows_with_the_page(start, part):
+    def seconds(count):
+        times = []
+        for _ in range(3):
+            begin = time.process_time()
+            render(start + part * count)
+            times.append(time.process_time() - begin)
+        return min(times)
+
+    assert seconds(12000) < 3 * seconds(6000) + 0.02
+
+
+def test_unused_piece_models_free_their_memory():
+    with open(PIECES, "rb") as file:
+        model = PieceModel(file.read())
+    assert model.encode("some words, and more.", 2)
+    gc.freeze()
+    alive = weakref.ref(model)
+    del model
+    gc.unfreeze()
+    assert alive() is None

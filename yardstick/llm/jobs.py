@@ -12,7 +12,7 @@ from yardstick.llm.divergence import source_divergence
 from yardstick.llm.html_text import visible_text
 from yardstick.llm.language import fit_language, predict_language
 from yardstick.llm.licences import find_notices
-from yardstick.llm.pieces import best_segmentations, decoded_text
+from yardstick.llm.pieces import checked_segmentations
 from yardstick.llm.sharding import balanced_shards
 from yardstick.llm.simhash import near_duplicates
 from yardstick.llm.storage import small_batches, store
@@ -104,9 +104,8 @@ def document_pieces(spark: SparkSession, tables: str, model: str | None = None)
     small_batches(spark, 500)
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     documents = read_table(spark, tables, "documents").select("doc_id", "text")
-    found = documents.withColumn("segmentations", best_segmentations(spark, "text", path, n=2))
-    decoded = decoded_text(spark, F.col("segmentations")[0]["ids"], path)
-    return found.select("doc_id", "segmentations", (decoded == F.coalesce("text", F.lit(""))).alias("decodes"))
+    found = documents.select("doc_id", checked_segmentations(spark, "text", path, n=2).alias("found"))
+    return found.select("doc_id", "found.segmentations", "found.decodes")
 
 
 def embedding_codes(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import gc
 import re
+import weakref
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from heapq import heappop, heappush, nlargest, nsmallest
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,23 +24,43 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-_NO_PIECE = ({}, None)
+
+
+class _Remembered(dict):
+    """The results of a function by argument, each computed when it is first asked for.
+
+    ``forget`` drops those that were not asked for since the last time it was called."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self.function, self.earlier = function, {}
+
+    def __missing__(self, key):
+        value = self.earlier.get(key)
+        if value is None:
+            value = self.function(key)
+        self[key] = value
+        return value
+
+    def forget(self) -> None:
+        self.earlier = dict(self)
+        self.clear()
 
 
 class PieceModel:
     """``model``: the bytes of a model file whose normaliser leaves text as it is."""
 
-    def __init__(self, model: bytes, most_stretches: int = 600_000):
+    def __init__(self, model: bytes, most_stretches: int = 400_000):
         self.model, self.most_stretches = model, most_stretches
 
     def __getstate__(self):
         return {"model": self.model, "most_stretches": self.most_stretches}
 
     @cached_property
-    def _known(self) -> tuple[dict[str, tuple], list[bytes], float]:
-        """A tree of the pieces by character, each node the characters that can follow and the (score, id) of
-        the piece that ends there; the id of each byte; the score of a character that no piece has: 10 below
-        the worst of any piece, as in unigram models."""
+    def _known(self) -> tuple[ahocorasick.Automaton, set[str], list[bytes], float]:
+        """A matcher that finds all pieces in a text, each with its (length, score, id); the characters that are
+        pieces; the id of each byte; the score of a character that no piece has: 10 below the worst of any
+        piece, as in unigram models."""
         model = sentencepiece.SentencePieceProcessor(model_proto=self.model)
         pieces, data = {}, [np.array([model.unk_id()], "<i4").tobytes()] * 256
         for i in range(model.vocab_size()):
@@ -45,15 +68,24 @@ class PieceModel:
             if model.is_byte(i):
                 data[int(name[3:5], 16)] = number
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                pieces[name] = model.get_score(i), number
-        usual = [s for s, _ in pieces.values() if s > -1e8]
-        tree: dict[str, tuple] = {}
-        for piece in sorted(pieces):  # beginnings come before what continues them
-            node = tree
-            for character in piece[:-1]:
-                node = node.setdefault(character, ({}, None))[0]
-            node[piece[-1]] = ({}, pieces[piece])
-        return tree, data, min(usual, default=0.0) - 10
+                pieces[name] = len(name), model.get_score(i), number
+        matcher = ahocorasick.Automaton()
+        for name, piece in pieces.items():
+            matcher.add_word(name, piece)
+        matcher.make_automaton()
+        usual = [s for _, s, _ in pieces.values() if s > -1e8]
+        return matcher, {p for p in pieces if len(p) == 1}, data, min(usual, default=0.0) - 10
+
+    def _matches(self, part: str) -> Iterable[tuple[int, tuple[int, float, bytes]]]:
+        """All pieces in ``part`` as (last place, (length, score, id)), by last place and the longest first; a
+        character that is no piece counts as one of its bytes' ids."""
+        matcher, known, data, unknown = self._known
+        found = matcher.iter(part)
+        if known.issuperset(part):
+            return found
+        single = [(i, (1, unknown, b"".join([data[b] for b in c.encode("utf-8", "surrogatepass")])))
+                  for i, c in enumerate(part) if c not in known]
+        return sorted([*found, *single], key=lambda match: match[0])
 
     @cached_property
     def _names(self) -> list[str]:
@@ -77,33 +109,20 @@ class PieceModel:
         return {p[i:i + 2] for p in self._names for i in range(len(p) - 1)}
 
     @cached_property
-    def _met(self) -> dict[str, tuple]:
-        return {}
-
-    @cached_property
-    def _met_parts(self) -> dict[str, tuple]:
-        return {}
+    def _met(self) -> _Remembered:
+        owner = weakref.proxy(self)  # no cycle, so that a model that is no longer used frees its memory at once
+        return _Remembered(lambda stretch: owner._best(stretch))
 
     def segment(self, stretch: str, n: int) -> tuple[list[tuple[float, bytes]], float]:
         """The ``n`` best segmentations (all, if there are fewer) as (score, ids), best first, and the
         score of the next one, which the search knows before it has walked it."""
-        tree, data, unknown = self._known
         size = len(stretch)
         best, ending = [0.0] + [-np.inf] * size, [[] for _ in range(size + 1)]
-        for start in range(size):
-            so_far, (further, hit) = best[start], tree.get(stretch[start], _NO_PIECE)
-            if not hit:
-                hit = unknown, b"".join([data[b] for b in stretch[start].encode("utf-8", "surrogatepass")])
-            end = start + 1
-            while True:
-                if hit:
-                    ending[end].append((start, hit))
-                    if so_far + hit[0] > best[end]:
-                        best[end] = so_far + hit[0]
-                if end == size or not (node := further.get(stretch[end])):
-                    break
-                further, hit = node
-                end += 1
+        for last, (length, score, ids) in self._matches(stretch):
+            start = last + 1 - length
+            ending[last + 1].append((start, score, ids))
+            if best[start] + score > best[last + 1]:
+                best[last + 1] = best[start] + score
         found, order = [], 0
         agenda = [(-best[-1], 0, size, 0.0, None)]
         while agenda and len(found) < n:
@@ -115,11 +134,34 @@ class PieceModel:
                     path = path[1]
                 found.append((behind, b"".join(ids)))
                 continue
-            for start, (score, ids) in ending[end]:
+            for start, score, ids in ending[end]:
                 order -= 1  # of equal scores the latest goes first, which leads to a complete one soonest
                 heappush(agenda, (-(behind + score + best[start]), order, start, behind + score, (ids, path)))
         return found, -agenda[0][0] if agenda else -np.inf
 
+    def _walk(self, part: str) -> tuple[float, bytes, float]:
+        """Score and ids of the best segmentation, and what the second loses against it.
+
+        A search that stops at the first segmentation follows the best way into every place, so that way and
+        the score of the next best one are all that the forward pass has to keep."""
+        size = len(part)
+        best, next_best, came = [0.0] + [-np.inf] * size, [-np.inf] * (size + 1), [None] * (size + 1)
+        for end, (length, score, ids) in self._matches(part):
+            start = end + 1 - length
+            end += 1
+            score += best[start]
+            if score >= best[end]:  # of equal scores the shortest last piece
+                next_best[end], best[end], came[end] = best[end], score, (start, ids)
+            elif score > next_best[end]:
+                next_best[end] = score
+        pieces, gap, at = [], np.inf, size
+        while at:
+            if best[at] - next_best[at] < gap:
+                gap = best[at] - next_best[at]
+            at, ids = came[at]
+            pieces.append(ids)
+        return best[size], b"".join(pieces[::-1]), gap
+
     def _parts(self, stretch: str) -> list[str]:
         """The stretch cut where no piece has the characters on both sides."""
         pairs = self._pairs
@@ -128,15 +170,11 @@ class PieceModel:
 
     def _best(self, stretch: str) -> tuple[float, bytes, float]:
         """Score and ids of the best segmentation, and what the second loses against it."""
-        met, score, ids, gap = self._met_parts, 0.0, b"", np.inf
-        for part in self._parts(stretch):
-            if (known := met.get(part)) is None:
-                if len(met) > self.most_stretches // 2:
-                    met.clear()
-                [(own, pieces)], following = self.segment(part, 1)
-                known = met[part] = own, pieces, own - following
-            score, ids, gap = score + known[0], ids + known[1], min(gap, known[2])
-        return score, ids, gap
+        parts = self._parts(stretch)
+        if len(parts) == 1:
+            return self._walk(stretch)
+        scores, ids, gaps = zip(*[self._met[part] for part in parts], strict=True)
+        return sum(scores), b"".join(ids), min(gaps)
 
     def _changes(self, stretch: str, n: int) -> list[tuple[float, bytes]]:
         """(loss, ids) of the second to the ``n``-th best segmentation."""
@@ -152,32 +190,24 @@ class PieceModel:
         depends on the text alone."""
         if not text:
             return [(0.0, b"")]
-        stretches, met = self._stretch.findall(SPACE + text.replace(" ", SPACE)), self._met
-        missing = set(stretches).difference(met)
-        if missing and len(met) > self.most_stretches:
-            met.clear()
-            missing = set(stretches)
-        for stretch in missing:
-            met[stretch] = self._best(stretch)
-        parts = [met[s] for s in stretches]
-        ids, total = [p[1] for p in parts], sum([p[0] for p in parts])
-        whole = b"".join(ids)
-        out = [(total, whole)]
+        if len(self._met) > self.most_stretches:
+            self._met.forget()
+        stretches = self._stretch.findall(SPACE + text.replace(" ", SPACE))
+        scores, ids, gaps = zip(*map(self._met.__getitem__, stretches), strict=True)
+        total = sum(scores)
+        out = [(total, b"".join(ids))]
         if n > 1:
             # Only the n - 1 stretches that lose least by a change can be changed in the n best.
-            gaps = [p[2] for p in parts]
             places = [gaps.index(min(gaps))] if n == 2 else sorted(nsmallest(n - 1, range(len(gaps)), key=gaps.__getitem__))
             choices = [(0.0, ())]
             for at in places:
                 choices = nsmallest(n, choices + [(lost + gap, (*changes, (at, other))) for lost, changes in choices
                                                   for gap, other in self._changes(stretches[at], n)], key=lambda c: c[0])
             for lost, changes in choices[1:]:
-                changed, done = [], 0
+                changed = list(ids)
                 for at, other in changes:
-                    begin = len(b"".join(ids[:at]))
-                    changed += [whole[done:begin], other]
-                    done = begin + len(ids[at])
-                out.append((total - lost, b"".join([*changed, whole[done:]])))
+                    changed[at] = other
+                out.append((total - lost, b"".join(changed)))
         return out
 
     @cached_property
@@ -196,7 +226,7 @@ class PieceModel:
             return pa.array([None if x is None else x.decode("utf-8", "replace") for x in joined.to_pylist()], pa.string())
 
 
-def _shared(spark: SparkSession, path: str, most_stretches: int = 600_000):
+def _shared(spark: SparkSession, path: str, most_stretches: int = 400_000):
     with open(path, "rb") as file:
         return spark.sparkContext.broadcast(PieceModel(file.read(), most_stretches))  # the size of the model file
 
@@ -206,18 +236,38 @@ def _lists(parts: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), "<i4")))
 
 
+SEGMENTATIONS = "array<struct<score: double, ids: array<int>>>"
+
+
+def _encoded(model: PieceModel, texts: pa.Array, n: int) -> tuple[pa.ListArray, list[bytes]]:
+    """The segmentations of a batch of texts, and the ids of each text's best one."""
+    found = [model.encode(t.as_py(), n) for t in texts]
+    gc.freeze()  # spares the collector from scanning the kept segmentations, which hold no cycles
+    flat = [x for several in found for x in several]
+    each = pa.StructArray.from_arrays([pa.array([s for s, _ in flat], pa.float64()), _lists([x for _, x in flat])], ["score", "ids"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(f) for f in found]), pa.int32()), each), [f[0][1] for f in found]
+
+
 def best_segmentations(spark: SparkSession, text: str, model: str, n: int = 1) -> Column:
     """The ``n`` best segmentations of column ``text`` under the model file ``model``, best first."""
     shared = _shared(spark, model)
 
-    @F.arrow_udf("array<struct<score: double, ids: array<int>>>")
+    @F.arrow_udf(SEGMENTATIONS)
+    def encode(texts: pa.Array) -> pa.Array:
+        return _encoded(shared.value, texts, n)[0]
+
+    return encode(F.col(text))
+
+
+def checked_segmentations(spark: SparkSession, text: str, model: str, n: int = 1) -> Column:
+    """A struct of ``best_segmentations`` and ``decodes``: whether the best one gives the text back (null: an empty one)."""
+    shared = _shared(spark, model)
+
+    @F.arrow_udf(f"segmentations {SEGMENTATIONS}, decodes boolean")
     def encode(texts: pa.Array) -> pa.Array:
-        found = [shared.value.encode(t.as_py(), n) for t in texts]
-        gc.freeze()  # spares the collector from scanning the kept segmentations, which hold no cycles
-        flat = [x for several in found for x in several]
-        each = pa.StructArray.from_arrays([pa.array([s for s, _ in flat], pa.float64()), _lists([x for _, x in flat])],
-                                          ["score", "ids"])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(f) for f in found]), pa.int32()), each)
+        segmentations, best = _encoded(shared.value, texts, n)
+        same = pc.equal(shared.value.decode(_lists(best)), texts.fill_null(""))
+        return pa.StructArray.from_arrays([segmentations, same], ["segmentations", "decodes"])
 
     return encode(F.col(text))
 
