@@ -12,15 +12,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardstick.functions import stats as S
-from yardstick.operators.ranks import exact_quantiles, weight_below
+from yardstick.operators.ranks import exact_quantiles, quantiles_of_counts, weight_below
+from yardstick.session import stored
 
 DECILES = {f"q{i}": i / 10.0 for i in range(11)}
 
 
 def decile_edges(reference: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     """Per key: the sorted distinct deciles (0%..100%, interpolated) of the reference."""
-    q = exact_quantiles(reference, keys, value, DECILES)
-    return q.select(*keys, F.array_sort(F.array_distinct(F.array(*[F.col(k) for k in DECILES]))).alias("edges"))
+    return sorted_edges(exact_quantiles(reference, keys, value, DECILES), keys)
+
+
+def sorted_edges(deciles: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct deciles of each key as a sorted array ``edges``."""
+    return deciles.select(*keys, F.array_sort(F.array_distinct(F.array(*[F.col(k) for k in DECILES]))).alias("edges"))
 
 
 def bin_index(value, edges):
@@ -50,18 +55,25 @@ def psi_from_counts(ref: DataFrame, cur: DataFrame, edges: DataFrame, keys: list
     return full.groupBy(*keys).agg(F.sum(F.when(F.col("_ok"), (cs - rs) * F.log(cs / rs)).otherwise(0.0)).alias("psi"))
 
 
-def ks_and_wasserstein(ref: DataFrame, cur: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
-    """Largest CDF gap with its asymptotic two-sided p-value, and the area between the CDFs."""
+def value_counts(ref: DataFrame, cur: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+    """One row per distinct non-null value of either sample: its counts ``r`` (reference) and ``k`` (current),
+    with the counts of smaller values and of all.
+
+    Everything below is computed from this table, so each sample is read once."""
     both = (ref.select(*keys, value, F.lit(1).alias("r"), F.lit(0).alias("k"))
             .unionByName(cur.select(*keys, value, F.lit(0).alias("r"), F.lit(1).alias("k"))))
-    per = both.groupBy(*keys, value).agg(F.sum("r").alias("r"), F.sum("k").alias("k")).withColumn("d", F.lit(1))
-    cdf = weight_below(per, keys, value, ["r", "k", "d"])
+    per = both.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum("r").alias("r"), F.sum("k").alias("k"))
+    return weight_below(per.withColumn("d", F.lit(1)), keys, value, ["r", "k", "d"])
+
+
+def ks_and_wasserstein(counts: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+    """Largest CDF gap with its asymptotic two-sided p-value, and the area between the CDFs, from ``value_counts``."""
     gap = (F.col("r_below") + F.col("r")) / F.col("r_total") - (F.col("k_below") + F.col("k")) / F.col("k_total")
     # The area needs the next distinct value.  ``d_below`` numbers the distinct
     # values of each key, so the next one is an equi-join on that number + 1,
     # not a window that would sort all distinct values of a key in one task.
-    nxt = cdf.select(*keys, (F.col("d_below") - 1).alias("d_below"), F.col(value).alias("_next"))
-    cdf = cdf.join(nxt, [*keys, "d_below"], "left").select(
+    nxt = counts.select(*keys, (F.col("d_below") - 1).alias("d_below"), F.col(value).alias("_next"))
+    cdf = counts.join(nxt, [*keys, "d_below"], "left").select(
         *keys, "r_total", "k_total", gap.alias("gap"), (F.col("_next") - F.col(value)).alias("width"))
     out = cdf.groupBy(*keys).agg(F.max(F.abs("gap")).alias("ks"), F.sum(F.abs("gap") * F.coalesce("width", F.lit(0.0))).alias("wasserstein"),
                                  F.first("r_total").alias("n_ref"), F.first("k_total").alias("n_cur"))
@@ -73,16 +85,15 @@ def drift_report(reference: DataFrame, current: DataFrame, keys: list[str], valu
                  min_rows: int = 50, psi_limit: float = 0.2, alpha: float = 0.05) -> DataFrame:
     """PSI, KS and Wasserstein per key; drifted when PSI > limit or KS p < alpha.
     Keys with fewer than ``min_rows`` values on either side are omitted."""
-    ref = reference.where(F.col(value).isNotNull())
-    cur = current.where(F.col(value).isNotNull())
-    nref = ref.groupBy(*keys).agg(F.count("*").alias("_nr"))
-    ncur = cur.groupBy(*keys).agg(F.count("*").alias("_nc"))
-    ok = nref.join(ncur, keys).where((F.col("_nr") >= min_rows) & (F.col("_nc") >= min_rows)).select(*keys)
-    ref, cur = ref.join(ok, keys, "left_semi"), cur.join(ok, keys, "left_semi")
-    edges = decile_edges(ref, keys, value)
-    psi = psi_from_counts(binned_counts(ref, edges, keys, value), binned_counts(cur, edges, keys, value), edges, keys)
-    ks = ks_and_wasserstein(ref, cur, keys, value)
-    out = ks.join(psi, keys, "left").withColumn("psi", F.coalesce("psi", F.lit(0.0)))
+    counts = stored(value_counts(reference, current, keys, value).where(
+        (F.col("r_total") >= min_rows) & (F.col("k_total") >= min_rows)), "value-counts")
+    edges = sorted_edges(quantiles_of_counts(counts, keys, value, "r", DECILES), keys)
+    binned = counts.join(edges, keys).withColumn("bin", bin_index(F.col(value), F.col("edges"))).where(F.col("bin").isNotNull())
+    per_bin = binned.groupBy(*keys, "bin").agg(F.sum("r").alias("r"), F.sum("k").alias("k"))
+    # Bins without values of either sample have equal shares and add nothing.
+    rs, ks = [F.greatest(F.coalesce(F.try_divide(c, F.sum(c).over(Window.partitionBy(*keys))), F.lit(0.0)), F.lit(1e-4)) for c in "rk"]
+    psi = per_bin.select(*keys, ((ks - rs) * F.log(ks / rs)).alias("part")).groupBy(*keys).agg(F.sum("part").alias("psi"))
+    out = ks_and_wasserstein(counts, keys, value).join(psi, keys, "left").withColumn("psi", F.coalesce("psi", F.lit(0.0)))
     return out.select(*keys, "n_ref", "n_cur", "psi", "ks", "p_value", "wasserstein",
                       ((F.col("psi") > psi_limit) | (F.col("p_value") < alpha)).alias("drifted"))
 

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yardstick.session import stored
+
 
 def adstock(panel: DataFrame, keys: list[str], time: str, value: str, alpha: float, max_lag: int | None = None,
             out: str | None = None) -> DataFrame:
@@ -148,3 +150,32 @@ def channel_contributions(panel: DataFrame, coefficients: DataFrame, keys: list[
         F.try_divide(F.col("_total") - F.col("_explained"), F.col("_total")).alias("contribution_share"),
         F.lit(None).cast("double").alias("outcome_per_1k_spend"))
     return channels.unionByName(baseline)
+
+
+def best_budget_split(panel: DataFrame, channel: str, spend: str, carried: str, half: str, effect: str) -> DataFrame:
+    """The split of the whole budget over channels, in whole percents, from which the fitted model expects most.
+
+    ``panel`` has one row per series and period with its spend, carried-over spend, half saturation and effect. A
+    channel's spend, and so its carried-over spend, changes by one factor everywhere. Effects are not negative and
+    saturation only flattens, so each further percent brings a channel less than the one before: the hundred most
+    valuable percents of all channels are the best plan. Channels without spend get none; without any spend all
+    planned values are 0."""
+    own = panel.groupBy(channel).agg(F.coalesce(F.sum(spend), F.lit(0.0)).alias("spend"))
+    # One row per channel, so the window over all of them is small.
+    own = own.withColumn("budget", F.sum("spend").over(Window.partitionBy()))
+    percent = F.explode(F.when(F.col("spend") > 0, F.sequence(F.lit(1), F.lit(100))).otherwise(F.array().cast("array<int>")))
+    factors = own.select(channel, percent.alias("percent"), "spend", "budget").select(
+        channel, "percent", (F.col("percent") / 100.0 * F.col("budget") / F.col("spend")).alias("factor"))
+    now = own.select(channel, F.lit(0).alias("percent"), F.lit(1.0).alias("factor"))  # percent 0 keeps what is expected today
+    active = panel.where(F.col(carried) > 0).select(channel, carried, half, effect)
+    expected = active.join(factors.unionByName(now), channel).groupBy(channel, "percent").agg(
+        F.sum(F.col(effect) * hill(F.col(carried) * F.col("factor"), F.col(half))).alias("expected"))
+    curve = stored(expected, "budget-curve")
+    before = F.lag("expected", 1, 0.0).over(Window.partitionBy(channel).orderBy("percent"))
+    gains = curve.where("percent > 0").withColumn("gain", F.col("expected") - before)
+    plan = gains.orderBy(F.col("gain").desc(), "percent", channel).limit(100).groupBy(channel).agg(F.count("*").cast("int").alias("percent"))
+    today = curve.where("percent = 0").select(channel, F.col("expected").alias("today"))
+    out = own.join(today, channel, "left").join(plan.join(curve, [channel, "percent"]), channel, "left")
+    share = F.coalesce("percent", F.lit(0))
+    return out.select(channel, "spend", F.coalesce("today", F.lit(0.0)).alias("sessions"), share.alias("planned_percent"),
+                      (share / 100.0 * F.col("budget")).alias("planned_spend"), F.coalesce("expected", F.lit(0.0)).alias("planned_sessions"))

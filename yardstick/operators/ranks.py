@@ -89,16 +89,19 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     in one aggregate, so no group's values are ever gathered in one place.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("c"))
-    ranked = weight_below(counts, keys, value, ["c"])
-    start, stop = F.col("c_below"), F.col("c_below") + F.col("c")
+    return quantiles_of_counts(weight_below(counts, keys, value, ["c"]), keys, value, "c", probs)
+
+
+def quantiles_of_counts(ranked: DataFrame, keys: list[str], value: str, count: str, probs: dict[str, float]) -> DataFrame:
+    """Quantiles as above from one row per distinct value, with its ``count`` and the running sums of ``weight_below``."""
+    start, stop = F.col(f"{count}_below"), F.col(f"{count}_below") + F.col(count)
     aggs = []
     for name, p in probs.items():
-        pos = (F.col("c_total") - 1) * F.lit(float(p))
+        pos = (F.col(f"{count}_total") - 1) * F.lit(float(p))
         lo, hi = F.floor(pos), F.ceil(pos)
-        ranked = ranked.withColumns({f"_{name}_f": pos - lo, f"_{name}_lo": lo, f"_{name}_hi": hi})
-        aggs += [F.max(F.when((start <= F.col(f"_{name}_lo")) & (F.col(f"_{name}_lo") < stop), F.col(value))).alias(f"_{name}_a"),
-                 F.max(F.when((start <= F.col(f"_{name}_hi")) & (F.col(f"_{name}_hi") < stop), F.col(value))).alias(f"_{name}_b"),
-                 F.first(f"_{name}_f").alias(f"_{name}_w")]
+        aggs += [F.max(F.when((start <= lo) & (lo < stop), F.col(value))).alias(f"_{name}_a"),
+                 F.max(F.when((start <= hi) & (hi < stop), F.col(value))).alias(f"_{name}_b"),
+                 F.first(pos - lo).alias(f"_{name}_w")]
     picked = ranked.groupBy(*keys).agg(*aggs)
     return picked.select(*keys, *[(F.col(f"_{n}_a") + F.col(f"_{n}_w") * (F.col(f"_{n}_b") - F.col(f"_{n}_a"))).alias(n)
                                   for n in probs])

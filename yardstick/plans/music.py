@@ -1,13 +1,17 @@
-"""Music catalogue: typed track and sound-feature tables, and little-known tracks that sound alike."""
+"""Music catalogue: typed track and sound-feature tables, little-known tracks that sound alike, and a map of moods."""
 
 from __future__ import annotations
 
 import time
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yardstick.session import run_folder
+from yardstick.operators.ranks import exact_quantiles
+from yardstick.operators.segmentation import best_kmeans
+from yardstick.session import run_folder, stored
 from yardstick.sources.batches import newest_versions, write_batch
 from yardstick.sources.tables import read_table
 
@@ -16,6 +20,7 @@ SOUND_DEFAULTS = {"acousticness": 0.0, "danceability": 0.0, "energy": 0.0, "inst
                   "speechiness": 0.0, "valence": 0.0, "tempo": 0.0, "key": -1, "mode": -1, "time_signature": 0.0}
 ALIKE_BY = ["acousticness", "danceability", "energy", "valence", "tempo"]
 NICHE_GENRES = ["Ambient", "Dub-Techno"]
+MOOD_BY = ["acousticness", "danceability", "energy", "instrumentalness", "liveness", "speechiness", "valence", "tempo"]
 
 
 def first_artist(artists: str = "artists"):
@@ -72,11 +77,56 @@ def nearest_by_cosine(queries: DataFrame, items: DataFrame, key: str, cols: list
     return found.select(key, "rank", "similar_id", "similarity")
 
 
+def standard_scores(df: DataFrame, cols: list[str]) -> dict:
+    """Each column less its mean over its population deviation; 0 where all values are equal."""
+    moments = df.agg(*[f(c).alias(f"{n}_{c}") for c in cols for n, f in (("mean", F.avg), ("sd", F.stddev_pop))]).first()
+    return {c: (F.col(c) - moments[f"mean_{c}"]) / moments[f"sd_{c}"] if moments[f"sd_{c}"] else F.lit(0.0) for c in cols}
+
+
 def similar_tracks(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
     """Five tracks of niche genres that sound most like each featured track."""
     raw = read_table(spark, base, "tracks")
     tracks = typed_tracks(raw).select("track_id", *ALIKE_BY).join(raw.select(F.col("id").alias("track_id"), "genre", "featured"), "track_id")
-    moments = tracks.agg(*[f(c).alias(f"{n}_{c}") for c in ALIKE_BY for n, f in (("mean", F.avg), ("sd", F.stddev_pop))]).first()
-    scaled = tracks.withColumns({c: (F.col(c) - moments[f"mean_{c}"]) / moments[f"sd_{c}"] if moments[f"sd_{c}"] else F.lit(0.0)
-                                 for c in ALIKE_BY})
+    scaled = tracks.withColumns(standard_scores(tracks, ALIKE_BY))
     return nearest_by_cosine(scaled.where("featured"), scaled.where(F.col("genre").isin(NICHE_GENRES)), "track_id", ALIKE_BY, top)
+
+
+def mood_name():
+    """The first mood that fits a cluster's median sounds."""
+    return (F.when((F.col("acousticness") > 0.6) & (F.col("energy") < 0.4), "Acoustic / Ambient / Chill")
+            .when((F.col("energy") > 0.7) & (F.col("danceability") > 0.6), "High-Energy / Club / Pop")
+            .when((F.col("instrumentalness") > 0.5) & (F.col("danceability") < 0.5), "Atmospheric / Classical")
+            .otherwise("Mid-Tempo / Standard Band"))
+
+
+def mood_map(tracks: DataFrame, moods: int = 4) -> DataFrame:
+    """Mood cluster, its name and a place on a three-dimensional map for each typed track.
+
+    The map's axes are the first principal components of the standardised sounds, found from their products summed over
+    all tracks. Fewer different tracks than ``moods`` make fewer clusters; no tracks give no rows."""
+    scores = {f"z_{c}": score for c, score in standard_scores(tracks, MOOD_BY).items()}
+    z = list(scores)
+    scaled = stored(tracks.select("track_id", *MOOD_BY).withColumns(scores), "track-sounds")
+    products = scaled.agg(F.count("*"), *[F.sum(F.col(a) * F.col(b)) for i, a in enumerate(z) for b in z[i:]]).first()
+    if not products[0]:
+        return scaled.select("track_id", F.lit(0).alias("cluster"), F.lit("").alias("mood"), *[F.lit(0.0).alias(a) for a in "xyz"])
+    upper = np.zeros((len(z), len(z)))
+    upper[np.triu_indices(len(z))] = products[1:]
+    axes = np.linalg.eigh(upper, UPLO="U")[1][:, ::-1]
+    places = [sum(F.col(c) * float(w) for c, w in zip(z, axes[:, i])).alias(a) for i, a in enumerate("xyz")]
+    kinds = scaled.select(*z).distinct().limit(moods + 1).collect()
+    if len(kinds) > moods:
+        vectors = scaled.withColumn("z", array_to_vector(F.array(*z))).cache()
+        placed = best_kmeans(vectors, moods, seed=5, iterations=100).transform(vectors).withColumnRenamed("segment_id", "cluster")
+    else:  # each different track is a cluster of its own
+        known = F.array(*[F.array(*[F.lit(v) for v in kind]) for kind in kinds])
+        placed = scaled.withColumn("cluster", (F.array_position(known, F.array(*z)) - 1).cast("int"))
+    sounds = placed.select("cluster", F.inline(F.array(*[F.struct(F.lit(c).alias("sound"), F.col(c).alias("value")) for c in MOOD_BY[:4]])))
+    medians = exact_quantiles(sounds, ["cluster", "sound"], "value", {"median": 0.5})
+    names = medians.groupBy("cluster").pivot("sound", MOOD_BY[:4]).agg(F.first("median")).select("cluster", mood_name().alias("mood"))
+    return placed.select("track_id", "cluster", *places).join(names, "cluster").select("track_id", "cluster", "mood", *"xyz")
+
+
+def track_mood_map(spark: SparkSession, base: str) -> DataFrame:
+    """The catalogue sorted into four moods by sound alone, with every track's place on a map."""
+    return mood_map(typed_tracks(read_table(spark, base, "tracks")))
