@@ -123,11 +123,13 @@ for _j in range(20):
     _p /= (_j + 1)
 
 
-def poisson_unit(seed: int, *keys: Column | str) -> Column:
-    """A Poisson(1) count from a hash uniform: the number of cumulative
-    probabilities the uniform exceeds (constant thresholds, one comparison each)."""
-    u = uniform(seed, *keys)
-    total = F.lit(0)
-    for cdf in _POISSON1_CDF:
-        total = total + F.when(u > F.lit(cdf), 1).otherwise(0)
-    return total.cast("double")
+def poisson_hashes(seed: int, key: str, replicates: int) -> Column:
+    """One hash of (seed, key, replicate) for each replicate from 1 on, as ``unit_counts`` takes them."""
+    return F.array(*[F.xxhash64(F.lit(seed), F.col(key), F.lit(r)) for r in range(1, replicates + 1)])
+
+
+def unit_counts(hashes):
+    """A Poisson(1) count from each hash of a NumPy array: the number of cumulative probabilities that its uniform exceeds."""
+    import numpy as np
+
+    return np.searchsorted(_POISSON1_CDF, ((hashes & _MASK) + 0.5) / _SCALE, side="left").astype("float64")
