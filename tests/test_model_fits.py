@@ -37,3 +37,12 @@ def test_cross_validation_agrees_with_separate_pipelines(folded):
                           evaluator=evaluator, foldCol="fold", numFolds=5).fit(folded).avgMetrics
     assert [len(m) for m in got] == [5, 5]
     assert [sum(m) / 5 for m in got] == pytest.approx(want, abs=1e-6)
+
+
+def test_ensemble_learns_from_every_row_once(folded, monkeypatch):
+    """Also where keys repeat, the scores of held-out rows are not multiplied by joining them."""
+    monkeypatch.setattr(M, "_base_learners", lambda features, label: {"logistic": LogisticRegression(featuresCol=features, labelCol=label)})
+    rows = folded.selectExpr("id div 2 AS id", "y", "a", "b")
+    model = M.StackedEnsemble.fit(rows, ["a", "b"], "y", "id")
+    assert model.meta.stages[-1].summary.predictions.count() == 400
+    assert M.auc(model.predict(folded, "id").join(folded, "id"), "y", "default_prob") > 0.6
