@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from yardstick.llm.decontaminate import drop_contaminated
 from yardstick.llm.language import UNKNOWN, fit_language, predict_language
-from yardstick.llm.pieces import best_segmentations
+from yardstick.llm.pieces import checked_segmentations
 from yardstick.llm.simhash import near_duplicates
 from yardstick.llm.storage import small_batches, store
 from yardstick.llm.toxicity import fit_toxicity, toxicity_score
@@ -60,11 +60,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(``doc_id``, ``score``, ``ids``): the best segmentation of every document into pieces."""
+    """(``doc_id``, ``score``, ``ids``, ``second``, ``decodes``): the best segmentation of every document into pieces, the
+    second best one (null, if there is no other) and whether the best one gives the text back."""
     small_batches(spark, 500)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    best = docs.select("doc_id", best_segmentations(spark, "text", path)[0].alias("best"))
-    return best.select("doc_id", "best.score", "best.ids")
+    found = docs.select("doc_id", checked_segmentations(spark, "text", path, n=2).alias("found"))
+    best, second = (F.get("found.segmentations", F.lit(i)) for i in (0, 1))
+    return found.select("doc_id", best["score"].alias("score"), best["ids"].alias("ids"), second.alias("second"), "found.decodes")
 
 
 STAGES = [

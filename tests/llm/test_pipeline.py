@@ -42,6 +42,8 @@ def test_stages_keep_clean_documents_once(spark, folder):
     assert len([r for r in rows if r.doc_id in (300, 301) or r.doc_id is None]) == 2  # one copy, and the other text without id
     encoded = corpus_pipeline.run(spark, folder)
     assert encoded.count() == len(rows) and encoded.where("size(ids) = 0").count() == 0
+    # Every text is decoded again, and has a second segmentation that is no better and differs from the first.
+    assert encoded.where("decodes AND second.score <= score AND second.ids != ids").count() == len(rows)
 
 
 def test_documents_stay_where_no_language_is_known(spark):
