@@ -1,11 +1,13 @@
 """Streams give the same result however their table is cut into files, also one file per batch and after restarts."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from yardstick.sources.batches import read_batches, write_batch
+from yardstick.sources.schemas import DDL
 from yardstick.streaming import score_stream as SS
 
 JOBS = [SS.ingest_score_stream, SS.stream_label_join, SS.stream_service_metrics, SS.stream_window_drift, SS.stream_feature_state]
@@ -50,3 +52,39 @@ def test_unreadable_labels_stop_the_reader(spark, tmp_path):
     (folder / "part-0.parquet").write_text("made-up damage")
     with pytest.raises(Exception, match="(?i)parquet"):
         read_batches(spark, str(tmp_path / "t"), spark.range(1).schema).count()
+
+
+def request(request_id, day=1, status=200, prob=0.2):
+    """A made-up scoring request; without a day it has no time."""
+    return {"request_id": request_id, "applicant_id": "a", "model_version": "v", "model_role": "champion", "status_code": status,
+            "default_prob": prob, "decision": None, "decision_threshold": 0.5, "features": {"dti": 9.0}, "home_ownership": "RENT",
+            "addr_state": "CA", "latency_ms": 1.0, "created_at": day and dt.datetime(2025, 1, day, 12)}
+
+
+def ingest(spark, tmp_path, *files):
+    """Ids of the scored and of the failed requests, one batch for each file."""
+    for rows in files:
+        spark.createDataFrame(rows, DDL["score_log"]).coalesce(1).write.mode("append").parquet(str(tmp_path / "score_log.parquet"))
+    out, failed = str(tmp_path / "scored"), str(tmp_path / "failed")
+    SS.run_ingest(spark, str(tmp_path), out, failed, str(tmp_path / "progress"), files_per_batch=1).awaitTermination()
+    return [sorted(r.request_id for r in SS.logged_predictions(spark, path).collect()) for path in (out, failed)]
+
+
+def test_copies_in_later_batches_are_left_out(spark, tmp_path):
+    first = [request("a"), request("a"), request("b", 2, 500, None), request("both"), request("both", 1, 422), request("no time", None)]
+    second = [request("a"), request("b", 2, 500, None), request("both", 1, 422), request("c", 3), request("no time", None)]
+    assert ingest(spark, tmp_path, first, second, [request("b", 2, 500, None)]) == [
+        ["a", "both", "c", "no time", "no time"], ["b", "both"]]
+
+
+def test_kept_batch_has_only_the_columns_it_writes(spark, tmp_path, monkeypatch):
+    plans, append_new = [], SS.append_new
+
+    def noted(rows, *args):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return append_new(rows, *args)
+
+    monkeypatch.setattr(SS, "append_new", noted)
+    assert ingest(spark, tmp_path, [request("a"), request("b", 2, 500, None)]) == [["a"], ["b"]]
+    assert len(plans) == 2 and all("InMemoryRelation" in plan for plan in plans)
+    assert not any(column in plan for plan in plans for column in ("features", "latency_ms", "addr_state"))

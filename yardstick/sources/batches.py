ingest_score_stream: keep only needed columns of a batch and read it twice, not four times

Symptom: ingest_score_stream went over each batch of requests four times, and each time over much more data than it writes.
Evidence: The batch was kept in memory with all columns of the log, with the map of model inputs as its largest part. Besides the two writes, scored and failed requests each took a pass of their own to list their days, also in the first batch, which has no earlier copies to look for. For 18 MB of input, these passes read 484 MB from the kept batches.
Fix: The stream keeps the columns that it writes. The days are listed once for both outputs, and only from the second batch on.
Effect: at 1 GB of input CPU 292 -> 294 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 0.82 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 793 -> 716 s, shuffle 1.12 -> 1.12 GB, spill 0.14 -> 0.00 GB, read 30.78 -> 4.84 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 344 -> 278 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 0.82 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -40,12 +40,18 @@ def read_batches(spark: SparkSession, table: str, schema: StructType, up_to: int
     return rows if up_to is None else rows.where(F.col("batch_id") <= up_to)
 
 
-def append_new(rows: DataFrame, table: str, batch_id: int, key: str, day: str) -> list:
+def batch_days(rows: DataFrame, day: str) -> list:
+    return [r[0] for r in rows.select(day).distinct().collect()]
+
+
+def append_new(rows: DataFrame, table: str, batch_id: int, key: str, day: str, days: list | None = None) -> list:
     """Add the rows whose ``key`` no earlier batch has, partitioned by ``day``; returns the days of the batch.
 
-    Copies of a key share their day, so only partitions of the batch's own days are read."""
+    Copies of a key share their day, so only partitions of the batch's own days are read. A caller that
+    knows these ``days`` spares the rows a pass; it may name more days than the rows have."""
     spark = rows.sparkSession
-    days = [r[0] for r in rows.select(day).distinct().collect()]
+    if days is None:
+        days = batch_days(rows, day)
     earlier = read_batches(spark, table, rows.schema, batch_id - 1).where(F.col(day).isin(days)) if days else None
     fresh = rows.dropDuplicates([key])
     if earlier is not None:

@@ -23,7 +23,7 @@ from yardstick.operators import drift as DR
 from yardstick.plans.scoring import (PREDICTION_COLUMNS, REFERENCE_END, _scored_with_features, feature_long, is_scored,
                                      with_prediction_columns)
 from yardstick.session import run_folder
-from yardstick.sources.batches import append_new, is_folder, newest_versions, read_batches, write_batch
+from yardstick.sources.batches import append_new, batch_days, is_folder, newest_versions, read_batches, write_batch
 from yardstick.sources.schemas import DDL
 from yardstick.sources.tables import table_path
 
@@ -54,13 +54,15 @@ def run_ingest(spark: SparkSession, base: str, out_path: str, quarantine_path: s
 
     def split(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        append_new(batch.where(scored).select(*PREDICTION_COLUMNS), out_path, batch_id, "request_id", "created_day")
+        # No batch comes before the first one, so it needs no days to look for earlier copies in.
+        days = batch_days(batch, "created_day") if batch_id else []
+        append_new(batch.where(scored).select(*PREDICTION_COLUMNS), out_path, batch_id, "request_id", "created_day", days)
         append_new(batch.where(~scored).select(*PREDICTION_COLUMNS, "status_code"), quarantine_path, batch_id,
-                   "request_id", "created_day")
+                   "request_id", "created_day", days)
         batch.unpersist()
 
     log = with_prediction_columns(reader(spark, base, "score_log", files_per_batch))
-    return _start(log, split, checkpoint, "ingest", available_now)
+    return _start(log.select(*PREDICTION_COLUMNS, "status_code"), split, checkpoint, "ingest", available_now)
 
 
 def logged_predictions(spark: SparkSession, path: str) -> DataFrame:
